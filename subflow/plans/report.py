@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subflow.functions.calendar import check_grain, parse_year
+from subflow.operators import layout
 from subflow.operators import rollforward as rf
-from subflow.schema import METRIC_COLUMNS, REPORT_COLUMNS
+from subflow.schema import FLOWS, METRIC_COLUMNS, REPORT_KEYS
 from subflow.session import run_folder, write_and_reload
 from subflow.sources.activity import activity_table
 
@@ -52,7 +54,7 @@ def report_section_as_shipped(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_section(spark: SparkSession, base_dir: str, grain: str = "month",
                    market: str | None = DEFAULT_MARKET, year=2019) -> DataFrame:
     """One section for one grain, market (None for the total) and optional year."""
-    rf.check_grain(grain)
+    check_grain(grain)
     return rf.section(activity_table(spark, base_dir), grain, market, year)
 
 
@@ -105,7 +107,7 @@ def ending_stock_total(spark: SparkSession, base_dir: str) -> DataFrame:
 def _period_flows(spark: SparkSession, base_dir: str, grain: str) -> DataFrame:
     periods = rf.section_periods(activity_table(spark, base_dir), grain, include_markets=False)
     return periods.select(
-        "year", "period", *rf.FLOWS,
+        "year", "period", *FLOWS,
         (F.col("new_subscriptions") - F.col("total_disconnects")).alias("net_gain"),
     )
 
@@ -134,4 +136,72 @@ def unclosed_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-REPORT_OUTPUT = REPORT_COLUMNS
+
+def _report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rf.full_report(activity_table(spark, base_dir))
+
+
+def report_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full report as nine labelled metric rows per report row."""
+    return layout.metric_rows(_report(spark, base_dir))
+
+
+def report_matrix(spark: SparkSession, base_dir: str, grain: str = "quarter", year=2020) -> DataFrame:
+    """One grain and year as a section-by-metric matrix with a column per period."""
+    check_grain(grain)
+    return layout.matrix(_report(spark, base_dir), grain, parse_year(year))
+
+
+def section_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position of each section on its sheet: total first, then markets."""
+    return layout.section_positions(_report(spark, base_dir), first=1)
+
+
+def section_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Section key, title and sheet of every report section."""
+    return layout.section_labels(_report(spark, base_dir))
+
+
+def section_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sections, report rows and periods per grain."""
+    return layout.inventory(_report(spark, base_dir))
+
+
+def report_sheets(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The published sheet layout, written partitioned by sheet."""
+    laid_out = layout.sheets(_report(spark, base_dir))
+    return write_and_reload(laid_out, out_path or run_folder(spark, "report_sheets"),
+                            partition_by=["sheet"])
+
+
+def market_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reported total period beside the sum of its market sections."""
+    return layout.reconciliation(_report(spark, base_dir))
+
+
+def stock_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly and quarterly rows whose stock does not balance."""
+    return layout.balance_breaks(_report(spark, base_dir))
+
+
+WEEKLY_LABELLED = ("week", "label") + METRIC_COLUMNS
+
+
+def weekly_labelled_report(spark: SparkSession, base_dir: str, market: str = DEFAULT_MARKET,
+                           year=2017) -> DataFrame:
+    """One market's weeks of one year labelled Week 1 to Week N."""
+    weekly = rf.section(activity_table(spark, base_dir), "week", market, year)
+    return layout.week_labels(weekly, section_cols=()).select(*WEEKLY_LABELLED)
+
+
+def weekly_labelled_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled weekly report of every market and year in one job.
+
+    Beginning stock and labels restart in each market and year; both windows
+    share the (market, year) partitioning, so they run after one exchange.
+    """
+    periods = rf.section_periods(activity_table(spark, base_dir), "week", include_total=False)
+    weekly = rf.roll_forward(periods, section_cols=["market"], restart_each_year=True)
+    return layout.week_labels(weekly, section_cols=("market", "year")).select(
+        "market", "year", *WEEKLY_LABELLED
+    )
