@@ -46,11 +46,14 @@ def _grains(grains: Iterable[str] | str) -> tuple[str, ...]:
     return out
 
 
-def expand_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS) -> DataFrame:
+def expand_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
+                   carry: Iterable[str] = ()) -> DataFrame:
     """One row per dated input row and grain, with year, period and is_close.
 
-    Rows with a null date belong to no period and are left out here.
+    Rows with a null date belong to no period and are left out here. Columns
+    named in ``carry`` travel along with the report columns.
     """
+    carry = list(carry)
     grains = _grains(grains)
     d = F.col("day")
     parts = [
@@ -66,9 +69,10 @@ def expand_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS) -> DataF
         "market",
         *FLOWS,
         STOCK,
+        *carry,
     ).where(F.col("day").isNotNull())
     return base.select(
-        "day", "market", *FLOWS, STOCK,
+        "day", "market", *FLOWS, STOCK, *carry,
         F.year("day").alias("year"),
         F.inline(F.array(*parts)),
     )
