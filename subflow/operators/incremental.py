@@ -102,3 +102,31 @@ def changed_partitions(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     new_only = new_rows.select(*key).exceptAll(old_rows.select(*key))
     return old_only.unionByName(new_only).select("grain", "year").distinct()
 
+
+
+def stream_section_stats(rows: DataFrame) -> DataFrame:
+    """Section statistics in one aggregation, as a streaming query needs.
+
+    Each dated row is expanded to its three grain periods and to its two
+    sections (its market and the total) by generators, then aggregated once;
+    a streaming query cannot chain the two aggregations of section_stats.
+    """
+    ex = expand_periods(rows.withColumn("sign", F.lit(1)), GRAINS, carry=["sign"])
+    sections = F.array(
+        F.struct(F.lit(False).alias("is_total"), F.col("market").alias("section_market")),
+        F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("section_market")),
+    )
+    both = ex.select("*", F.inline(sections)).where(
+        F.col("is_total") | F.col("section_market").isNotNull()
+    ).drop("market").withColumnRenamed("section_market", "market")
+    sign = F.col("sign")
+    close = F.col("is_close")
+    aggs = [F.sum(sign).alias("rows")]
+    aggs += [F.sum(F.when(F.col(c).isNotNull(), sign * F.col(c))).alias(f"s_{c}") for c in FLOWS]
+    aggs += [F.sum(F.when(F.col(c).isNotNull(), sign).otherwise(0)).alias(f"n_{c}") for c in FLOWS]
+    aggs += [
+        F.sum(F.when(close & F.col(STOCK).isNotNull(), sign * F.col(STOCK))).alias("s_stock"),
+        F.sum(F.when(close & F.col(STOCK).isNotNull(), sign).otherwise(0)).alias("n_stock"),
+        F.sum(F.when(close, sign).otherwise(0)).alias("closing_rows"),
+    ]
+    return both.groupBy(*PERIOD).agg(*aggs)

@@ -12,15 +12,15 @@ from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS
 from subflow.session import run_folder, write_and_reload
 from subflow.sources.activity import activity_table, updates_table
 from subflow.sources.stores import (
+    REPORT_PARTITIONS,
     create_activity_store,
     merge_into_activity_store,
     overwrite_partitions,
     read_activity_store,
+    rewrite_sections,
     updated_rows,
 )
 
-REPORT_PARTITIONS = ["grain", "year"]
-
 
 def merged_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity with the updates applied (lazily, without writing)."""
@@ -105,18 +105,7 @@ def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
     new_stats = write_and_reload(inc.apply_delta(stats, delta), f"{work}/touched_stats")
     new_rows = write_and_reload(inc.stats_to_report(new_stats), f"{work}/touched_report")
 
-    report = read_report_store(spark, store)
-    old_rows = inc.section_match(report, touched, "left_semi")
-    parts = write_and_reload(inc.changed_partitions(old_rows, new_rows), f"{work}/parts")
-    n_parts = parts.count()
-    if n_parts:
-        kept = inc.section_match(report, touched, "left_anti").join(
-            parts, REPORT_PARTITIONS, "left_semi"
-        )
-        fresh = new_rows.join(parts, REPORT_PARTITIONS, "left_semi")
-        staged = write_and_reload(kept.unionByName(fresh), f"{work}/staged_report",
-                                  partition_by=REPORT_PARTITIONS)
-        overwrite_partitions(staged, f"{store}/report", REPORT_PARTITIONS)
+    n_parts = rewrite_sections(spark, f"{store}/report", touched, new_rows, f"{work}/report")
 
     stat_parts = delta.select(*REPORT_PARTITIONS).distinct()
     if not delta.isEmpty():

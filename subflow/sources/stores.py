@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subflow.operators import incremental as inc
 from subflow.operators.merge import KEY, merge_updates
-from subflow.schema import ACTIVITY_COLUMNS
+from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS
 from subflow.session import write_and_reload
 
 YEAR_PARTITION = "activity_year"
+REPORT_PARTITIONS = ["grain", "year"]
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -66,3 +68,26 @@ def updated_rows(activity: DataFrame, winners: DataFrame) -> DataFrame:
     """Current activity rows of every key that has a winning update."""
     keyed = activity.withColumn("day", F.to_date("activity_date"))
     return keyed.join(winners.select(*KEY), list(KEY), "left_semi").select(*ACTIVITY_COLUMNS)
+
+
+def rewrite_sections(spark: SparkSession, report_path: str, touched: DataFrame,
+                     new_rows: DataFrame, work: str) -> int:
+    """Replace the rows of the touched sections in a stored report.
+
+    Only (grain, year) partitions where a row differs are rewritten: their
+    rows of untouched sections are kept and the touched sections' rows are
+    replaced. Returns the number of partitions rewritten.
+    """
+    report = spark.read.parquet(report_path).select(*REPORT_COLUMNS)
+    old_rows = inc.section_match(report, touched, "left_semi")
+    parts = write_and_reload(inc.changed_partitions(old_rows, new_rows), f"{work}/parts")
+    n_parts = parts.count()
+    if n_parts:
+        kept = inc.section_match(report, touched, "left_anti").join(
+            parts, REPORT_PARTITIONS, "left_semi"
+        )
+        fresh = new_rows.join(parts, REPORT_PARTITIONS, "left_semi")
+        staged = write_and_reload(kept.unionByName(fresh), f"{work}/staged",
+                                  partition_by=REPORT_PARTITIONS)
+        overwrite_partitions(staged, report_path, REPORT_PARTITIONS)
+    return n_parts
