@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subflow.functions.calendar import day_of, week_number
 from subflow.functions.shipping import ship_by_value
@@ -91,7 +92,7 @@ def _canonical_text(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).split()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_market(names: pd.Series) -> pd.Series:
     """NFC form, outer white space removed, inner runs made one space, lower case."""
     return names.map(_canonical_text)

@@ -58,7 +58,19 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType,
         check_schema(spark.read.parquet(path).schema, schema, path)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", "true").csv(path)
+        header = spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns
+        missing = [f.name for f in schema.fields if f.name not in header]
+        if missing:
+            raise SchemaMismatch(f"{path}: missing " + ", ".join(missing))
+        # Market names are exact text: keep leading and trailing spaces,
+        # which the CSV reader would otherwise trim.
+        return (
+            spark.read.schema(schema)
+            .option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(path)
+        )
     raise ValueError(f"unsupported format {fmt!r}")
 
 
