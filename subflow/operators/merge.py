@@ -70,6 +70,56 @@ def merge_updates(activity: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(upserts)
 
 
+def before_and_after(activity: DataFrame, winners: DataFrame) -> DataFrame:
+    """Activity rows tagged 'before' and, unless an update replaces them, 'after'.
+
+    Winning upserts join as 'after' rows. One scan of activity feeds both
+    versions, so a report over the tagged rows grouped by version gives the
+    report before and after the updates in a single pass.
+    """
+    keys = winners.select(*KEY, F.lit(True).alias("_replaced"))
+    flagged = activity.withColumn("day", day_of("activity_date")).join(keys, list(KEY), "left")
+    versions = F.filter(
+        F.array(F.lit("before"), F.when(F.col("_replaced").isNull(), F.lit("after"))),
+        lambda v: v.isNotNull(),
+    )
+    tagged = flagged.select(*ACTIVITY_COLUMNS, F.explode(versions).alias("version"))
+    upserts = winners.where(F.col("change") == "upsert").select(
+        *ACTIVITY_COLUMNS, F.lit("after").alias("version")
+    )
+    return tagged.unionByName(upserts)
+
+
+def versioned_diff(reports: DataFrame) -> DataFrame:
+    """Diff of a report holding a 'before' and an 'after' version of each row.
+
+    One grouped aggregation per report key pairs the two versions, instead of
+    joining two reports.
+    """
+    metrics = F.struct(*[F.col(m) for m in METRIC_COLUMNS])
+    paired = reports.groupBy(*REPORT_KEYS).agg(
+        F.max(F.when(F.col("version") == "before", metrics)).alias("b"),
+        F.max(F.when(F.col("version") == "after", metrics)).alias("a"),
+        F.max((F.col("version") == "before").cast("int")).alias("_in_b"),
+        F.max((F.col("version") == "after").cast("int")).alias("_in_a"),
+    )
+    same = F.lit(True)
+    for m in METRIC_COLUMNS:
+        same = same & F.col(f"b.{m}").eqNullSafe(F.col(f"a.{m}"))
+    status = (
+        F.when(F.col("_in_b") == 0, F.lit("added"))
+        .when(F.col("_in_a") == 0, F.lit("removed"))
+        .when(~same, F.lit("changed"))
+    )
+    out = paired.select(
+        *REPORT_KEYS, status.alias("status"),
+        F.col("b.net_gain").alias("before_net_gain"), F.col("a.net_gain").alias("after_net_gain"),
+        F.col("b.total_subscribers").alias("before_total_subscribers"),
+        F.col("a.total_subscribers").alias("after_total_subscribers"),
+    )
+    return out.where(F.col("status").isNotNull())
+
+
 def report_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Report rows added, removed or changed between two reports.
 

@@ -102,15 +102,22 @@ def _rollup_stats() -> list[Column]:
     ]
 
 
-def market_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS) -> DataFrame:
-    """Period statistics per grain, year, period and market (null market kept)."""
-    return expand_periods(df, grains).groupBy("grain", "year", "period", "market").agg(
-        *_market_stats()
-    )
+def market_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
+                   by: Iterable[str] = ()) -> DataFrame:
+    """Period statistics per grain, year, period and market (null market kept).
+
+    Columns named in ``by`` split every section further (for example a
+    version tag when two variants of the data are reported side by side).
+    """
+    by = list(by)
+    return expand_periods(df, grains, carry=by).groupBy(
+        *by, "grain", "year", "period", "market"
+    ).agg(*_market_stats())
 
 
 def section_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
-                    include_total: bool = True, include_markets: bool = True) -> DataFrame:
+                    include_total: bool = True, include_markets: bool = True,
+                    by: Iterable[str] = ()) -> DataFrame:
     """Statistics of every period that has rows, per grain and section.
 
     Columns: grain, is_total, market, year, period, rows, the six flow sums,
@@ -119,17 +126,18 @@ def section_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
     """
     if not (include_total or include_markets):
         raise ValueError("select the total, the markets or both")
-    per_market = market_periods(df, grains)
+    by = list(by)
+    per_market = market_periods(df, grains, by)
     if not include_total:
         return per_market.where(F.col("market").isNotNull()).select(
-            "grain", F.lit(False).alias("is_total"), "market", "year", "period",
+            *by, "grain", F.lit(False).alias("is_total"), "market", "year", "period",
             *PERIOD_STAT_COLUMNS,
             F.when(F.col("closing_rows") > 0, F.lit(1)).otherwise(F.lit(0))
             .cast("bigint").alias("closing_markets"),
         )
     if not include_markets:
-        return per_market.groupBy("grain", "year", "period").agg(*_rollup_stats()).select(
-            "grain", F.lit(True).alias("is_total"),
+        return per_market.groupBy(*by, "grain", "year", "period").agg(*_rollup_stats()).select(
+            *by, "grain", F.lit(True).alias("is_total"),
             F.lit(None).cast("string").alias("market"), "year", "period",
             *PERIOD_STAT_COLUMNS, "closing_markets",
         )
@@ -137,12 +145,12 @@ def section_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
     # scanned and shuffled once. The market set re-aggregates unique keys; the
     # total set reduces them to one row per period.
     both = per_market.groupingSets(
-        [["grain", "year", "period", "market"], ["grain", "year", "period"]],
-        "grain", "year", "period", "market",
+        [[*by, "grain", "year", "period", "market"], [*by, "grain", "year", "period"]],
+        *by, "grain", "year", "period", "market",
     ).agg(*_rollup_stats(), F.grouping("market").alias("_rolled"))
     is_total = F.col("_rolled") == 1
     return both.where(is_total | F.col("market").isNotNull()).select(
-        "grain", is_total.alias("is_total"), "market", "year", "period",
+        *by, "grain", is_total.alias("is_total"), "market", "year", "period",
         *PERIOD_STAT_COLUMNS, "closing_markets",
     )
 
@@ -176,30 +184,22 @@ def year_filtered(df: DataFrame, year) -> DataFrame:
 
 
 def full_report(activity: DataFrame, grains: Iterable[str] | str = GRAINS, year=None,
-                restart_each_year: bool = False) -> DataFrame:
+                restart_each_year: bool = False, by: Iterable[str] = ()) -> DataFrame:
     """Every market section and the total, at every grain, in one plan.
 
     With ``year`` the rows are filtered first, so each section's first period
     of the year has no beginning stock. ``restart_each_year`` gives the same
     per-year restart for all years at once.
     """
+    by = list(by)
     df = year_filtered(activity, year)
-    report = roll_forward(section_periods(df, grains), restart_each_year=restart_each_year)
-    return report.select(*REPORT_COLUMNS)
+    report = roll_forward(section_periods(df, grains, by=by),
+                          section_cols=[*by, "grain", "is_total", "market"],
+                          restart_each_year=restart_each_year)
+    return report.select(*by, *REPORT_COLUMNS)
 
 
-def all_market_flows(activity: DataFrame, grains: Iterable[str] | str = GRAINS, year=None,
-                     restart_each_year: bool = False) -> DataFrame:
-    """Market sections with all-market flows beside the market's own stock.
-
-    Periods, ending stock and beginning stock come from the market's own
-    closing-day rows; the six flows and net gain are the total's values for
-    the period. The totals hold at most one row per grain and calendar period
-    (under 70 per year), a bound set by the calendar and not by the data, so
-    they are broadcast to the market rows.
-    """
-    df = year_filtered(activity, year)
-    periods = section_periods(df, grains)
+def _shipped_markets(periods: DataFrame, restart_each_year: bool = False) -> DataFrame:
     markets = periods.where(~F.col("is_total") & (F.col("closing_rows") > 0))
     totals = periods.where(F.col("is_total")).select(
         "grain", "year", "period", *[F.col(c).alias(f"all_{c}") for c in FLOWS]
@@ -218,13 +218,41 @@ def all_market_flows(activity: DataFrame, grains: Iterable[str] | str = GRAINS,
     )
 
 
-def full_report_all_market_flows(activity: DataFrame, grains: Iterable[str] | str = GRAINS) -> DataFrame:
-    """The full report with market sections as shipped: all-market flows."""
-    totals = full_report(activity, grains).where(F.col("is_total"))
-    markets = all_market_flows(activity, grains).select(
+def shipped_markets(periods: DataFrame) -> DataFrame:
+    """Market sections as shipped, from period statistics computed once."""
+    return _shipped_markets(periods)
+
+
+def shipped_report(periods: DataFrame) -> DataFrame:
+    """The full report with shipped market sections, from period statistics.
+
+    ``periods`` is read three times (totals, markets, total flows); pass a
+    written table so the activity is not scanned once per branch.
+    """
+    totals = roll_forward(periods.where(F.col("is_total")))
+    markets = _shipped_markets(periods).select(
         "grain", F.lit(False).alias("is_total"), "market", "year", "period", *METRIC_COLUMNS
     )
-    return totals.unionByName(markets).select(*REPORT_COLUMNS)
+    return totals.select(*REPORT_COLUMNS).unionByName(markets).select(*REPORT_COLUMNS)
+
+
+def all_market_flows(activity: DataFrame, grains: Iterable[str] | str = GRAINS, year=None,
+                     restart_each_year: bool = False) -> DataFrame:
+    """Market sections with all-market flows beside the market's own stock.
+
+    Periods, ending stock and beginning stock come from the market's own
+    closing-day rows; the six flows and net gain are the total's values for
+    the period. The totals hold at most one row per grain and calendar period
+    (under 70 per year), a bound set by the calendar and not by the data, so
+    they are broadcast to the market rows.
+    """
+    df = year_filtered(activity, year)
+    return _shipped_markets(section_periods(df, grains), restart_each_year)
+
+
+def full_report_all_market_flows(activity: DataFrame, grains: Iterable[str] | str = GRAINS) -> DataFrame:
+    """The full report with market sections as shipped: all-market flows."""
+    return shipped_report(section_periods(activity, grains))
 
 
 def section(activity: DataFrame, grain: str, market: str | None = None, year=None) -> DataFrame:

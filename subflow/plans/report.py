@@ -41,14 +41,20 @@ def report_every_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return rf.full_report(activity_table(spark, base_dir), restart_each_year=True)
 
 
+def stored_periods(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Period statistics of every section, written once for jobs that branch on them."""
+    periods = rf.section_periods(activity_table(spark, base_dir))
+    return write_and_reload(periods, run_folder(spark, job) + "/periods")
+
+
 def full_report_all_market_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full report with market sections showing all-market flows."""
-    return rf.full_report_all_market_flows(activity_table(spark, base_dir))
+    return rf.shipped_report(stored_periods(spark, base_dir, "full_report_all_market_flows"))
 
 
 def report_section_as_shipped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every market section with all-market flows beside its own stock."""
-    return rf.all_market_flows(activity_table(spark, base_dir))
+    return rf.shipped_markets(stored_periods(spark, base_dir, "report_section_as_shipped"))
 
 
 def report_section(spark: SparkSession, base_dir: str, grain: str = "month",

@@ -58,9 +58,9 @@ def merged_full_report(spark: SparkSession, base_dir: str, out_path: str | None
 
 def report_restatement_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report rows that the updates add, remove or change."""
-    before = rf.full_report(activity_table(spark, base_dir))
-    after = rf.full_report(merged_activity(spark, base_dir))
-    return merge.report_diff(before, after)
+    winners = merge.winning_updates(updates_table(spark, base_dir))
+    tagged = merge.before_and_after(activity_table(spark, base_dir), winners)
+    return merge.versioned_diff(rf.full_report(tagged, by=["version"]))
 
 
 def build_report_store(activity: DataFrame, store: str) -> None:
