@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subflow.functions.calendar import check_grain
+from subflow.operators import ordering
 from subflow.schema import (
     METRICS,
     REPORT_KEYS,
@@ -70,12 +71,13 @@ def section_positions(report: DataFrame, first: int = 1) -> DataFrame:
     """Position of each section on its sheet: the total first, then markets by code point.
 
     Binary string order is code-point order, so 'Zion' sorts before 'austin'
-    and a leading space sorts first.
+    and a leading space sorts first. Positions are computed over range
+    partitions (see :mod:`subflow.operators.ordering`), so a sheet with
+    millions of markets is not ranked by a single task.
     """
-    w = Window.partitionBy("grain").orderBy(F.desc("is_total"), F.asc("market"))
-    return sections(report).select(
-        "grain", "is_total", "market",
-        (F.row_number().over(w) - 1 + first).cast("int").alias("position"),
+    order = [F.desc("is_total"), F.asc("market")]
+    return ordering.positions(sections(report), "grain", order, first=first).select(
+        "grain", "is_total", "market", "position"
     )
 
 
