@@ -39,6 +39,8 @@ JOBS: dict[str, Job] = {
     "stock_balance_check": report.stock_balance_check,
     "weekly_labelled_report": report.weekly_labelled_report,
     "weekly_labelled_all": report.weekly_labelled_all,
+    "monthly_churn_rate": report.monthly_churn_rate,
+    "install_mix": report.install_mix,
     # Activity views, checks and estimates.
     "calendar_columns": activity.calendar_columns,
     "activity_slice": activity.activity_slice,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.functions.calendar import check_grain, parse_year
-from subflow.operators import layout
+from subflow.operators import layout, rates
 from subflow.operators import rollforward as rf
 from subflow.schema import FLOWS, METRIC_COLUMNS, REPORT_KEYS
 from subflow.session import run_folder, write_and_reload
@@ -211,3 +211,13 @@ def weekly_labelled_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return layout.week_labels(weekly, section_cols=("market", "year")).select(
         "market", "year", *WEEKLY_LABELLED
     )
+
+
+def monthly_churn_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly disconnect, connect and growth rates of every section."""
+    return rates.monthly_rates(rf.full_report(activity_table(spark, base_dir), "month"))
+
+
+def install_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Self-install share of connects per section and quarter, closed or not."""
+    return rates.install_mix(rf.section_periods(activity_table(spark, base_dir), "quarter"))
