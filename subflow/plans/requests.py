@@ -34,4 +34,8 @@ def requested_sections(spark: SparkSession, base_dir: str, out_path: str | None
     checked = write_and_reload(req.validate(requests_table(spark, base_dir)), folder + "/requests")
     write_quarantine(checked, folder + "/quarantine")
     answers = req.answer(checked, activity_table(spark, base_dir))
-    return write_and_reload(answers, folder + "/answers", partition_by=["request_id"])
+    # One task per request writes its partition: one file per request folder
+    # instead of one per task and request. A request holds at most one
+    # section's periods, so no task receives more than that.
+    by_request = answers.repartition("request_id")
+    return write_and_reload(by_request, folder + "/answers", partition_by=["request_id"])

@@ -84,9 +84,17 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.xlsx
     )
 
 
-def open_packages(listing: DataFrame) -> DataFrame:
-    """One row per file: error (null when readable), first sheet, date system, cells."""
-    return listing.select("path", "content").mapInArrow(_open_packages, PACKAGE_SCHEMA)
+def open_packages(listing: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per file: error (null when readable), first sheet, date system, cells.
+
+    Parsing is CPU work per file, while a listing table may hold many files in
+    one split, so the files are first spread over ``tasks`` tasks (default:
+    the cluster's parallelism). An explicit count is used because byte-based
+    coalescing would pack small files back into a few tasks.
+    """
+    n = tasks or listing.sparkSession.sparkContext.defaultParallelism
+    spread = listing.select("path", "content").repartition(n)
+    return spread.mapInArrow(_open_packages, PACKAGE_SCHEMA)
 
 
 def _header_position(name: str) -> Column:

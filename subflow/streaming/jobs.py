@@ -184,10 +184,8 @@ def closed_months(spark: SparkSession, log_path: str) -> DataFrame:
     keep counting rows that arrive later.
     """
     latest = latest_rows(spark, log_path, MONTHLY_KEYS)
-    clock = latest.agg(F.max("last_loaded_at")).first()[0]
-    if clock is None:
-        return latest.where(F.lit(False)).select(*MONTHLY_KEYS, *FLOWS, F.col("dropped_rows").cast("bigint"))
-    published = latest.where(F.col("close_at") <= F.lit(clock).cast("timestamp_ntz"))
+    clock = latest.agg(F.max("last_loaded_at")).scalar()
+    published = latest.where(F.col("close_at") <= clock)
     return published.select(*MONTHLY_KEYS, *FLOWS, F.col("dropped_rows").cast("bigint"))
 
 
