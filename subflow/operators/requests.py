@@ -59,8 +59,17 @@ def report_with_year_restart(periods: DataFrame) -> DataFrame:
     )
 
 
-def answer(checked: DataFrame, activity: DataFrame) -> DataFrame:
-    """Rows of the section each valid request asks for, keyed by request_id."""
+def answerable_report(activity: DataFrame) -> DataFrame:
+    """The report every request is answered from: all sections, all grains."""
+    return report_with_year_restart(rf.section_periods(activity))
+
+
+def answer(checked: DataFrame, report: DataFrame) -> DataFrame:
+    """Rows of the section each valid request asks for, keyed by request_id.
+
+    ``report`` is :func:`answerable_report`; it is read three times (total
+    rows, market rows, total flows), so pass a written table.
+    """
     valid = checked.where(F.col("valid")).select(
         "request_id", "grain",
         F.col("market").isNull().alias("is_total"),
@@ -68,23 +77,29 @@ def answer(checked: DataFrame, activity: DataFrame) -> DataFrame:
         F.when(F.col("year_filter") != "", F.col("year_filter").cast("int")).alias("req_year"),
         (F.col("market").isNotNull() & (F.col("flow_scope") == "all_markets")).alias("all_flows"),
     )
-    report = report_with_year_restart(rf.section_periods(activity))
     totals = report.where(F.col("is_total")).select(
         "grain", "year", "period", *[F.col(c).alias(f"all_{c}") for c in FLOWS]
     )
-    hit = valid.join(
-        report,
-        (valid["grain"] == report["grain"])
-        & (valid["is_total"] == report["is_total"])
-        & valid["market"].eqNullSafe(report["market"])
-        & (valid["req_year"].isNull() | (valid["req_year"] == report["year"])),
-        "inner",
-    ).select(
-        valid["request_id"], valid["all_flows"], valid["req_year"],
-        report["grain"], report["year"], report["period"],
-        *[report[c] for c in FLOWS], report[STOCK],
-        report["beginning_subs"], report["beginning_in_year"],
+    # Requests for the total all share one key; the total section holds at
+    # most ~70 periods a year per grain (a calendar bound), so those requests
+    # meet it through a broadcast and spread over every task. Market requests
+    # join the market sections on (grain, market); AQE splits a hot market.
+    picked = ["request_id", "all_flows", "req_year"]
+    in_year = F.col("req_year").isNull() | (F.col("req_year") == F.col("year"))
+    total_rows = report.where(F.col("is_total")).drop("is_total", "market")
+    total_hits = (
+        valid.where(F.col("is_total")).select(*picked, "grain")
+        .join(F.broadcast(total_rows), "grain")
+        .where(in_year)
+    )
+    market_rows = report.where(~F.col("is_total")).drop("is_total")
+    market_hits = (
+        valid.where(~F.col("is_total")).select(*picked, "grain", "market")
+        .join(market_rows, ["grain", "market"])
+        .where(in_year)
+        .drop("market")
     )
+    hit = total_hits.unionByName(market_hits)
     with_all = hit.join(F.broadcast(totals), ["grain", "year", "period"], "left")
     flows = {
         c: F.when(F.col("all_flows"), F.col(f"all_{c}")).otherwise(F.col(c)) for c in FLOWS

@@ -33,7 +33,8 @@ def requested_sections(spark: SparkSession, base_dir: str, out_path: str | None
     folder = out_path or run_folder(spark, "requested_sections")
     checked = write_and_reload(req.validate(requests_table(spark, base_dir)), folder + "/requests")
     write_quarantine(checked, folder + "/quarantine")
-    answers = req.answer(checked, activity_table(spark, base_dir))
+    report = write_and_reload(req.answerable_report(activity_table(spark, base_dir)), folder + "/report")
+    answers = req.answer(checked, report)
     # One task per request writes its partition: one file per request folder
     # instead of one per task and request. A request holds at most one
     # section's periods, so no task receives more than that.

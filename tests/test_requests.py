@@ -50,7 +50,7 @@ def test_answers_equal_single_sections(spark):
         (3, "quarter", None, "", None),
         (4, "month", "No Such Market", None, None),
     ]
-    answers = req.answer(req.validate(requests_frame(spark, rows)), activity)
+    answers = req.answer(req.validate(requests_frame(spark, rows)), req.answerable_report(activity))
     for rid, grain, m, year, _ in rows:
         got = sorted(tuple(r)[1:] for r in answers.where(f"request_id = {rid}").collect())
         want = sorted(tuple(r) for r in rf.section(activity, grain, m, year or None).collect())
