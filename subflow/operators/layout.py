@@ -36,6 +36,28 @@ def section_key(is_total: Column, market: Column, grain: Column) -> Column:
     return F.concat(F.when(is_total, F.lit(TOTAL_KEY)).otherwise(market), grain)
 
 
+GRAIN_ORDER = {"week": 1, "month": 2, "quarter": 3}
+
+
+def select_sections(report: DataFrame, grain: str | None = None, market: str | None = None,
+                    total: bool | None = None) -> DataFrame:
+    """Sections of a report by grain, by total or market (exact text), or both."""
+    out = report
+    if grain is not None:
+        out = out.where(F.col("grain") == check_grain(grain))
+    if total is not None:
+        out = out.where(F.col("is_total") == F.lit(total))
+    if market is not None:
+        out = out.where(~F.col("is_total") & (F.col("market") == F.lit(market)))
+    return out
+
+
+def in_report_order(report: DataFrame) -> DataFrame:
+    """Rows in publishing order: grain, the total first, markets by code point, then periods."""
+    grain_rank = F.create_map(*[F.lit(x) for kv in GRAIN_ORDER.items() for x in kv])[F.col("grain")]
+    return report.orderBy(grain_rank, F.desc("is_total"), F.asc("market"), "year", "period")
+
+
 def metric_rows(report: DataFrame, keys=REPORT_KEYS) -> DataFrame:
     """Nine rows per report row, one per metric, null values kept."""
     entries = F.array(

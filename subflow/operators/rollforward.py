@@ -273,3 +273,27 @@ def section(activity: DataFrame, grain: str, market: str | None = None, year=Non
         .agg(*_market_stats())
     )
     return roll_forward(periods, section_cols=[]).select("year", "period", *METRIC_COLUMNS)
+
+
+def roll_forward_from_stock(rows: DataFrame, stock: DataFrame, grain: str,
+                            market: str | None = None, year=None) -> DataFrame:
+    """Roll forward rows against an ending-stock table supplied by the caller.
+
+    ``stock`` holds (year, period, total_subscribers) for the grain. Flows of
+    ``rows`` (optionally one market and one year) are summed per period and
+    inner-joined to the stock, so periods without a stock row are left out;
+    beginning stock is the previous joined period's stock.
+    """
+    check_grain(grain)
+    df = rows if market is None else rows.where(F.col("market") == F.lit(market))
+    df = year_filtered(df, year)
+    d = day_of("activity_date")
+    flows = df.where(d.isNotNull()).groupBy(
+        F.year(d).alias("year"), period_of(grain, d).alias("period")
+    ).agg(*[F.sum(c).alias(c) for c in FLOWS])
+    joined = flows.join(stock.select("year", "period", STOCK), ["year", "period"], "inner")
+    w = Window.orderBy("year", "period")
+    return joined.select(
+        "year", "period", F.lag(STOCK).over(w).alias("beginning_subs"), *FLOWS,
+        (F.col("new_subscriptions") - F.col("total_disconnects")).alias("net_gain"), STOCK,
+    )

@@ -53,7 +53,15 @@ def check_schema(found: T.StructType, declared: T.StructType, source: str) -> No
 
 def read_checked(spark: SparkSession, path: str, schema: T.StructType,
                  fmt: str = "parquet") -> DataFrame:
-    """Read a table with a declared schema after checking its own schema."""
+    """Read a table with a declared schema after checking its own schema.
+
+    ``fmt`` is 'parquet' or 'csv' for files at ``path``, or 'table' for a
+    catalog table named by ``path``.
+    """
+    if fmt == "table":
+        df = spark.table(path)
+        check_schema(df.schema, schema, path)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if fmt == "parquet":
         check_schema(spark.read.parquet(path).schema, schema, path)
         return spark.read.schema(schema).parquet(path)

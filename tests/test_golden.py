@@ -160,3 +160,23 @@ def test_empty_input_or_unknown_market(spark, market):
     else:
         out = rf.section(df, "month", market)
     assert out.count() == 0
+
+
+def test_roll_forward_against_supplied_stock(spark):
+    df = activity_frame(spark, GOLDEN)
+    stock = rf.section_periods(df, "month", include_total=False).where(
+        "market = 'Atlanta' AND closing_rows > 0"
+    ).select("year", "period", "total_subscribers")
+    got = sorted(tuple(r) for r in rf.roll_forward_from_stock(df, stock, "month", "Atlanta").collect())
+    want = sorted(tuple(r) for r in rf.section(df, "month", "Atlanta").collect())
+    assert got == want
+
+
+def test_select_sections_and_order(spark):
+    report = rf.full_report(activity_frame(spark, GOLDEN))
+    boston = layout.select_sections(report, grain="quarter", market="Boston")
+    assert boston.count() == 2
+    ordered = [(r.grain, r.market, r.year, r.period) for r in layout.in_report_order(
+        layout.select_sections(report, grain="month")).collect()]
+    assert ordered[0] == ("month", None, 2017, 12)
+    assert ordered[-1] == ("month", "Boston", 2018, 3)

@@ -75,3 +75,9 @@ def test_csv_missing_column_fails(spark, scratch):
     activity_frame(spark, ROWS).drop("market").write.option("header", "true").csv(path)
     with pytest.raises(SchemaMismatch, match="market"):
         read_activity(spark, path, fmt="csv")
+
+
+def test_catalog_table_source(spark):
+    activity_frame(spark, ROWS).createOrReplaceTempView("activity_view_for_test")
+    back = read_activity(spark, "activity_view_for_test", fmt="table")
+    assert back.schema == ACTIVITY_SCHEMA and back.count() == len(ROWS)
