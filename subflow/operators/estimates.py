@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subflow.functions.calendar import day_of
-from subflow.schema import METRIC_COLUMNS
 
 
 def approx_markets_by_year(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -45,14 +44,17 @@ def daily_net_gain_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def ending_forecast(market_months: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
-    """Linear-trend forecast of each market's ending subscribers.
+def ending_forecast(market_months: DataFrame, horizon: int = 3, history: int = 12,
+                    damping: float = 0.9) -> DataFrame:
+    """Damped-trend forecast of each market's ending subscribers.
 
-    ``market_months`` is a monthly market report (market, year, period and the
-    nine metrics). The trend is fitted by least squares (``regr_slope`` and
-    ``regr_intercept``) over each market's last ``history`` reported months,
-    indexed by months since year 0, and projected ``horizon`` months past the
-    market's last reported month.
+    ``market_months`` is a monthly market report (market, year, period and
+    ending subscribers). The monthly trend is the least-squares slope
+    (``regr_slope``) over each market's last ``history`` reported months; the
+    forecast starts from the last reported value and adds the trend, damped by
+    ``damping`` per month ahead: last + slope * (d + d^2 + ... + d^h). Anchoring
+    at the last value keeps the forecast on the series, and damping keeps a
+    short-lived trend from running away over longer horizons.
     """
     month_index = F.col("year") * 12 + F.col("period") - 1
     hist = market_months.where(F.col("total_subscribers").isNotNull()).select(
@@ -64,25 +66,24 @@ def ending_forecast(market_months: DataFrame, horizon: int = 3, history: int = 1
         F.count(F.lit(1)).alias("months_used"),
         F.max("m").alias("last_m"),
         F.max_by("total_subscribers", "m").alias("last_ending"),
-        F.regr_slope("total_subscribers", "m").alias("slope"),
-        F.regr_intercept("total_subscribers", "m").alias("intercept"),
+        F.coalesce(F.regr_slope("total_subscribers", "m"), F.lit(0.0)).alias("slope"),
     )
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    ahead = fit.select("*", steps)
-    target = F.col("last_m") + F.col("horizon")
-    trend = F.col("intercept") + F.col("slope") * target
-    # A single month gives no slope: carry its value forward unchanged.
-    value = F.coalesce(trend, F.col("last_ending").cast("double"))
+    h = F.col("horizon")
+    if damping == 1.0:
+        steps = h.cast("double")
+    else:
+        steps = F.lit(damping) * (F.lit(1.0) - F.pow(F.lit(damping), h)) / F.lit(1.0 - damping)
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    target = F.col("last_m") + h
+    value = F.col("last_ending") + F.col("slope") * steps
     return ahead.select(
         "market",
         F.floor(target / 12).cast("int").alias("year"),
         (target % 12 + 1).cast("int").alias("month"),
-        F.col("horizon").cast("int").alias("horizon"),
+        h.cast("int").alias("horizon"),
         F.round(value, 1).alias("forecast_subscribers"),
-        F.coalesce(F.col("slope"), F.lit(0.0)).alias("monthly_trend"),
-        F.col("last_ending").alias("last_ending"),
+        F.col("slope").alias("monthly_trend"),
+        "last_ending",
         F.col("months_used").cast("int").alias("months_used"),
     )
 
-
-FORECAST_INPUT = ("market", "year", "period") + METRIC_COLUMNS

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subflow.operators import rollforward as rf
-from subflow.schema import FLOWS, GRAINS, METRIC_COLUMNS, STOCK
+from subflow.schema import FLOWS, GRAINS, STOCK
 
 FLOW_SCOPES = ("market", "all_markets")
 
@@ -115,5 +115,3 @@ def answer(checked: DataFrame, report: DataFrame) -> DataFrame:
         STOCK,
     )
 
-
-ANSWER_COLUMNS = ("request_id", "year", "period") + METRIC_COLUMNS

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from subflow.functions.calendar import check_grain, parse_year
 from subflow.operators import layout, rates
 from subflow.operators import rollforward as rf
-from subflow.schema import FLOWS, METRIC_COLUMNS, REPORT_KEYS
+from subflow.schema import FLOWS, METRIC_COLUMNS
 from subflow.session import run_folder, write_and_reload
 from subflow.sources.activity import activity_table
 
