@@ -5,7 +5,7 @@ sends every row of a grain to a single task; with millions of markets that
 task becomes the whole job. Instead the rows are range-partitioned on the
 sort key and sorted within each slice. ``monotonically_increasing_id`` then
 encodes each row's slice and its index inside the slice, with no further
-shuffle. The row count of every slice (one row per slice, a bound set by the
+shuffle. The tagged rows are checkpointed once. The row count of every slice (one row per slice, a bound set by the
 partition count rather than the data) gives each slice's offset, and the
 first position of each group (one row per group) turns global indices into
 positions within the group.
@@ -35,6 +35,10 @@ def positions(df: DataFrame, group: str, order: list[Column], first: int = 1,
         F.shiftright("_mid", _LOCAL_BITS).alias("_slice"),
         (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _LOCAL_BITS), _LOCAL_BITS)).alias("_local"),
     )
+    # The tagged rows feed three branches (rows, slice counts, group starts).
+    # A reliable checkpoint computes them once, so every branch sees the same
+    # range bounds and ids, and the input is not recomputed per branch.
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -175,9 +175,10 @@ def section_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_sheets(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """The published sheet layout, written partitioned by sheet."""
-    laid_out = layout.sheets(_report(spark, base_dir))
-    return write_and_reload(laid_out, out_path or run_folder(spark, "report_sheets"),
-                            partition_by=["sheet"])
+    folder = out_path or run_folder(spark, "report_sheets")
+    # The layout reads the report twice (section order and rows): write it once.
+    report = write_and_reload(_report(spark, base_dir), folder + "_report")
+    return write_and_reload(layout.sheets(report), folder, partition_by=["sheet"])
 
 
 def market_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
