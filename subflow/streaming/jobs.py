@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from subflow.functions.calendar import day_of
 from subflow.operators import incremental as inc
@@ -24,27 +24,38 @@ from subflow.sources.stores import REPORT_PARTITIONS, overwrite_partitions, rewr
 from subflow.streaming.sources import latest_rows, path_exists, write_batch
 
 
-def run(writer: DataStreamWriter) -> None:
-    """Start a streaming query, process everything available, then stop."""
+def run(writer: DataStreamWriter, interval: str | None = None) -> StreamingQuery | None:
+    """Start a streaming query.
+
+    Without ``interval`` the query processes everything that has landed (in
+    as many micro-batches as needed) and stops: the mode for scheduled runs.
+    With an interval such as "1 minute" it keeps running and the started
+    query is returned to the caller.
+    """
+    if interval:
+        return writer.trigger(processingTime=interval).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 # Typed activity ingestion -------------------------------------------------
 
-def ingest_activity(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+def ingest_activity(stream: DataFrame, table_path: str, checkpoint: str,
+                    interval: str | None = None) -> StreamingQuery | None:
     """Append arriving activity rows to the typed table, partitioned by year.
 
     The file sink commits each micro-batch in its own log, so readers see
     every row exactly once even when a batch is retried after a failure.
     """
     typed = to_typed(stream).withColumn("activity_year", F.year("activity_date"))
-    run(
+    return run(
         typed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", table_path)
         .partitionBy("activity_year")
-        .outputMode("append")
+        .outputMode("append"),
+        interval,
     )
 
 
@@ -63,13 +74,15 @@ def running_period_flows(stream: DataFrame) -> DataFrame:
     ).withColumn("net_gain", F.col("new_subscriptions") - F.col("total_disconnects"))
 
 
-def maintain_period_flows(stream: DataFrame, log_path: str, checkpoint: str) -> None:
+def maintain_period_flows(stream: DataFrame, log_path: str, checkpoint: str,
+                          interval: str | None = None) -> StreamingQuery | None:
     """Keep running flow totals; each micro-batch logs the periods it updated."""
     flows = running_period_flows(stream)
-    run(
+    return run(
         flows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id))
+        .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id)),
+        interval,
     )
 
 
@@ -111,7 +124,8 @@ def _refresh_report(spark: SparkSession, store: str, updated: DataFrame, batch_i
     rewrite_sections(spark, report_path, touched, new_rows, f"{work}/report")
 
 
-def maintain_rollforward(stream: DataFrame, store: str, checkpoint: str) -> None:
+def maintain_rollforward(stream: DataFrame, store: str, checkpoint: str,
+                         interval: str | None = None) -> StreamingQuery | None:
     """Keep the full report current while activity arrives.
 
     The checkpointed aggregation holds every section's period statistics; each
@@ -122,10 +136,11 @@ def maintain_rollforward(stream: DataFrame, store: str, checkpoint: str) -> None
     """
     spark = stream.sparkSession
     stats = inc.stream_section_stats(stream)
-    run(
+    return run(
         stats.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _refresh_report(spark, store, df, batch_id))
+        .foreachBatch(lambda df, batch_id: _refresh_report(spark, store, df, batch_id)),
+        interval,
     )
 
 
@@ -166,13 +181,15 @@ def monthly_flows_with_close(stream: DataFrame, close_days: int = 3) -> DataFram
 
 
 def maintain_monthly_flows(stream: DataFrame, log_path: str, checkpoint: str,
-                           close_days: int = 3) -> None:
+                           close_days: int = 3,
+                           interval: str | None = None) -> StreamingQuery | None:
     """Keep monthly flows per section; each micro-batch logs the months it updated."""
     flows = monthly_flows_with_close(stream, close_days)
-    run(
+    return run(
         flows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id))
+        .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id)),
+        interval,
     )
 
 
@@ -199,11 +216,13 @@ def _ingest_workbook_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     write_batch(rows, f"{out_dir}/rows", batch_id)
 
 
-def ingest_workbooks(listing_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+def ingest_workbooks(listing_stream: DataFrame, out_dir: str, checkpoint: str,
+                     interval: str | None = None) -> StreamingQuery | None:
     """Ingest each newly landed workbook once, with the batch quarantine rules."""
-    run(
+    return run(
         listing_stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _ingest_workbook_batch(df, out_dir, batch_id))
+        .foreachBatch(lambda df, batch_id: _ingest_workbook_batch(df, out_dir, batch_id)),
+        interval,
     )
 
 

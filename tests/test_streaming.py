@@ -109,3 +109,22 @@ def test_monthly_flows_close_by_load_time(spark, scratch):
                 dropped += 1
             want[key] = (new, dropped)
     assert {k: (v.new_subscriptions, v.dropped_rows) for k, v in got.items()} == want
+
+
+def test_continuous_trigger_keeps_running(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    log, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
+    rows = made_up_rows()
+    activity_frame(spark, rows).write.parquet(os.path.join(landing, "part0"))
+    query = jobs.maintain_period_flows(activity_stream(spark, landing + "/*"), log, ck, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = jobs.read_period_flows(spark, log)
+    want = rf.section_periods(activity_frame(spark, rows)).select(
+        "grain", "is_total", "market", "year", "period", "rows", *FLOWS,
+        (F.col("new_subscriptions") - F.col("total_disconnects")).alias("net_gain"),
+    )
+    assert as_bag(got.collect()) == as_bag(want.collect())
