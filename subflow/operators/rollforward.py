@@ -3,14 +3,16 @@
 Plan shape of :func:`section_periods`, the heart of every report job:
 
 1. One scan of activity, pruned to the nine columns the report uses.
-2. Each dated row becomes three rows, one per grain, carrying its period and
-   whether the day closes that period (a generator in the same stage).
-3. Partial aggregation per (grain, year, period, market) before the shuffle,
-   so a market holding a third of all rows reaches the exchange as one row per
-   map task and period: skew never survives to the reduce side.
-4. The total section is rolled up from those per-market aggregates (null
-   markets included) instead of re-reading the rows: the second aggregation
-   runs over markets x periods, not over the input.
+2. Rows are aggregated once per market and (year, month, Sunday-week)
+   intersection, with partial aggregation before the shuffle, so a market
+   holding a third of all rows reaches the exchange as one row per map task
+   and intersection: skew never survives to the reduce side. Weeks, months
+   and quarters are all unions of intersections, and each closing day falls
+   in exactly one, which carries its stock per grain.
+3. Each intersection becomes one row per grain (a generator over about a
+   sixth of the input's row count), and one aggregation over grouping sets
+   sums them into every market's periods and the total's (null markets
+   included), without re-reading the rows.
 
 :func:`roll_forward` then keeps the reported (closed) periods and reads the
 previous reported period's ending stock with ``lag`` over a window per section.
@@ -89,19 +91,64 @@ def _market_stats() -> list[Column]:
     ]
 
 
-def _rollup_stats() -> list[Column]:
-    # Sums of per-market sums skip null groups exactly as a sum over rows
-    # skips null values, and stay null only when every value was null.
+def _sum_stats() -> list[Column]:
+    # Sums of partial sums skip null parts exactly as a sum over rows skips
+    # null values, and stay null only when every value was null.
     return [
         F.sum("rows").alias("rows"),
         *[F.sum(c).alias(c) for c in FLOWS],
         F.sum(STOCK).alias(STOCK),
         F.sum("closing_rows").alias("closing_rows"),
         F.max("last_day").alias("last_day"),
-        F.count(F.when(F.col("closing_rows") > 0, F.col("market"))).alias("closing_markets"),
     ]
 
 
+def intersections(df: DataFrame, by: Iterable[str] = ()) -> DataFrame:
+    """Statistics per market and (year, month, Sunday-week) intersection.
+
+    Every week, month and quarter is a union of these intersections, and each
+    closing day falls in exactly one of them, so the raw rows are aggregated
+    once here (with partial aggregation before the shuffle) and only the
+    intersections, about a sixth as many rows, are spread over the grains.
+    Each intersection keeps, per grain, the stock and count of its rows on
+    that grain's closing day.
+    """
+    by = list(by)
+    d = F.col("day")
+    base = df.select(day_of("activity_date").alias("day"), "market", *FLOWS, STOCK, *by).where(
+        d.isNotNull()
+    )
+    stats = [F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in FLOWS]]
+    for g in GRAINS:
+        close = closes_period(g, d)
+        stats.append(F.sum(F.when(close, F.col(STOCK))).alias(f"stock_{g}"))
+        stats.append(F.count(F.when(close, F.lit(1))).alias(f"closing_{g}"))
+    stats.append(F.max(d).alias("last_day"))
+    return base.groupBy(
+        *by, "market", F.year(d).alias("year"), F.month(d).alias("month"),
+        period_of("week", d).alias("week"),
+    ).agg(*stats)
+
+
+def _grain_rows(inter: DataFrame, grains: tuple[str, ...], by: list[str]) -> DataFrame:
+    """One row per intersection and grain, with that grain's period and closing stock."""
+    period = {
+        "week": F.col("week"),
+        "month": F.col("month"),
+        "quarter": (F.floor((F.col("month") - 1) / 3) + 1).cast("int"),
+    }
+    parts = [
+        F.struct(
+            F.lit(g).alias("grain"),
+            period[g].alias("period"),
+            F.col(f"stock_{g}").alias(STOCK),
+            F.col(f"closing_{g}").alias("closing_rows"),
+        )
+        for g in grains
+    ]
+    return inter.select(*by, "market", "year", "rows", *FLOWS, "last_day", F.inline(F.array(*parts)))
+
+
 def market_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
                    by: Iterable[str] = ()) -> DataFrame:
     """Period statistics per grain, year, period and market (null market kept).
@@ -110,9 +157,8 @@ def market_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
     version tag when two variants of the data are reported side by side).
     """
     by = list(by)
-    return expand_periods(df, grains, carry=by).groupBy(
-        *by, "grain", "year", "period", "market"
-    ).agg(*_market_stats())
+    rows = _grain_rows(intersections(df, by), _grains(grains), by)
+    return rows.groupBy(*by, "grain", "year", "period", "market").agg(*_sum_stats())
 
 
 def section_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
@@ -121,37 +167,43 @@ def section_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
     """Statistics of every period that has rows, per grain and section.
 
     Columns: grain, is_total, market, year, period, rows, the six flow sums,
-    total_subscribers (sum over closing-day rows), closing_rows, last_day and,
-    for the total, closing_markets. Null markets count only in the total.
+    total_subscribers (sum over closing-day rows), closing_rows and last_day;
+    with only the total, also closing_markets (markets with a closing-day
+    row). Null markets count only in the total.
     """
     if not (include_total or include_markets):
         raise ValueError("select the total, the markets or both")
     by = list(by)
-    per_market = market_periods(df, grains, by)
+    grains = _grains(grains)
     if not include_total:
-        return per_market.where(F.col("market").isNotNull()).select(
+        market_rows = df.where(F.col("market").isNotNull())
+        per_market = market_periods(market_rows, grains, by)
+        return per_market.select(
             *by, "grain", F.lit(False).alias("is_total"), "market", "year", "period",
             *PERIOD_STAT_COLUMNS,
-            F.when(F.col("closing_rows") > 0, F.lit(1)).otherwise(F.lit(0))
-            .cast("bigint").alias("closing_markets"),
         )
     if not include_markets:
-        return per_market.groupBy(*by, "grain", "year", "period").agg(*_rollup_stats()).select(
+        per_market = market_periods(df, grains, by)
+        closing_markets = F.count(F.when(F.col("closing_rows") > 0, F.col("market")))
+        return per_market.groupBy(*by, "grain", "year", "period").agg(
+            *_sum_stats(), closing_markets.alias("closing_markets")
+        ).select(
             *by, "grain", F.lit(True).alias("is_total"),
             F.lit(None).cast("string").alias("market"), "year", "period",
             *PERIOD_STAT_COLUMNS, "closing_markets",
         )
-    # Both: grouping sets over the per-market aggregates, so that the input is
-    # scanned and shuffled once. The market set re-aggregates unique keys; the
-    # total set reduces them to one row per period.
-    both = per_market.groupingSets(
+    # Both: grouping sets over the intersections spread by grain, so that the
+    # input is scanned and shuffled once. The market set sums a market's
+    # intersections; the total set sums every market's.
+    rows = _grain_rows(intersections(df, by), grains, by)
+    both = rows.groupingSets(
         [[*by, "grain", "year", "period", "market"], [*by, "grain", "year", "period"]],
         *by, "grain", "year", "period", "market",
-    ).agg(*_rollup_stats(), F.grouping("market").alias("_rolled"))
+    ).agg(*_sum_stats(), F.grouping("market").alias("_rolled"))
     is_total = F.col("_rolled") == 1
     return both.where(is_total | F.col("market").isNotNull()).select(
         *by, "grain", is_total.alias("is_total"), "market", "year", "period",
-        *PERIOD_STAT_COLUMNS, "closing_markets",
+        *PERIOD_STAT_COLUMNS,
     )
 
 
