@@ -56,22 +56,16 @@ def repeated_rows(df: DataFrame, columns=ACTIVITY_COLUMNS) -> DataFrame:
 def duplicate_days(df: DataFrame) -> DataFrame:
     """Market-days with more than one row, which the report adds together.
 
-    Identical rows are first folded into one row with a copy count, so the
-    second aggregation sees each distinct row once. Repeats are rare, so a
-    map-side partial aggregation would not shrink the rows; instead they are
-    hash-partitioned once on (market, day), which both aggregations then
-    reuse without another shuffle. A hot market spreads over its days.
+    Identical rows are first folded into one row with a copy count (repeats
+    of one row collapse in the map-side partial aggregation), so the second
+    aggregation sees each distinct row once and folds a market-day's rows
+    before its shuffle too. No market-day, however many rows it holds, is
+    sent to one task as raw rows.
     """
-    keyed = (
-        df.where(F.col("market").isNotNull() & F.col("activity_date").isNotNull())
-        .withColumn("day", day_of("activity_date"))
-        .repartition("market", "day")
-    )
-    distinct_rows = keyed.groupBy("market", "day", *[c for c in ACTIVITY_COLUMNS if c != "market"]).agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    keyed = df.where(F.col("market").isNotNull() & F.col("activity_date").isNotNull())
+    distinct_rows = keyed.groupBy(*ACTIVITY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
-        distinct_rows.groupBy("market", "day")
+        distinct_rows.groupBy("market", day_of("activity_date").alias("day"))
         .agg(
             F.sum("copies").alias("rows"),
             F.count_distinct("feed").alias("feeds"),

@@ -1,12 +1,10 @@
 """Per-market and per-feed daily series: lifespans, gaps, stock drift and
 reconstruction of missing daily stock.
 
-Each job first folds rows into one row per series and calendar day. Per
-market, a partial aggregation folds a hot market's many rows per day before
-the shuffle; per market and feed, rows are partitioned once by the series and
-the daily fold and the window share that partitioning. Windows then run per
-series over at most one row per calendar day, a size set by the calendar span
-rather than by the data volume.
+Each job first folds rows into one row per series and calendar day (a partial
+aggregation, so a hot market or feed costs one row per map task and day).
+Windows then run per series over at most one row per calendar day, a size set
+by the calendar span rather than by the data volume.
 """
 
 from __future__ import annotations
@@ -58,14 +56,12 @@ def gaps(df: DataFrame) -> DataFrame:
 def _series_days(df: DataFrame) -> DataFrame:
     """One row per market, feed and calendar day with stock, connects and losses.
 
-    Rows are hash-partitioned once on the series (market, feed); the daily
-    aggregation and the per-series window both reuse that partitioning, so
-    the rows are shuffled once. A series holds at most a few rows per
-    calendar day, and a hot market is split over its many feeds.
+    The daily fold is a grouped aggregation with map-side partial
+    aggregation, so even a single feed holding a large share of all rows
+    reaches the shuffle as one row per task and day.
     """
     return (
         df.where(F.col("market").isNotNull() & F.col("activity_date").isNotNull())
-        .repartition("market", "feed")
         .groupBy("market", "feed", day_of("activity_date").alias("day"))
         .agg(
             F.sum(STOCK).alias("stock"),
