@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subflow.session import shared_root
+
 _LOCAL_BITS = 33
 
 
@@ -27,6 +29,7 @@ def positions(df: DataFrame, group: str, order: list[Column], first: int = 1,
     order should therefore be a key (here: a section's grain and market).
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(group), *order).sortWithinPartitions(F.col(group), *order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())

@@ -173,12 +173,17 @@ def section_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return layout.inventory(_report(spark, base_dir))
 
 
-def report_sheets(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """The published sheet layout, written partitioned by sheet."""
+def report_sheets(spark: SparkSession, base_dir: str, out_path: str | None = None,
+                  fmt: str = "parquet") -> DataFrame:
+    """The published sheet layout, written partitioned by sheet (Parquet or CSV).
+
+    Sort keys (section_order, year, period, metric_order) are columns, so a
+    reader restores the sheet order with one sort.
+    """
     folder = out_path or run_folder(spark, "report_sheets")
     # The layout reads the report twice (section order and rows): write it once.
     report = write_and_reload(_report(spark, base_dir), folder + "_report")
-    return write_and_reload(layout.sheets(report), folder, partition_by=["sheet"])
+    return write_and_reload(layout.sheets(report), folder, partition_by=["sheet"], fmt=fmt)
 
 
 def market_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,11 +47,19 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     re-reads the table instead of recomputing the whole plan.
     """
     writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        # Keep exact text (market names with outer spaces) and a header row.
+        writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     spark = df.sparkSession
-    out = spark.read.format(fmt).load(path)
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = (reader.schema(df.schema).option("header", "true")
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    out = reader.load(path)
     # Partition columns come back last; restore the written column order.
     return out.select(*df.columns)
 

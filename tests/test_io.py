@@ -81,3 +81,16 @@ def test_catalog_table_source(spark):
     activity_frame(spark, ROWS).createOrReplaceTempView("activity_view_for_test")
     back = read_activity(spark, "activity_view_for_test", fmt="table")
     assert back.schema == ACTIVITY_SCHEMA and back.count() == len(ROWS)
+
+
+def test_sheets_publish_as_csv(spark, scratch):
+    from conftest import data_root
+    from subflow.plans import report
+
+    base = str(data_root() / "sf0.001")
+    parquet = report.report_sheets(spark, base, os.path.join(scratch, "p"))
+    csv = report.report_sheets(spark, base, os.path.join(scratch, "c"), fmt="csv")
+    assert sorted(f for f in os.listdir(os.path.join(scratch, "c")) if f.startswith("sheet=")) == [
+        "sheet=Monthly Report", "sheet=Quarterly Report", "sheet=Weekly Report"
+    ]
+    assert sorted(map(tuple, csv.collect()), key=repr) == sorted(map(tuple, parquet.collect()), key=repr)
