@@ -89,8 +89,7 @@ def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
     """
     winners = write_and_reload(merge.winning_updates(updates), f"{work}/winners")
     write_and_reload(merge.quarantined_updates(updates), f"{work}/quarantine")
-    activity = read_activity_store(spark, activity_path)
-    old = updated_rows(activity, winners).withColumn("sign", F.lit(-1))
+    old = updated_rows(spark, activity_path, winners).withColumn("sign", F.lit(-1))
     new = winners.where(F.col("change") == "upsert").select(*ACTIVITY_COLUMNS).withColumn(
         "sign", F.lit(1)
     )

@@ -64,9 +64,15 @@ def merge_into_activity_store(spark: SparkSession, path: str, winners: DataFrame
     return touched
 
 
-def updated_rows(activity: DataFrame, winners: DataFrame) -> DataFrame:
-    """Current activity rows of every key that has a winning update."""
-    keyed = activity.withColumn("day", F.to_date("activity_date"))
+def updated_rows(spark: SparkSession, store_path: str, winners: DataFrame) -> DataFrame:
+    """Current stored activity rows of every key that has a winning update.
+
+    Only the year partitions holding an updated key are read: the set of
+    years is bounded by the calendar, so it is broadcast and prunes the store.
+    """
+    years = winners.select(F.year("day").alias(YEAR_PARTITION)).distinct()
+    store = spark.read.parquet(store_path).join(F.broadcast(years), YEAR_PARTITION, "left_semi")
+    keyed = store.withColumn("day", F.to_date("activity_date"))
     return keyed.join(winners.select(*KEY), list(KEY), "left_semi").select(*ACTIVITY_COLUMNS)
 
 
