@@ -1,7 +1,7 @@
 """Analyst report requests: validation and batch answers in one job.
 
 A request names a grain, a market (null for the total), an optional year and
-a flow scope. Instead of running one report per request on the driver, every
+a flow scope. Instead of running one report per request from the Spark driver, every
 valid request is answered by a join against one report computed once:
 
 * the report's reported periods carry two beginning values from one window:
