@@ -55,6 +55,7 @@ def test_quantile_ranks_within_one_percent(spark):
 
 
 def test_forecast_extends_an_exact_line(spark):
+    # A made-up market whose stock grows by exactly 10 a month.
     rows = []
     for i in range(14):
         month = dt.date(2020 + (i // 12), i % 12 + 1, 1)

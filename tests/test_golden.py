@@ -17,6 +17,7 @@ from subflow.operators import rollforward as rf
 from subflow.schema import REPORT_COLUMNS
 
 D = dt.date
+# The twelve fixture rows are made up for the test.
 GOLDEN = [
     (D(2017, 12, 24), "Atlanta", 10, 6, 4, 3, 1, 2, 107),
     (D(2017, 12, 30), "Atlanta", 5, 3, 2, 1, 0, 1, 111),

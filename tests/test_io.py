@@ -18,6 +18,7 @@ from subflow.sources.activity import (
     write_typed_activity,
 )
 
+# Made up for the test, with an outer space in a market name and null values.
 ROWS = [
     (dt.date(2019, 12, 31), "Atlanta", 1, 1, 0, 0, 0, 0, 10),
     (dt.datetime(2020, 1, 1, 13, 30), "Atlanta", 2, 1, 1, 1, 0, 1, 11),

@@ -10,6 +10,7 @@ from subflow.operators.ordering import positions
 
 
 def test_positions_match_sorted_ranks(spark):
+    # Market names made up for the test, with leading spaces and mixed case.
     rng = random.Random(3)
     names = {f"{rng.choice(['', ' ', 'a', 'A', 'z', 'Z'])}m{i:04d}" for i in range(600)}
     rows = [(g, False, n) for g in ("week", "month", "quarter") for n in names]

@@ -21,7 +21,10 @@ from subflow.streaming.sources import activity_stream
 
 
 def made_up_rows():
-    """Daily rows of three markets over four months, with nulls, repeats and late loads."""
+    """Daily rows of three markets over four months, with nulls, repeats and late loads.
+
+    All made up for the test.
+    """
     rng = random.Random(7)
     rows = []
     for market in ("North", "South", " North"):
