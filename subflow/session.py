@@ -68,7 +68,8 @@ def tuned_builder(master: str | None = None, app_name: str = "subflow") -> Spark
     """A session builder with the settings these jobs are designed for.
 
     AQE coalesces small shuffle partitions and splits skewed ones at run time;
-    the session time zone is pinned so naive timestamps never shift.
+    the session time zone is pinned so naive timestamps never shift; Arrow
+    batches to Python workers are bounded in bytes.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -79,5 +80,9 @@ def tuned_builder(master: str | None = None, app_name: str = "subflow") -> Spark
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Workbook packages travel to Python in Arrow batches: bound a batch
+        # by bytes as well as by records, so many large files never land in
+        # one worker at once.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.ui.enabled", "false")
     )
