@@ -179,8 +179,13 @@ def decode_rows(cells: DataFrame) -> DataFrame:
         values[c] = v
         bad.append(F.when(text(c).isNotNull() & v.isNull(), F.lit(c)))
     serial = text("activity_date").try_cast("double")
-    values["activity_date"] = _serial_to_timestamp(serial, F.col("date_system"))
-    bad.append(F.when(text("activity_date").isNotNull() & serial.isNull(), F.lit("activity_date")))
+    iso = F.col("_cell_activity_date.kind") == "d"
+    iso_value = F.try_to_timestamp(text("activity_date")).cast("timestamp_ntz")
+    values["activity_date"] = F.when(iso, iso_value).otherwise(
+        _serial_to_timestamp(serial, F.col("date_system"))
+    )
+    bad.append(F.when(text("activity_date").isNotNull() & values["activity_date"].isNull(),
+                      F.lit("activity_date")))
     values["market"] = text("market")
     failed = F.filter(F.array(*bad), lambda x: x.isNotNull())
     return cells.select(

@@ -55,20 +55,14 @@ def _rels(z: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _text_of(el) -> str:
-    """Concatenated text of the <t> runs of a string item, phonetic runs skipped."""
+    """Text of a string item: its own <t>, or its rich-text runs; phonetic runs skipped."""
     parts = []
-    for child in el.iter():
+    for child in el:
         tag = _local(child.tag)
-        if tag == "t" and child.text:
-            parts.append(child.text)
-    if any(_local(c.tag) == "rPh" for c in el):
-        parts = []
-        for child in el:
-            tag = _local(child.tag)
-            if tag == "t" and child.text:
-                parts.append(child.text)
-            elif tag == "r":
-                parts.extend(t.text or "" for t in child.iter() if _local(t.tag) == "t")
+        if tag == "t":
+            parts.append(child.text or "")
+        elif tag == "r":
+            parts.extend(t.text or "" for t in child if _local(t.tag) == "t")
     return "".join(parts)
 
 
@@ -83,9 +77,9 @@ def read_first_sheet(content: bytes) -> dict:
     """Name, date system, header cells and data rows of the first sheet.
 
     Cells are (column index from 1, kind, text) with kind 's' for text, 'n'
-    for a number, 'b' for a boolean and 'e' for an error value. Cells without
-    a value are omitted. Raises UnreadableWorkbook when the package or its
-    first sheet cannot be read.
+    for a number, 'd' for an ISO 8601 date, 'b' for a boolean and 'e' for an
+    error value. Cells without a value are omitted. Raises UnreadableWorkbook
+    when the package or its first sheet cannot be read.
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
@@ -181,7 +175,7 @@ def _sheet_rows(xml: bytes, shared: list[str]) -> list[tuple[int, list[tuple[int
             elif value is None or value == "":
                 continue
             else:
-                cells.append((col, t if t in ("b", "e") else "n", value))
+                cells.append((col, t if t in ("b", "e", "d") else "n", value))
         out.append((number, cells))
         el.clear()
     return out

@@ -89,3 +89,36 @@ def test_streaming_ingest_processes_each_file_once(spark, scratch):
     jobs.ingest_workbooks(workbook_listing_stream(spark, landing + "/*"), out, ck)
     got = sorted(tuple(r) for r in jobs.read_ingested_workbooks(spark, out).collect())
     assert got == EXPECTED
+
+
+def test_iso_date_cells(spark):
+    import io
+    import zipfile
+
+    # Rewrite one made-up package so its first date cell is an ISO date cell.
+    data = io.BytesIO(FILES["/landing/b.xlsx"])
+    out = io.BytesIO()
+    with zipfile.ZipFile(data) as src, zipfile.ZipFile(out, "w") as dst:
+        for name in src.namelist():
+            body = src.read(name)
+            if name == "xl/worksheets/sheet1.xml":
+                body = body.replace(b'<c r="A2"><v>1462</v></c>', b'<c r="A2" t="d"><v>2021-03-04T06:30:00</v></c>')
+            dst.writestr(name, body)
+    rows, bad_rows, _ = wb.ingest(wb.open_packages(listing(spark, {"/landing/iso.xlsx": out.getvalue()})))
+    (row,) = rows.collect()
+    assert row.activity_date == dt.datetime(2021, 3, 4, 6, 30)
+    assert bad_rows.count() == 0
+
+
+def test_rich_text_and_phonetic_runs():
+    from xml.etree import ElementTree
+
+    from subflow.sources.xlsx import _text_of
+
+    # A made-up shared string item with two rich-text runs and a phonetic run.
+    item = ElementTree.fromstring(
+        '<si xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+        '<r><t>Harbor</t></r><r><t xml:space="preserve">view Metro</t></r>'
+        "<rPh><t>hidden</t></rPh></si>"
+    )
+    assert _text_of(item) == "Harborview Metro"
