@@ -134,3 +134,45 @@ def week_zero(df: DataFrame) -> DataFrame:
     return agg.where(is_total | F.col("market").isNotNull()).select(
         is_total.alias("is_total"), "market", "year", "days", *FLOWS
     )
+
+
+def feed_coverage(df: DataFrame, lookback_days: int = 28) -> DataFrame:
+    """Market-days on which a feed that reported recently stayed silent.
+
+    A feed is expected for a market on day d when it reported for that market
+    on one of the ``lookback_days`` days before d; days after the last day in
+    the data are not judged. For each market and feed, the silent expected
+    days follow from the gaps between its reporting days and from the days
+    after its last report (at most ``lookback_days`` each, generated from the
+    gap itself), so no calendar of all days is joined. One aggregation per
+    market and day then counts present and silent feeds; the silent ones are
+    listed, which is bounded by the feeds of one market.
+    """
+    days = (
+        df.where(F.col("market").isNotNull() & F.col("activity_date").isNotNull())
+        .select("market", "feed", day_of("activity_date").alias("day"))
+        .distinct()
+    )
+    data_end = days.agg(F.max("day")).scalar()
+    w = Window.partitionBy("market", "feed").orderBy("day")
+    stepped = days.select("market", "feed", "day", F.lead("day").over(w).alias("next_day"))
+    last_silent = F.least(
+        F.coalesce(F.date_sub("next_day", 1), data_end),
+        F.date_add("day", lookback_days),
+        data_end,
+    )
+    silent = stepped.where(last_silent > F.col("day")).select(
+        "market", "feed",
+        F.explode(F.sequence(F.date_add("day", 1), last_silent)).alias("day"),
+        F.lit(False).alias("present"),
+    )
+    marks = days.select("market", "feed", "day", F.lit(True).alias("present")).unionByName(silent)
+    per_day = marks.groupBy("market", "day").agg(
+        F.count(F.when(F.col("present"), F.lit(1))).alias("feeds_present"),
+        F.sort_array(F.collect_set(F.when(~F.col("present"), F.col("feed")))).alias("silent_feeds"),
+    )
+    return per_day.where(F.size("silent_feeds") > 0).select(
+        "market", "day", "feeds_present",
+        (F.col("feeds_present") + F.size("silent_feeds")).cast("bigint").alias("feeds_expected"),
+        "silent_feeds",
+    )

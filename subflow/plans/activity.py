@@ -120,6 +120,11 @@ def week_zero_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.week_zero(activity_table(spark, base_dir))
 
 
+def feed_coverage(spark: SparkSession, base_dir: str, lookback_days: int = 28) -> DataFrame:
+    """Market-days on which a recently reporting feed stayed silent."""
+    return quality.feed_coverage(activity_table(spark, base_dir), lookback_days)
+
+
 def market_lifespans(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last day, days present and days missing per market."""
     return series.lifespans(activity_table(spark, base_dir))

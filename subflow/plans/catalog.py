@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "late_activity_rows": activity.late_activity_rows,
     "market_name_variants": activity.market_name_variants,
     "week_zero_flows": activity.week_zero_flows,
+    "feed_coverage": activity.feed_coverage,
     "market_lifespans": activity.market_lifespans,
     "activity_gaps": activity.activity_gaps,
     "stock_flow_drift": activity.stock_flow_drift,

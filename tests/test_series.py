@@ -89,3 +89,31 @@ def test_gaps_and_lifespans(spark):
     spans = {r.market: tuple(r)[1:] for r in series.lifespans(df).collect()}
     assert spans["East"] == (D(2022, 1, 1), D(2022, 1, 9), 8, 1, 11)
     assert spans["West"] == (D(2022, 2, 1), D(2022, 2, 1), 1, 0, 1)
+
+
+def test_feed_coverage_matches_python(spark):
+    from subflow.operators import quality
+
+    lookback = 3
+    present = defaultdict(set)
+    for r in ROWS:
+        if r[0] is not None and r[1] is not None:
+            present[(r[1], r[0])].add(r[9])
+    feeds = defaultdict(set)
+    for (m, d), fs in present.items():
+        for f in fs:
+            feeds[m].add((f, d))
+    want = []
+    data_end = max(d for (_, d) in present)
+    all_days = sorted({d for (_, d) in present} | {d + dt.timedelta(days=k) for (_, d) in present
+                                                     for k in range(1, lookback + 1)
+                                                     if d + dt.timedelta(days=k) <= data_end})
+    for m in {m for (m, _) in present}:
+        for d in all_days:
+            here = present.get((m, d), set())
+            expected = {f for (f, day) in feeds[m] if 1 <= (d - day).days <= lookback} | here
+            silent = sorted(expected - here)
+            if silent:
+                want.append((m, d, len(here), len(here) + len(silent), silent))
+    got = sorted(tuple(r) for r in quality.feed_coverage(activity_frame(spark, ROWS), lookback).collect())
+    assert got == sorted(want)
