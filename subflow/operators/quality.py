@@ -153,7 +153,8 @@ def feed_coverage(df: DataFrame, lookback_days: int = 28) -> DataFrame:
         .select("market", "feed", day_of("activity_date").alias("day"))
         .distinct()
     )
-    data_end = days.agg(F.max("day")).scalar()
+    # The last day in the data, as a scalar subquery over one column.
+    data_end = df.agg(F.max(day_of("activity_date"))).scalar()
     w = Window.partitionBy("market", "feed").orderBy("day")
     stepped = days.select("market", "feed", "day", F.lead("day").over(w).alias("next_day"))
     last_silent = F.least(
