@@ -109,9 +109,9 @@ def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
     stat_parts = delta.select(*REPORT_PARTITIONS).distinct()
     if not delta.isEmpty():
         kept_stats = inc.section_match(stats, touched, "left_anti").join(
-            stat_parts, REPORT_PARTITIONS, "left_semi"
+            F.broadcast(stat_parts), REPORT_PARTITIONS, "left_semi"
         )
-        fresh_stats = new_stats.join(stat_parts, REPORT_PARTITIONS, "left_semi")
+        fresh_stats = new_stats.join(F.broadcast(stat_parts), REPORT_PARTITIONS, "left_semi")
         staged_stats = write_and_reload(kept_stats.unionByName(fresh_stats),
                                         f"{work}/staged_stats", partition_by=REPORT_PARTITIONS)
         overwrite_partitions(staged_stats, f"{store}/stats", REPORT_PARTITIONS)

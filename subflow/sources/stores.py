@@ -89,10 +89,12 @@ def rewrite_sections(spark: SparkSession, report_path: str, touched: DataFrame,
     parts = write_and_reload(inc.changed_partitions(old_rows, new_rows), f"{work}/parts")
     n_parts = parts.count()
     if n_parts:
+        # The changed (grain, year) pairs number at most three per calendar
+        # year: broadcast, they prune the stored report's partitions.
         kept = inc.section_match(report, touched, "left_anti").join(
-            parts, REPORT_PARTITIONS, "left_semi"
+            F.broadcast(parts), REPORT_PARTITIONS, "left_semi"
         )
-        fresh = new_rows.join(parts, REPORT_PARTITIONS, "left_semi")
+        fresh = new_rows.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
         staged = write_and_reload(kept.unionByName(fresh), f"{work}/staged",
                                   partition_by=REPORT_PARTITIONS)
         overwrite_partitions(staged, report_path, REPORT_PARTITIONS)

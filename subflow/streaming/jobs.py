@@ -99,7 +99,7 @@ def _upsert_stats(spark: SparkSession, stats_path: str, updated: DataFrame, work
         return
     parts = updated.select(*REPORT_PARTITIONS).distinct()
     current = spark.read.parquet(stats_path).select(*inc.PERIOD, *inc.STAT_COLUMNS)
-    in_parts = current.join(parts, REPORT_PARTITIONS, "left_semi")
+    in_parts = current.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
     cond = reduce(lambda a, b: a & b, [in_parts[k].eqNullSafe(updated[k]) for k in inc.PERIOD])
     kept = in_parts.join(updated, cond, "left_anti")
     staged = write_and_reload(kept.unionByName(updated), f"{work}/stats",
