@@ -21,7 +21,17 @@ from subflow.session import write_and_reload
 from subflow.sources import workbooks as wb
 from subflow.sources.activity import to_typed
 from subflow.sources.stores import REPORT_PARTITIONS, overwrite_partitions, rewrite_sections
-from subflow.streaming.sources import latest_rows, path_exists, write_batch
+from subflow.streaming.sources import latest_rows, path_exists, snapshot_log, write_batch
+
+# Every this many micro-batches a result log gets a snapshot of its latest rows.
+SNAPSHOT_EVERY = 50
+
+
+def _log_batch(df: DataFrame, log_path: str, keys: list[str], batch_id: int) -> None:
+    """Log a micro-batch and, every SNAPSHOT_EVERY batches, snapshot the log."""
+    write_batch(df, log_path, batch_id)
+    if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+        snapshot_log(df.sparkSession, log_path, keys, log_path + "_snapshots", batch_id)
 
 
 def run(writer: DataStreamWriter, interval: str | None = None) -> StreamingQuery | None:
@@ -81,14 +91,14 @@ def maintain_period_flows(stream: DataFrame, log_path: str, checkpoint: str,
     return run(
         flows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id)),
+        .foreachBatch(lambda df, batch_id: _log_batch(df, log_path, PERIOD_FLOW_KEYS, batch_id)),
         interval,
     )
 
 
 def read_period_flows(spark: SparkSession, log_path: str) -> DataFrame:
     """Current running totals: the latest logged row of every period."""
-    return latest_rows(spark, log_path, PERIOD_FLOW_KEYS)
+    return latest_rows(spark, log_path, PERIOD_FLOW_KEYS, log_path + "_snapshots")
 
 
 # Continuous roll-forward report -------------------------------------------
@@ -188,7 +198,7 @@ def maintain_monthly_flows(stream: DataFrame, log_path: str, checkpoint: str,
     return run(
         flows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id)),
+        .foreachBatch(lambda df, batch_id: _log_batch(df, log_path, MONTHLY_KEYS, batch_id)),
         interval,
     )
 
@@ -200,7 +210,7 @@ def closed_months(spark: SparkSession, log_path: str) -> DataFrame:
     published once that clock reaches its close time, and its dropped_rows
     keep counting rows that arrive later.
     """
-    latest = latest_rows(spark, log_path, MONTHLY_KEYS)
+    latest = latest_rows(spark, log_path, MONTHLY_KEYS, log_path + "_snapshots")
     clock = latest.agg(F.max("last_loaded_at")).scalar()
     published = latest.where(F.col("close_at") <= clock)
     return published.select(*MONTHLY_KEYS, *FLOWS, F.col("dropped_rows").cast("bigint"))

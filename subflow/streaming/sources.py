@@ -56,11 +56,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_rows(spark: SparkSession, log_path: str, keys: list[str]) -> DataFrame:
-    """The most recent row per key of a micro-batch log (highest batch id)."""
+def _snapshot_ids(spark: SparkSession, snapshot_root: str) -> list[int]:
+    """Batch ids of the snapshots written under ``snapshot_root`` (``upto=N`` folders)."""
+    if not path_exists(spark, snapshot_root):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshot_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and path_exists(
+            spark, f"{snapshot_root}/{name}/_SUCCESS"
+        ):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def latest_rows(spark: SparkSession, log_path: str, keys: list[str],
+                snapshot_root: str | None = None) -> DataFrame:
+    """The most recent row per key of a micro-batch log (highest batch id).
+
+    With snapshots, only the newest complete snapshot and the batches logged
+    after it are read: the batch id is a partition column, so older batch
+    folders are pruned and the read stays bounded however long the stream runs.
+    """
     log = spark.read.parquet(log_path)
     values = [c for c in log.columns if c != "batch_id"]
+    ids = _snapshot_ids(spark, snapshot_root) if snapshot_root else []
+    if ids:
+        upto = ids[-1]
+        snapshot = spark.read.parquet(f"{snapshot_root}/upto={upto}").select(
+            *values, F.lit(upto).cast(log.schema["batch_id"].dataType).alias("batch_id")
+        )
+        log = snapshot.unionByName(log.where(F.col("batch_id") > upto).select(*values, "batch_id"))
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), "batch_id").alias("row")
     )
     return latest.select("row.*")
+
+
+def snapshot_log(spark: SparkSession, log_path: str, keys: list[str], snapshot_root: str,
+                 batch_id: int) -> None:
+    """Write the latest row per key as of ``batch_id`` as a new snapshot."""
+    latest = latest_rows(spark, log_path, keys, snapshot_root)
+    latest.write.mode("overwrite").parquet(f"{snapshot_root}/upto={batch_id}")

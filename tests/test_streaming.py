@@ -131,3 +131,16 @@ def test_continuous_trigger_keeps_running(spark, scratch):
         (F.col("new_subscriptions") - F.col("total_disconnects")).alias("net_gain"),
     )
     assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_period_flows_read_through_snapshots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 1)
+    log, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
+    allrows = run_in_stages(spark, scratch, lambda s: jobs.maintain_period_flows(s, log, ck))
+    assert any(name.startswith("upto=") for name in os.listdir(log + "_snapshots"))
+    got = jobs.read_period_flows(spark, log)
+    want = rf.section_periods(allrows).select(
+        "grain", "is_total", "market", "year", "period", "rows", *FLOWS,
+        (F.col("new_subscriptions") - F.col("total_disconnects")).alias("net_gain"),
+    )
+    assert as_bag(got.collect()) == as_bag(want.collect())
