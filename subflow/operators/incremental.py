@@ -9,18 +9,20 @@ Those statistics are additive, so a batch of updates becomes a signed delta:
 * the winning upserts enter with sign +1,
 
 aggregated per market and rolled up into the total exactly like the report.
-Adding the delta to the stored statistics of the touched sections gives their
-new statistics, including periods that appear, vanish or become (un)closed.
-Only the touched sections' report rows are recomputed, and only the
-(grain, year) partitions whose rows change are rewritten.
+Adding the delta to the stored statistics gives the new statistics, including
+periods that appear, vanish or become (un)closed. Each touched section is then
+recomputed only from its earliest changed period on: earlier rows cannot
+change, and the first recomputed row takes its beginning stock from the
+stored report. Only the (grain, year) partitions whose rows change are
+rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subflow.operators.rollforward import expand_periods, roll_forward
+from subflow.operators.rollforward import expand_periods
 from subflow.schema import FLOWS, GRAINS, REPORT_COLUMNS, STOCK
 
 SECTION = ("grain", "is_total", "market")
@@ -66,17 +68,6 @@ def section_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def stats_to_report(stats: DataFrame) -> DataFrame:
-    """The report rows of the sections in a statistics table."""
-    periods = stats.where(F.col("rows") > 0).select(
-        *PERIOD,
-        *[F.when(F.col(f"n_{c}") > 0, F.col(f"s_{c}")).alias(c) for c in FLOWS],
-        F.when(F.col("n_stock") > 0, F.col("s_stock")).alias(STOCK),
-        "closing_rows",
-    )
-    return roll_forward(periods).select(*REPORT_COLUMNS)
-
-
 def section_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on the section columns with a null-safe market."""
     cond = (
@@ -87,14 +78,6 @@ def section_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, cond, how)
 
 
-def apply_delta(stats: DataFrame, delta: DataFrame) -> DataFrame:
-    """Stored statistics of the touched sections plus the signed delta."""
-    touched = delta.select(*SECTION).distinct()
-    current = section_match(stats, touched, "left_semi")
-    summed = current.unionByName(delta).groupBy(*PERIOD).agg(*_sum_stats())
-    return summed.where(F.col("rows") != 0)
-
-
 def changed_partitions(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """(grain, year) pairs where any report row differs between two versions."""
     key = list(REPORT_COLUMNS)
@@ -130,3 +113,47 @@ def stream_section_stats(rows: DataFrame) -> DataFrame:
         F.sum(F.when(close, sign).otherwise(0)).alias("closing_rows"),
     ]
     return both.groupBy(*PERIOD).agg(*aggs)
+
+
+def ordinal() -> Column:
+    """A period's position in time within its grain: year * 100 + period."""
+    return F.col("year") * 100 + F.col("period")
+
+
+def section_starts(touched_periods: DataFrame) -> DataFrame:
+    """Per touched section, the ordinal of its earliest touched period."""
+    return touched_periods.groupBy(*SECTION).agg(F.min(ordinal()).alias("_start"))
+
+
+def tail_rows(table: DataFrame, starts: DataFrame, before: bool = False) -> DataFrame:
+    """Rows of the touched sections from their start on (or, with before, earlier)."""
+    joined = section_match(table, starts, "inner")
+    keep = ordinal() < F.col("_start") if before else ordinal() >= F.col("_start")
+    return joined.where(keep).select(*[table[c] for c in table.columns], starts["_start"])
+
+
+def previous_stock(report: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per touched section, the ending stock of its last reported period before the start."""
+    earlier = tail_rows(report, starts, before=True)
+    return earlier.groupBy(*SECTION).agg(
+        F.max_by(F.col(STOCK), ordinal()).alias("_prev_stock")
+    )
+
+
+def tail_report(stats_tail: DataFrame, prev: DataFrame) -> DataFrame:
+    """Report rows of section tails, the first beginning stock taken from ``prev``."""
+    periods = stats_tail.where((F.col("rows") > 0) & (F.col("closing_rows") > 0)).select(
+        *PERIOD,
+        *[F.when(F.col(f"n_{c}") > 0, F.col(f"s_{c}")).alias(c) for c in FLOWS],
+        F.when(F.col("n_stock") > 0, F.col("s_stock")).alias(STOCK),
+    )
+    with_prev = section_match(periods, prev, "left").select(
+        *[periods[c] for c in periods.columns], prev["_prev_stock"]
+    )
+    w = Window.partitionBy(*SECTION).orderBy("year", "period")
+    first = F.row_number().over(w) == 1
+    beginning = F.when(first, F.col("_prev_stock")).otherwise(F.lag(STOCK).over(w))
+    return with_prev.select(
+        *SECTION, "year", "period", beginning.alias("beginning_subs"), *FLOWS,
+        (F.col("new_subscriptions") - F.col("total_disconnects")).alias("net_gain"), STOCK,
+    ).select(*REPORT_COLUMNS)

@@ -17,7 +17,7 @@ from subflow.sources.stores import (
     merge_into_activity_store,
     overwrite_partitions,
     read_activity_store,
-    rewrite_sections,
+    refresh_tails,
     updated_rows,
 )
 
@@ -82,10 +82,11 @@ def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
                          updates: DataFrame, work: str) -> dict:
     """Bring a stored report up to date with a batch of updates.
 
-    Reads the stored statistics and report, computes the signed delta of the
-    updated keys, recomputes only the touched sections, rewrites only the
-    (grain, year) partitions whose report rows change, and merges the updates
-    into the stored activity. Returns counts of what was rewritten.
+    Computes the signed delta of the updated keys, adds it to the statistics
+    partitions it touches, recomputes each touched section from its earliest
+    changed period on, rewrites only the (grain, year) report partitions whose
+    rows change, and merges the updates into the stored activity. Returns
+    counts of what was rewritten.
     """
     winners = write_and_reload(merge.winning_updates(updates), f"{work}/winners")
     write_and_reload(merge.quarantined_updates(updates), f"{work}/quarantine")
@@ -99,22 +100,22 @@ def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
         nonzero = nonzero | (F.coalesce(F.col(c), F.lit(0)) != 0)
     delta = write_and_reload(delta.where(nonzero), f"{work}/delta")
 
-    stats = spark.read.parquet(f"{store}/stats").select(*inc.PERIOD, *inc.STAT_COLUMNS)
-    touched = delta.select(*inc.SECTION).distinct()
-    new_stats = write_and_reload(inc.apply_delta(stats, delta), f"{work}/touched_stats")
-    new_rows = write_and_reload(inc.stats_to_report(new_stats), f"{work}/touched_report")
-
-    n_parts = rewrite_sections(spark, f"{store}/report", touched, new_rows, f"{work}/report")
-
-    stat_parts = delta.select(*REPORT_PARTITIONS).distinct()
+    # The delta's (grain, year) partitions of the statistics become the sum of
+    # their current rows and the delta; all other partitions are untouched.
+    stats_path = f"{store}/stats"
+    n_parts = 0
     if not delta.isEmpty():
-        kept_stats = inc.section_match(stats, touched, "left_anti").join(
-            F.broadcast(stat_parts), REPORT_PARTITIONS, "left_semi"
-        )
-        fresh_stats = new_stats.join(F.broadcast(stat_parts), REPORT_PARTITIONS, "left_semi")
-        staged_stats = write_and_reload(kept_stats.unionByName(fresh_stats),
-                                        f"{work}/staged_stats", partition_by=REPORT_PARTITIONS)
-        overwrite_partitions(staged_stats, f"{store}/stats", REPORT_PARTITIONS)
+        parts = delta.select(*REPORT_PARTITIONS).distinct()
+        current = spark.read.parquet(stats_path).join(
+            F.broadcast(parts), REPORT_PARTITIONS, "left_semi"
+        ).select(*inc.PERIOD, *inc.STAT_COLUMNS)
+        summed = current.unionByName(delta.select(*inc.PERIOD, *inc.STAT_COLUMNS)).groupBy(
+            *inc.PERIOD
+        ).agg(*[F.sum(c).alias(c) for c in inc.STAT_COLUMNS]).where(F.col("rows") != 0)
+        staged = write_and_reload(summed, f"{work}/staged_stats", partition_by=REPORT_PARTITIONS)
+        overwrite_partitions(staged, stats_path, REPORT_PARTITIONS)
+        n_parts = refresh_tails(spark, f"{store}/report", stats_path, delta.select(*inc.PERIOD),
+                                f"{work}/report")
 
     years = 0
     if not winners.isEmpty():

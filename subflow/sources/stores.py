@@ -8,13 +8,15 @@ change does not touch are left as they are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.operators import incremental as inc
 from subflow.operators.merge import KEY, merge_updates
 from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS
-from subflow.session import write_and_reload
+from subflow.session import path_exists, write_and_reload
 
 YEAR_PARTITION = "activity_year"
 REPORT_PARTITIONS = ["grain", "year"]
@@ -76,25 +78,50 @@ def updated_rows(spark: SparkSession, store_path: str, winners: DataFrame) -> Da
     return keyed.join(winners.select(*KEY), list(KEY), "left_semi").select(*ACTIVITY_COLUMNS)
 
 
-def rewrite_sections(spark: SparkSession, report_path: str, touched: DataFrame,
-                     new_rows: DataFrame, work: str) -> int:
-    """Replace the rows of the touched sections in a stored report.
+def _without(rows: DataFrame, remove: DataFrame) -> DataFrame:
+    """Rows whose period key (null-safe market) is not in ``remove``."""
+    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(remove[k]) for k in inc.PERIOD])
+    return rows.join(remove.select(*inc.PERIOD), cond, "left_anti")
+
+
+def refresh_tails(spark: SparkSession, report_path: str, stats_path: str,
+                  touched_periods: DataFrame, work: str) -> int:
+    """Recompute touched sections from their earliest touched period on.
 
-    Only (grain, year) partitions where a row differs are rewritten: their
-    rows of untouched sections are kept and the touched sections' rows are
-    replaced. Returns the number of partitions rewritten.
+    ``stats_path`` already holds the new statistics. Rows before a section's
+    earliest touched period keep their values; the first recomputed row takes
+    its beginning stock from the stored report's previous row of the section
+    (a read, not a recomputation). Only statistics and report partitions from
+    the earliest touched year on are read, and only (grain, year) partitions
+    whose rows change are rewritten. Returns the number rewritten.
     """
-    report = spark.read.parquet(report_path).select(*REPORT_COLUMNS)
-    old_rows = inc.section_match(report, touched, "left_semi")
-    parts = write_and_reload(inc.changed_partitions(old_rows, new_rows), f"{work}/parts")
+    starts = write_and_reload(inc.section_starts(touched_periods), f"{work}/starts")
+    first = starts.agg(F.min(F.floor(F.col("_start") / 100))).first()[0]
+    if first is None:
+        return 0
+    recent = F.col("year") >= F.lit(int(first))
+    stats = spark.read.parquet(stats_path).where(recent).select(*inc.PERIOD, *inc.STAT_COLUMNS)
+    exists = path_exists(spark, report_path)
+    if exists:
+        report = spark.read.parquet(report_path).select(*REPORT_COLUMNS)
+        prev = inc.previous_stock(report, starts)
+    else:
+        prev = starts.select(*inc.SECTION, F.lit(None).cast("bigint").alias("_prev_stock"))
+    tail_stats = inc.tail_rows(stats, starts).drop("_start")
+    new_tail = write_and_reload(inc.tail_report(tail_stats, prev), f"{work}/tail")
+    if not exists:
+        new_tail.write.mode("overwrite").partitionBy(*REPORT_PARTITIONS).parquet(report_path)
+        return new_tail.select(*REPORT_PARTITIONS).distinct().count()
+    recent_report = report.where(recent)
+    old_tail = inc.tail_rows(recent_report, starts).drop("_start")
+    parts = write_and_reload(inc.changed_partitions(old_tail, new_tail), f"{work}/parts")
     n_parts = parts.count()
     if n_parts:
         # The changed (grain, year) pairs number at most three per calendar
         # year: broadcast, they prune the stored report's partitions.
-        kept = inc.section_match(report, touched, "left_anti").join(
-            F.broadcast(parts), REPORT_PARTITIONS, "left_semi"
-        )
-        fresh = new_rows.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
+        kept = recent_report.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
+        kept = _without(kept, old_tail)
+        fresh = new_tail.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
         staged = write_and_reload(kept.unionByName(fresh), f"{work}/staged",
                                   partition_by=REPORT_PARTITIONS)
         overwrite_partitions(staged, report_path, REPORT_PARTITIONS)

@@ -20,8 +20,9 @@ from subflow.schema import FLOWS
 from subflow.session import write_and_reload
 from subflow.sources import workbooks as wb
 from subflow.sources.activity import to_typed
-from subflow.sources.stores import REPORT_PARTITIONS, overwrite_partitions, rewrite_sections
-from subflow.streaming.sources import latest_rows, path_exists, snapshot_log, write_batch
+from subflow.session import path_exists
+from subflow.sources.stores import REPORT_PARTITIONS, overwrite_partitions, refresh_tails
+from subflow.streaming.sources import latest_rows, snapshot_log, write_batch
 
 # Every this many micro-batches a result log gets a snapshot of its latest rows.
 SNAPSHOT_EVERY = 50
@@ -121,17 +122,8 @@ def _refresh_report(spark: SparkSession, store: str, updated: DataFrame, batch_i
     work = f"{store}/_work/batch_id={batch_id}"
     updated = write_and_reload(updated, f"{work}/updated")
     stats_path = f"{store}/stats"
-    report_path = f"{store}/report"
     _upsert_stats(spark, stats_path, updated, work)
-    touched = updated.select(*inc.SECTION).distinct()
-    stats = spark.read.parquet(stats_path).select(*inc.PERIOD, *inc.STAT_COLUMNS)
-    new_rows = write_and_reload(
-        inc.stats_to_report(inc.section_match(stats, touched, "left_semi")), f"{work}/rows"
-    )
-    if not path_exists(spark, report_path):
-        new_rows.write.mode("overwrite").partitionBy(*REPORT_PARTITIONS).parquet(report_path)
-        return
-    rewrite_sections(spark, report_path, touched, new_rows, f"{work}/report")
+    refresh_tails(spark, f"{store}/report", stats_path, updated.select(*inc.PERIOD), f"{work}/report")
 
 
 def maintain_rollforward(stream: DataFrame, store: str, checkpoint: str,
@@ -140,7 +132,8 @@ def maintain_rollforward(stream: DataFrame, store: str, checkpoint: str,
 
     The checkpointed aggregation holds every section's period statistics; each
     micro-batch replaces the updated periods in the stored statistics and
-    recomputes only the touched sections, rewriting only changed partitions.
+    recomputes each touched section from its earliest updated period on,
+    rewriting only changed partitions.
     A late row updates its period, the next period's beginning stock and
     whether its period is reported.
     """

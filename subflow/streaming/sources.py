@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subflow.schema import ACTIVITY_SCHEMA, WORKBOOKS_SCHEMA
+from subflow.session import path_exists
 
 
 def table_glob(base_dir: str, table: str) -> str:
@@ -48,14 +49,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _snapshot_ids(spark: SparkSession, snapshot_root: str) -> list[int]:
     """Batch ids of the snapshots written under ``snapshot_root`` (``upto=N`` folders)."""
     if not path_exists(spark, snapshot_root):
