@@ -116,3 +116,38 @@ def test_diff_statuses(spark):
     assert statuses <= {"added", "removed", "changed"} and "changed" in statuses
     same = merge.report_diff(rf.full_report(act), rf.full_report(act))
     assert same.count() == 0
+
+
+def test_refresh_tail_edge_cases(spark, scratch):
+    # Made-up monthly closing rows for two markets over three years.
+    base = []
+    for year in (2019, 2020, 2021):
+        for month in range(1, 13):
+            last = (D(year, month, 28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+            for market, stock in (("East", 100), ("West", 500)):
+                base.append((last, market, 2, 1, 1, 1, 0, 1, stock + year - 2019 + month, "f1",
+                             T.combine(last, dt.time()) + dt.timedelta(days=1)))
+    updates = [
+        # December 2020 restated: January 2021's beginning stock changes (cross-year).
+        (D(2020, 12, 31), "East", 9, 9, 0, 0, 0, 0, 999, "f1", T(2021, 2, 1), "upsert"),
+        # West's March 2021 closing row deleted: March is no longer reported and
+        # April's beginning reaches back to February.
+        (D(2021, 3, 31), "West", 0, 0, 0, 0, 0, 0, 0, "f1", T(2021, 5, 1), "delete"),
+        # A new mid-month row for East in June 2021.
+        (D(2021, 6, 15), "East", 4, 4, 0, 0, 0, 0, None, "f9", T(2021, 7, 1), "upsert"),
+    ]
+    act = activity_frame(spark, base)
+    upd = updates_frame(spark, updates)
+    activity_path = os.path.join(scratch, "activity")
+    store = os.path.join(scratch, "store")
+    rs.build_report_store(create_activity_store(act, activity_path), store)
+    untouched = os.path.join(store, "report", "grain=month", "year=2019")
+    before = sorted((f, os.path.getmtime(os.path.join(untouched, f))) for f in os.listdir(untouched))
+    rs.refresh_report_store(spark, store, activity_path, upd, os.path.join(scratch, "b1"))
+    rebuilt = rf.full_report(merge.merge_updates(act, merge.winning_updates(upd)))
+    assert report_of(rs.read_report_store(spark, store)) == report_of(rebuilt)
+    after = sorted((f, os.path.getmtime(os.path.join(untouched, f))) for f in os.listdir(untouched))
+    assert after == before
+    west_april = [r for r in rebuilt.collect()
+                  if r.grain == "month" and r.market == "West" and (r.year, r.period) == (2021, 4)]
+    assert west_april[0].beginning_subs == 500 + 2 + 2
