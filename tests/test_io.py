@@ -95,3 +95,15 @@ def test_sheets_publish_as_csv(spark, scratch):
         "sheet=Monthly Report", "sheet=Quarterly Report", "sheet=Weekly Report"
     ]
     assert sorted(map(tuple, csv.collect()), key=repr) == sorted(map(tuple, parquet.collect()), key=repr)
+
+
+def test_typed_table_feeds_the_report(spark, scratch):
+    from subflow.operators import rollforward as rf
+
+    df = activity_frame(spark, ROWS)
+    typed_path = os.path.join(scratch, "typed")
+    write_typed_activity(df, typed_path)
+    back = read_activity(spark, typed_path)
+    assert back.schema == ACTIVITY_SCHEMA
+    got = sorted(map(tuple, rf.full_report(back).collect()), key=repr)
+    assert got == sorted(map(tuple, rf.full_report(df).collect()), key=repr)
