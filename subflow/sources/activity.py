@@ -64,7 +64,8 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType,
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if fmt == "parquet":
         check_schema(spark.read.parquet(path).schema, schema, path)
-        return spark.read.schema(schema).parquet(path)
+        # A partitioned folder adds its partition columns; keep the declared shape.
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     if fmt == "csv":
         header = spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns
         missing = [f.name for f in schema.fields if f.name not in header]
