@@ -113,7 +113,7 @@ def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
             *inc.PERIOD
         ).agg(*[F.sum(c).alias(c) for c in inc.STAT_COLUMNS]).where(F.col("rows") != 0)
         staged = write_and_reload(summed, f"{work}/staged_stats", partition_by=REPORT_PARTITIONS)
-        overwrite_partitions(staged, stats_path, REPORT_PARTITIONS)
+        overwrite_partitions(staged, stats_path, REPORT_PARTITIONS, expected=parts)
         n_parts = refresh_tails(spark, f"{store}/report", stats_path, delta.select(*inc.PERIOD),
                                 f"{work}/report")
 

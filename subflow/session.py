@@ -63,9 +63,10 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     spark = df.sparkSession
-    reader = spark.read.format(fmt)
+    # The written schema is known: no inference, and an empty result reads back.
+    reader = spark.read.format(fmt).schema(df.schema)
     if fmt == "csv":
-        reader = (reader.schema(df.schema).option("header", "true")
+        reader = (reader.option("header", "true")
                   .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     out = reader.load(path)
     # Partition columns come back last; restore the written column order.

@@ -22,14 +22,32 @@ YEAR_PARTITION = "activity_year"
 REPORT_PARTITIONS = ["grain", "year"]
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; keep all others."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
+                         expected: DataFrame | None = None) -> None:
+    """Replace only the partitions present in ``df``; keep all others.
+
+    ``expected`` lists the partitions being replaced. One that ``df`` leaves
+    without rows (every row of it was removed) is overwritten with an empty
+    file, which dynamic overwrite alone would not do. The lists used here
+    hold at most a few partitions per calendar year, so they are fetched to
+    the driver.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    if expected is None:
+        return
+    present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+    emptied = [tuple(r) for r in expected.select(*partition_by).distinct().collect()
+               if tuple(r) not in present]
+    if emptied:
+        empty = df.sparkSession.createDataFrame([], df.drop(*partition_by).schema)
+        for key in emptied:
+            folder = "/".join(f"{c}={v}" for c, v in zip(partition_by, key))
+            empty.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def create_activity_store(activity: DataFrame, path: str) -> DataFrame:
@@ -61,9 +79,8 @@ def merge_into_activity_store(spark: SparkSession, path: str, winners: DataFrame
         merged.withColumn(YEAR_PARTITION, F.year("activity_date")),
         staging, partition_by=[YEAR_PARTITION],
     )
-    touched = staged.select(YEAR_PARTITION).distinct().count()
-    overwrite_partitions(staged, path, [YEAR_PARTITION])
-    return touched
+    overwrite_partitions(staged, path, [YEAR_PARTITION], expected=years)
+    return years.count()
 
 
 def updated_rows(spark: SparkSession, store_path: str, winners: DataFrame) -> DataFrame:
@@ -124,5 +141,5 @@ def refresh_tails(spark: SparkSession, report_path: str, stats_path: str,
         fresh = new_tail.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
         staged = write_and_reload(kept.unionByName(fresh), f"{work}/staged",
                                   partition_by=REPORT_PARTITIONS)
-        overwrite_partitions(staged, report_path, REPORT_PARTITIONS)
+        overwrite_partitions(staged, report_path, REPORT_PARTITIONS, expected=parts)
     return n_parts

@@ -151,3 +151,23 @@ def test_refresh_tail_edge_cases(spark, scratch):
     west_april = [r for r in rebuilt.collect()
                   if r.grain == "month" and r.market == "West" and (r.year, r.period) == (2021, 4)]
     assert west_april[0].beginning_subs == 500 + 2 + 2
+
+
+def test_deleting_a_whole_year_empties_its_partitions(spark, scratch):
+    # Made-up rows for one market in 2020 and 2021; the updates delete all of 2021.
+    rows = [(D(2020, m, 28), "East", 1, 1, 0, 0, 0, 0, 10 + m, "f1", T(2021, 1, 1)) for m in (1, 2)]
+    rows += [(D(2021, 3, 31), "East", 1, 1, 0, 0, 0, 0, 20, "f1", T(2021, 4, 1)),
+             (D(2021, 6, 30), "East", 1, 1, 0, 0, 0, 0, 21, "f1", T(2021, 7, 1))]
+    rows[1] = (D(2020, 2, 29), *rows[1][1:])
+    updates = [(r[0], "East", None, None, None, None, None, None, None, "f1", T(2022, 1, 1), "delete")
+               for r in rows[2:]]
+    act = activity_frame(spark, rows)
+    upd = updates_frame(spark, updates)
+    activity_path = os.path.join(scratch, "activity")
+    store = os.path.join(scratch, "store")
+    rs.build_report_store(create_activity_store(act, activity_path), store)
+    rs.refresh_report_store(spark, store, activity_path, upd, os.path.join(scratch, "b1"))
+    rebuilt = rf.full_report(merge.merge_updates(act, merge.winning_updates(upd)))
+    assert report_of(rs.read_report_store(spark, store)) == report_of(rebuilt)
+    assert all(r.year == 2020 for r in rebuilt.collect())
+    assert read_activity_store(spark, activity_path).where("year(activity_date) = 2021").count() == 0
