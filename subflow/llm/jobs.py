@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subflow.llm import linear, quality_classifier, quality_rules
+from subflow.llm import bpe, decontamination, linear, quality_classifier, quality_rules
 from subflow.llm.near_duplicates import near_duplicates
 from subflow.session import table_path
 
@@ -14,6 +17,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The byte-level tokenizer's file as text, from a folder that defaults to TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     rows = quality_rules.ledger(_table(spark, folder, "documents").select("doc_id", "text"))
@@ -37,3 +45,19 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document by near-equal text; one document of each group is kept."""
     found = near_duplicates(_table(spark, folder, "documents"), size=3, percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again: number of tokens, and checksums of the ids and of the text."""
+    tokenizer = tokenizer_file()
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer).drop("text")
+    return bpe.digest(bpe.decode(encoded, tokenizer)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document: words hit, items found, and whether there are any."""
+    found = decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return decontamination.summarise(found).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
