@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subflow.llm import bpe, decontamination, linear, quality_classifier, quality_rules
+from subflow.llm import bpe, decontamination, html_text, language_model, licenses, linear, quality_classifier, quality_rules, toxicity, url_filter
 from subflow.llm.near_duplicates import near_duplicates
 from subflow.session import table_path
 
@@ -61,3 +61,42 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.summarise(found).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+#: Sites and folders that the url filter allows or blocks.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, and the listed site or folder that decides it."""
+    entries = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judge(_table(spark, folder, "pages").select("page_id", "url"), entries).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each kind of abuse in every document, and whether it counts as toxic."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity_model(documents, _table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(documents, model)
+    kinds = [F.col(c).alias(f"{c}_score") for c in toxicity.CATEGORIES]
+    return scored.select("doc_id", *kinds, (F.col("toxic") >= toxicity.TOXIC_FROM).alias("toxic"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.find_notices(_table(spark, folder, "documents").select("doc_id", "text"), licenses.notices(spark)).drop("text")
+
+
+def document_language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a model that a seventh of the documents is kept out of."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    apart = linear.held_out("doc_id", 7, 2)
+    model = language_model.train(documents.where(~apart))
+    return language_model.score(documents, model).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
