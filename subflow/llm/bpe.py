@@ -30,7 +30,7 @@ LATIN = "[\t\n\r -~\u00a0-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f]*"
 LATIN_LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN_LETTERS}]+| ?[0-9]+| ?[^\s{LATIN_LETTERS}0-9]+|\s+(?!\S)|\s+"
 #: Encoded words that a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Bytes of a word up to which words are merged together.
 SHORT = 64
 _APART = "Ā"

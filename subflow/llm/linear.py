@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subflow.llm.words import text_slices
+
 #: Labelled rows that a model learns from at most; those with the lowest hash of their id are taken.
 MAX_EXAMPLES = 24_000
 SHARDS = 4
@@ -78,10 +80,10 @@ def train(examples: DataFrame, text: str, labels: list[str], features: Callable[
 
     def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, values, sizes, targets = [], [], [], []
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             rows, slot, value = features(batch.column("text"))
-            slots.append(slot)
-            values.append(value)
+            slots.append(slot.astype(np.int32))
+            values.append(value.astype(np.float32))
             sizes.append(np.bincount(rows, minlength=batch.num_rows))
             targets.append(np.stack([batch.column(x).to_numpy(zero_copy_only=False) for x in labels], axis=1))
         if sizes and sum(map(len, sizes)):

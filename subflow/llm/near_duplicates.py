@@ -103,7 +103,7 @@ def _lists(sketches: DataFrame, share: float) -> DataFrame:
     usage = sketches.sparkSession.sparkContext.broadcast(_usage(sketches))
 
     def front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, whole.num_rows, 2000)):
             values, rows = _retained(batch)
             n = batch.column("n").to_numpy()
             order = np.lexsort((values, usage.value[(values % np.uint64(COUNTERS)).astype(np.int64)], rows))

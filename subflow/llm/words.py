@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 17
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -139,3 +139,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Rec
             to = max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()
