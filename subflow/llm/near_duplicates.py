@@ -13,7 +13,7 @@ them. The lists are not expanded into all pairs:
 
 A comparison first estimates the similarity from the sketch of the union and then confirms it on the
 full sets. For texts of up to k shingles the lists miss no link; for longer ones the allowance for
-chance is 5.5 standard deviations, or about one missed link in 10 million at the threshold itself.
+chance is five standard deviations: at the threshold itself, about one link in a million is missed.
 """
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ from subflow.llm.words import WHITE_SPACE, alphabet, hash_words, shingles, text_
 from subflow.session import run_folder, write_and_reload
 
 SKETCH = 256
-ALLOWANCE = 5.5
+ALLOWANCE = 5.0
 #: Sizes in one class differ by this factor at most.
 SIZE_STEP = 0.96
 #: Counters for how many sketches retain a value; values share counters, so their number is fixed.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 21
 _COUNTER_BLOCKS = 32
 _WORDS = alphabet(WHITE_SPACE, lower=True)
 
@@ -72,30 +72,29 @@ def _retained(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _usage(sketches: DataFrame) -> np.ndarray:
-    """How many sketches retain a value of each counter; summed in Spark, of fixed size."""
+    """How many sketches retain a value of each counter, in small steps of a logarithm; of fixed size."""
     width = COUNTERS // _COUNTER_BLOCKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
-            counts += np.bincount((_retained(batch)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        blocks = np.flatnonzero(counts.reshape(_COUNTER_BLOCKS, width).any(axis=1))
-        yield pa.record_batch({"block": pa.array(blocks, pa.int32()),
-                               "counts": pa.array([counts[b * width : (b + 1) * width].tobytes() for b in blocks], pa.binary())})
+            counts += np.bincount((_retained(batch)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
+        packed = [pa.compress(block.tobytes(), "zstd", asbytes=True) for block in counts.reshape(_COUNTER_BLOCKS, width)]
+        yield pa.record_batch({"block": pa.array(range(_COUNTER_BLOCKS), pa.int32()), "counts": pa.array(packed, pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield pa.record_batch({"block": pa.array(list(sums), pa.int32()),
-                               "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(pa.decompress(counts, 4 * width, "zstd", asbytes=True), np.int32).astype(np.int64)
+        steps = [np.minimum(8 * np.log2(x + 1.0), 255).astype(np.uint8) for x in sums.values()]
+        yield pa.record_batch({"block": pa.array(list(sums), pa.int32()), "counts": pa.array([x.tobytes() for x in steps], pa.binary())})
 
     schema = "block int, counts binary"
-    total = np.zeros((_COUNTER_BLOCKS, width), np.int64)
+    found = np.zeros((_COUNTER_BLOCKS, width), np.uint8)
     for row in sketches.select("sketch").mapInArrow(count, schema).repartition(_COUNTER_BLOCKS, "block").mapInArrow(add, schema).collect():
-        total[row.block] += np.frombuffer(row.counts, np.int64)
-    return total.ravel()
+        found[row.block] = np.frombuffer(row.counts, np.uint8)
+    return found.ravel()
 
 
 def _lists(sketches: DataFrame, share: float) -> DataFrame:
@@ -109,7 +108,8 @@ def _lists(sketches: DataFrame, share: float) -> DataFrame:
             order = np.lexsort((values, usage.value[(values % np.uint64(COUNTERS)).astype(np.int64)], rows))
             held = np.minimum(n, SKETCH)
             place = np.arange(len(rows)) - np.repeat(np.cumsum(held) - held, held)
-            chance = np.where(n > share * SKETCH, ALLOWANCE * np.sqrt(SKETCH * share * (1 - share)), 0)
+            largest = np.maximum(n, 1) / share
+            chance = ALLOWANCE * np.sqrt(SKETCH * share * (1 - share) * np.maximum(1 - SKETCH / largest, 0))
             depth = held - np.ceil(held * share - chance - 1e-6).clip(1) + 1
             kept = place < depth[rows]
             rows = rows[kept]
@@ -125,7 +125,8 @@ def _needed(share: float, n_a: Column, n_b: Column) -> Column:
     small, large = F.least(n_a, n_b), F.greatest(n_a, n_b)
     compared = F.least(large, F.lit(SKETCH))
     common = share / (1 + share) * (1 + small / large)
-    chance = F.when(large > SKETCH, ALLOWANCE * F.sqrt(compared * common * (1 - common))).otherwise(0.0)
+    # The sketch is a sample of the set without repeats: the larger its share of the set, the less is left to chance.
+    chance = ALLOWANCE * F.sqrt(compared * common * (1 - common) * (1 - compared / large))
     return compared * common - chance - 1e-6
 
 
