@@ -219,13 +219,14 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     sketches = write_and_reload(_sketches(documents, size), f"{folder}/sketches")
     filled = sketches.where("n > 0 and doc is not null")
     classes = filled.groupBy("same").agg(F.min("doc").alias("first"))
-    firsts = filled.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
+    firsts = classes.select(F.col("first").alias("doc")).distinct()
+    lists = write_and_reload(_lists(filled, share).join(firsts, "doc", "left_semi"), f"{folder}/lists")
 
-    lists = write_and_reload(_lists(firsts, share), f"{folder}/lists")
+    lengths = lists.groupBy("value").agg(F.count("doc").alias("members")).where("members > 1").select("value")
     member = F.struct("doc", "place", "n")
-    chosen = lists.groupBy("value").agg(
-        F.count("doc").alias("members"), F.min(member).alias("low"), F.min_by(member, F.xxhash64("doc", "value")).alias("any"))
-    shared = write_and_reload(lists.join(chosen.where("members > 1"), "value").select("value", member.alias("own"), "low", "any"), f"{folder}/shared")
+    several = write_and_reload(lists.join(lengths, "value").select("value", member.alias("own")), f"{folder}/several")
+    chosen = several.groupBy("value").agg(F.min("own").alias("low"), F.min_by("own", F.xxhash64("own.doc", "value")).alias("any"))
+    shared = write_and_reload(several.join(chosen, "value"), f"{folder}/shared")
     near = [_pairs(shared.where((F.col("own.doc") != F.col(f"{x}.doc")) & _possible(share, "own", x)), "own", x) for x in ("low", "any")]
     pairs = write_and_reload(near[0].union(near[1]).distinct(), f"{folder}/pairs")
     texts = write_and_reload(_texts(documents, shared.select("own.doc").distinct()), f"{folder}/texts")
