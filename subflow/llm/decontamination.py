@@ -54,8 +54,8 @@ def phrases_of(ids: list[int], texts: list[str | None], window: int) -> Phrases:
     padded = np.append(numbers + 1, 0)
     rows = np.where(column >= 0, padded[np.minimum(start[:, None] + column, len(numbers))], 0)
     rows, which = np.unique(rows, axis=0, return_inverse=True) if len(rows) else (rows, np.zeros(0, np.int64))
-    order = np.argsort(which, kind="stable")
-    return Phrases(rows, known, np.array(ids, np.int64)[item[order]], np.searchsorted(which[order], np.arange(len(rows) + 1)))
+    pairs = np.unique(np.stack([which, item], axis=1), axis=0)
+    return Phrases(rows, known, np.array(ids, np.int64)[pairs[:, 1]], np.searchsorted(pairs[:, 0], np.arange(len(rows) + 1)))
 
 
 def find(column: pa.Array, phrases: Phrases) -> tuple[Words, Hits]:
