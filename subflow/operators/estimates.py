@@ -44,46 +44,46 @@ def daily_net_gain_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def ending_forecast(market_months: DataFrame, horizon: int = 3, history: int = 12,
-                    damping: float = 0.9) -> DataFrame:
-    """Damped-trend forecast of each market's ending subscribers.
+def ending_forecast(market_months: DataFrame, horizon: int = 3, fading: float = 0.8, damping: float = 0.0) -> DataFrame:
+    """Forecast of each market's ending subscribers for the months after the last one reported by any market.
 
     ``market_months`` is a monthly market report (market, year, period and
-    ending subscribers). The monthly trend is the least-squares slope
-    (``regr_slope``) over each market's last ``history`` reported months; the
-    forecast starts from the last reported value and adds the trend, damped by
-    ``damping`` per month ahead: last + slope * (d + d^2 + ... + d^h). Anchoring
-    at the last value keeps the forecast on the series, and damping keeps a
-    short-lived trend from running away over longer horizons.
+    ending subscribers). The trend is the mean monthly change over a market's
+    whole history, in which each month counts ``fading`` times as much as the
+    next. The forecast starts from the market's last reported value and adds the
+    trend, damped by ``damping`` for each month since: last + trend * (d + d^2 + ...).
+    By default the last value is carried on and the trend only reported: on months
+    held out of the history, no trend came closer.
+    ``last_reported`` is the market's own last month.
     """
     month_index = F.col("year") * 12 + F.col("period") - 1
     hist = market_months.where(F.col("total_subscribers").isNotNull()).select(
         "market", month_index.alias("m"), "total_subscribers",
     )
-    w = Window.partitionBy("market").orderBy(F.desc("m"))
-    recent = hist.select("*", F.row_number().over(w).alias("age")).where(F.col("age") <= history)
-    fit = recent.groupBy("market").agg(
+    latest = hist.agg(F.max("m")).first()[0] or 0
+    earlier = Window.partitionBy("market").orderBy("m")
+    months = F.col("m") - F.lag("m").over(earlier)
+    change = (F.col("total_subscribers") - F.lag("total_subscribers").over(earlier)) / months
+    weight = F.when(change.isNotNull(), F.pow(F.lit(fading), F.lit(latest) - F.col("m")))
+    fit = hist.select("*", (change * weight).alias("change"), weight.alias("weight")).groupBy("market").agg(
         F.count(F.lit(1)).alias("months_used"),
         F.max("m").alias("last_m"),
         F.max_by("total_subscribers", "m").alias("last_ending"),
-        F.coalesce(F.regr_slope("total_subscribers", "m"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.sum("change") / F.sum("weight"), F.lit(0.0)).alias("slope"),
     )
     h = F.col("horizon")
-    if damping == 1.0:
-        steps = h.cast("double")
-    else:
-        steps = F.lit(damping) * (F.lit(1.0) - F.pow(F.lit(damping), h)) / F.lit(1.0 - damping)
+    since = F.lit(latest) - F.col("last_m") + h
+    steps = since.cast("double") if damping == 1.0 else F.lit(damping) * (1 - F.pow(F.lit(damping), since)) / (1 - damping)
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    target = F.col("last_m") + h
-    value = F.col("last_ending") + F.col("slope") * steps
+    target = F.lit(latest) + h
     return ahead.select(
         "market",
         F.floor(target / 12).cast("int").alias("year"),
         (target % 12 + 1).cast("int").alias("month"),
         h.cast("int").alias("horizon"),
-        F.round(value, 1).alias("forecast_subscribers"),
+        F.round(F.col("last_ending") + F.col("slope") * steps, 1).alias("forecast_subscribers"),
         F.col("slope").alias("monthly_trend"),
         "last_ending",
         F.col("months_used").cast("int").alias("months_used"),
+        F.make_date(F.floor(F.col("last_m") / 12).cast("int"), (F.col("last_m") % 12 + 1).cast("int"), F.lit(1)).alias("last_reported"),
     )
-

@@ -34,7 +34,7 @@ def validate(requests: DataFrame) -> DataFrame:
     year_ok = (
         F.col("year_filter").isNull()
         | (F.col("year_filter") == "")
-        | F.col("year_filter").rlike("^[0-9]{4}$")
+        | F.col("year_filter").rlike(r"^[0-9]{4}\z")
     )
     scope_ok = F.col("flow_scope").isNull() | F.col("flow_scope").isin(*FLOW_SCOPES)
     reason = (

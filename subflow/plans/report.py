@@ -193,7 +193,7 @@ def market_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame
 
 def stock_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly and quarterly rows whose stock does not balance."""
-    return layout.balance_breaks(_report(spark, base_dir))
+    return layout.balance_breaks(rf.full_report(activity_table(spark, base_dir), ("month", "quarter")))
 
 
 WEEKLY_LABELLED = ("week", "label") + METRIC_COLUMNS

@@ -128,14 +128,19 @@ def _serial_to_timestamp(serial: Column, date_system: Column) -> Column:
     base = F.when(date_system == 1904, F.expr("TIMESTAMP_NTZ '1904-01-01 00:00:00'")).otherwise(
         F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'")
     )
+    # Serial numbers beyond the year 9999 are no dates.
+    serial = F.when((serial >= 0) & (serial < 2_958_466), serial)
     micros = F.round(serial * F.lit(86_400_000_000.0)).cast("bigint")
     return F.timestamp_add("MICROSECOND", micros, base)
 
 
-def _whole_number(text: Column) -> Column:
-    """The text as a whole number, or null when it is not one."""
-    d = text.try_cast("double")
-    return F.when(d == F.floor(d), d.cast("bigint"))
+def _whole_number(cell: Column) -> Column:
+    """The cell as a whole number, or null: number cells, and text that is nothing but digits."""
+    text = cell["text"]
+    plain = (cell["kind"] == "n") | ((cell["kind"] == "s") & text.rlike(r"^\s*-?[0-9]+\s*\z"))
+    # Decimals keep all digits of large numbers, which doubles would round.
+    d = F.when(plain, F.trim(text).try_cast("decimal(38,10)"))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def _cell_at(position: Column) -> Column:
@@ -175,7 +180,7 @@ def decode_rows(cells: DataFrame) -> DataFrame:
     values = {}
     bad = []
     for c in NUMERIC_COLUMNS:
-        v = _whole_number(text(c))
+        v = _whole_number(F.col(f"_cell_{c}"))
         values[c] = v
         bad.append(F.when(text(c).isNotNull() & v.isNull(), F.lit(c)))
     serial = text("activity_date").try_cast("double")

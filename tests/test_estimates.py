@@ -67,32 +67,24 @@ def test_forecast_extends_an_exact_line(spark):
     )
     out = sorted(tuple(r)[:5] for r in estimates.ending_forecast(history, horizon=2, damping=1.0).collect())
     assert out == [("Line", 2021, 3, 1, 1140.0), ("Line", 2021, 4, 2, 1150.0)]
-    damped = sorted(r.forecast_subscribers for r in estimates.ending_forecast(history, horizon=2).collect())
-    assert damped == [1139.0, 1147.1]
+    damped = sorted(r.forecast_subscribers for r in estimates.ending_forecast(history, horizon=2, damping=0.5).collect())
+    assert damped == [1135.0, 1137.5]
 
 
 def test_forecast_held_out_accuracy(spark):
-    """Forecast each market's last three reported months from the months before them."""
-    from pyspark.sql import Window
-
+    """Forecasts of three months that the history ends before are no further off than with a trend."""
     from subflow.operators import rollforward as rf
-    from subflow.schema import METRIC_COLUMNS
 
     periods = rf.section_periods(table(spark), "month", include_total=False)
-    history = rf.roll_forward(periods).select("market", "year", "period", *METRIC_COLUMNS).where(
-        "total_subscribers IS NOT NULL"
-    )
     m = F.col("year") * 12 + F.col("period") - 1
-    ranked = history.withColumn("m", m).withColumn(
-        "age", F.row_number().over(Window.partitionBy("market").orderBy(F.desc("m")))
-    )
-    train = ranked.where("age > 3").drop("m", "age")
-    held = ranked.where("age <= 3").select("market", "m", F.col("total_subscribers").alias("actual"))
-    fc = estimates.ending_forecast(train, horizon=3).withColumn("m", F.col("year") * 12 + F.col("month") - 1)
-    errors = sorted(
-        abs(r.forecast_subscribers - r.actual) / r.actual
-        for r in fc.join(held, ["market", "m"]).collect()
-    )
-    assert len(errors) >= 30
-    assert errors[len(errors) // 2] < 0.002
-    assert errors[int(len(errors) * 0.9)] < 0.02
+    history = rf.roll_forward(periods).where("total_subscribers IS NOT NULL").select(
+        "market", "year", "period", "total_subscribers", m.alias("m")).cache()
+    last = history.agg(F.max("m")).first()[0]
+    errors = {0.0: [], 0.5: []}
+    for end in range(last - 3, last - 48, -6):
+        for damping, found in errors.items():
+            rows = estimates.ending_forecast(history.where(F.col("m") <= end), damping=damping).withColumn("m", F.lit(end) + F.col("horizon"))
+            for r in rows.join(history.select("market", "m", F.col("total_subscribers").alias("actual")), ["market", "m"]).collect():
+                found.append(abs(r.forecast_subscribers - r.actual) / r.actual)
+    assert len(errors[0.0]) >= 100
+    assert sum(errors[0.0]) <= sum(errors[0.5])

@@ -32,12 +32,13 @@ def test_validation_rules_in_order(spark):
         (8, "quarter", "X", "2020", "everything"),
         (8, "quarter", "X", "2020", "everything"),
         (9, "day", None, "abcd", "bogus"),
+        (10, "week", None, "2019\n", None),
     ]
     got = {r.request_id: (r.valid, r.reason) for r in req.validate(requests_frame(spark, rows)).collect()}
     assert got == {
         1: (True, None), 2: (False, "grain"), 3: (False, "grain"), 4: (False, "grain"),
         5: (False, "year_filter"), 6: (False, "year_filter"), 7: (True, None),
-        8: (False, "flow_scope"), 9: (False, "grain"),
+        8: (False, "flow_scope"), 9: (False, "grain"), 10: (False, "year_filter"),
     }
 
 

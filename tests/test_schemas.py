@@ -238,7 +238,7 @@ SCHEMAS = {
     "daily_net_gain_quantiles": "market string, days bigint, p50 double, p90 double",
     "ending_subs_forecast": (
         "market string, year int, month int, horizon int, forecast_subscribers double, "
-        "monthly_trend double, last_ending bigint, months_used int"
+        "monthly_trend double, last_ending bigint, months_used int, last_reported date"
     ),
     "request_validation": "request_id bigint, valid boolean, reason string",
     "requested_sections": (

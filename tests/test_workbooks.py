@@ -122,3 +122,11 @@ def test_rich_text_and_phonetic_runs():
         "<rPh><t>hidden</t></rPh></si>"
     )
     assert _text_of(item) == "Harborview Metro"
+
+
+def test_only_numbers_and_dates_are_taken_as_such(spark):
+    good = [43831, "Delta", 1, 1, 0, 0, 0, 0, 9007199254740993]
+    odd = [[43831, "Delta", x, 1, 0, 0, 0, 0, 5] for x in (True, "5d", "1e3", 1.5)] + [[4045551234, *good[1:]], [*good[:2], "12", *good[3:]]]
+    rows, bad_rows, _ = wb.ingest(wb.open_packages(listing(spark, {"/landing/e.xlsx": make_xlsx([HEADER, good, *odd])})))
+    assert [(r.new_subscriptions, r.total_subscribers) for r in rows.orderBy("row_number").collect()] == [(1, 9007199254740993), (12, 9007199254740993)]
+    assert [r.bad_columns for r in bad_rows.orderBy("row_number").collect()] == [["new_subscriptions"]] * 4 + [["activity_date"]]

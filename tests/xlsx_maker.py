@@ -38,6 +38,8 @@ def _sheet_xml(rows, shared: list[str], use_shared: bool) -> str:
                     out.append(f'<c r="{ref}" t="s"><v>{shared.index(value)}</v></c>')
                 else:
                     out.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(value)}</t></is></c>')
+            elif isinstance(value, bool):
+                out.append(f'<c r="{ref}" t="b"><v>{int(value)}</v></c>')
             else:
                 out.append(f'<c r="{ref}"><v>{value!r}</v></c>')
         out.append("</row>")
