@@ -21,9 +21,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subflow.operators.rollforward import expand_periods
-from subflow.schema import FLOWS, GRAINS, REPORT_COLUMNS, STOCK
+from subflow.schema import FLOWS, GRAINS, REPORT_COLUMNS, REPORT_SCHEMA, STOCK
 
 SECTION = ("grain", "is_total", "market")
 PERIOD = SECTION + ("year", "period")
@@ -33,6 +34,9 @@ STAT_COLUMNS = (
     + tuple(f"n_{c}" for c in FLOWS)
     + ("s_stock", "n_stock", "closing_rows")
 )
+STATS_SCHEMA = T.StructType(
+    REPORT_SCHEMA.fields[: len(PERIOD)] + [T.StructField(c, T.LongType()) for c in STAT_COLUMNS]
+)
 
 
 def _signed_market_stats(rows: DataFrame) -> DataFrame:

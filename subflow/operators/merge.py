@@ -118,39 +118,3 @@ def versioned_diff(reports: DataFrame) -> DataFrame:
         F.col("a.total_subscribers").alias("after_total_subscribers"),
     )
     return out.where(F.col("status").isNotNull())
-
-
-def report_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Report rows added, removed or changed between two reports.
-
-    Rows match on grain, section, year and period; metrics compare with nulls
-    equal to nulls. Unchanged rows are left out.
-    """
-    b = before.select(*REPORT_KEYS, *[F.col(m).alias(f"b_{m}") for m in METRIC_COLUMNS],
-                      F.lit(True).alias("_in_b"))
-    a = after.select(*REPORT_KEYS, *[F.col(m).alias(f"a_{m}") for m in METRIC_COLUMNS],
-                     F.lit(True).alias("_in_a"))
-    cond = (
-        (b["grain"] == a["grain"])
-        & (b["is_total"] == a["is_total"])
-        & b["market"].eqNullSafe(a["market"])
-        & (b["year"] == a["year"])
-        & (b["period"] == a["period"])
-    )
-    j = b.join(a, cond, "full_outer")
-    same = F.lit(True)
-    for m in METRIC_COLUMNS:
-        same = same & j[f"b_{m}"].eqNullSafe(j[f"a_{m}"])
-    status = (
-        F.when(j["_in_b"].isNull(), F.lit("added"))
-        .when(j["_in_a"].isNull(), F.lit("removed"))
-        .when(~same, F.lit("changed"))
-    )
-    keys = [F.coalesce(b[k], a[k]).alias(k) for k in REPORT_KEYS]
-    out = j.select(
-        *keys, status.alias("status"),
-        j["b_net_gain"].alias("before_net_gain"), j["a_net_gain"].alias("after_net_gain"),
-        j["b_total_subscribers"].alias("before_total_subscribers"),
-        j["a_total_subscribers"].alias("after_total_subscribers"),
-    )
-    return out.where(F.col("status").isNotNull())

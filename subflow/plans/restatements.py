@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from subflow.operators import incremental as inc
 from subflow.operators import merge
 from subflow.operators import rollforward as rf
-from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS
-from subflow.session import run_folder, write_and_reload
+from subflow.schema import ACTIVITY_COLUMNS
+from subflow.session import path_exists, run_folder, write_and_reload, write_once
 from subflow.sources.activity import activity_table, updates_table
 from subflow.sources.stores import (
     REPORT_PARTITIONS,
@@ -17,8 +17,11 @@ from subflow.sources.stores import (
     merge_into_activity_store,
     overwrite_partitions,
     read_activity_store,
+    read_report,
+    read_stats,
     refresh_tails,
     updated_rows,
+    upserted_rows,
 )
 
 
@@ -75,7 +78,7 @@ def build_report_store(activity: DataFrame, store: str) -> None:
 
 
 def read_report_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/report").select(*REPORT_COLUMNS)
+    return read_report(spark, f"{store}/report")
 
 
 def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
@@ -87,18 +90,24 @@ def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
     changed period on, rewrites only the (grain, year) report partitions whose
     rows change, and merges the updates into the stored activity. Returns
     counts of what was rewritten.
+
+    ``work`` is the batch's own folder. Every result is staged there before the
+    table it came from changes, so a batch that was interrupted is finished by
+    running it again with the same folder, before any later batch. A finished
+    batch that is run again does nothing.
     """
-    winners = write_and_reload(merge.winning_updates(updates), f"{work}/winners")
-    write_and_reload(merge.quarantined_updates(updates), f"{work}/quarantine")
+    finished = f"{work}/finished"
+    if path_exists(spark, f"{finished}/_SUCCESS"):
+        return {"report_partitions": 0, "activity_years": 0}
+    winners = write_once(merge.winning_updates(updates), f"{work}/winners")
+    write_once(merge.quarantined_updates(updates), f"{work}/quarantine")
     old = updated_rows(spark, activity_path, winners).withColumn("sign", F.lit(-1))
-    new = winners.where(F.col("change") == "upsert").select(*ACTIVITY_COLUMNS).withColumn(
-        "sign", F.lit(1)
-    )
+    new = upserted_rows(winners).withColumn("sign", F.lit(1))
     delta = inc.section_stats(old.unionByName(new))
     nonzero = F.lit(False)
     for c in inc.STAT_COLUMNS:
         nonzero = nonzero | (F.coalesce(F.col(c), F.lit(0)) != 0)
-    delta = write_and_reload(delta.where(nonzero), f"{work}/delta")
+    delta = write_once(delta.where(nonzero), f"{work}/delta")
 
     # The delta's (grain, year) partitions of the statistics become the sum of
     # their current rows and the delta; all other partitions are untouched.
@@ -106,21 +115,21 @@ def refresh_report_store(spark: SparkSession, store: str, activity_path: str,
     n_parts = 0
     if not delta.isEmpty():
         parts = delta.select(*REPORT_PARTITIONS).distinct()
-        current = spark.read.parquet(stats_path).join(
-            F.broadcast(parts), REPORT_PARTITIONS, "left_semi"
-        ).select(*inc.PERIOD, *inc.STAT_COLUMNS)
+        current = read_stats(spark, stats_path).join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
         summed = current.unionByName(delta.select(*inc.PERIOD, *inc.STAT_COLUMNS)).groupBy(
             *inc.PERIOD
         ).agg(*[F.sum(c).alias(c) for c in inc.STAT_COLUMNS]).where(F.col("rows") != 0)
-        staged = write_and_reload(summed, f"{work}/staged_stats", partition_by=REPORT_PARTITIONS)
+        staged = write_once(summed, f"{work}/staged_stats", partition_by=REPORT_PARTITIONS)
         overwrite_partitions(staged, stats_path, REPORT_PARTITIONS, expected=parts)
         n_parts = refresh_tails(spark, f"{store}/report", stats_path, delta.select(*inc.PERIOD),
-                                f"{work}/report")
+                                f"{work}/report", stage=write_once)
 
     years = 0
     if not winners.isEmpty():
         years = merge_into_activity_store(spark, activity_path, winners, f"{work}/staged_activity")
-    return {"report_partitions": n_parts, "activity_years": years}
+    done = {"report_partitions": n_parts, "activity_years": years}
+    spark.createDataFrame([done]).write.mode("overwrite").parquet(finished)
+    return done
 
 
 def incremental_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

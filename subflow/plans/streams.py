@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subflow.schema import REPORT_COLUMNS, TYPED_ACTIVITY_SCHEMA
+from subflow.schema import TYPED_ACTIVITY_SCHEMA
 from subflow.session import run_folder
+from subflow.sources.stores import read_report
 from subflow.streaming import jobs
 from subflow.streaming.sources import activity_stream, table_glob, workbook_listing_stream
 
@@ -37,16 +38,19 @@ def streaming_rollforward(spark: SparkSession, base_dir: str, work: str | None =
     work = work or run_folder(spark, "streaming_rollforward")
     stream = activity_stream(spark, table_glob(base_dir, "activity"))
     jobs.maintain_rollforward(stream, f"{work}/store", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/store/report").select(*REPORT_COLUMNS)
+    return read_report(spark, f"{work}/store/report")
 
 
 def streaming_monthly_flows_watermark(spark: SparkSession, base_dir: str,
                                       work: str | None = None) -> DataFrame:
-    """Monthly flows per section, each month closing three days after it ends."""
+    """Monthly flows per section, counting rows loaded within three days of the month's end.
+
+    All input has been processed when this returns, so months still open are in the result too.
+    """
     work = work or run_folder(spark, "streaming_monthly_flows_watermark")
     stream = activity_stream(spark, table_glob(base_dir, "activity"))
     jobs.maintain_monthly_flows(stream, f"{work}/results", f"{work}/checkpoint")
-    return jobs.closed_months(spark, f"{work}/results")
+    return jobs.monthly_flows(spark, f"{work}/results")
 
 
 def streaming_workbook_ingest(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:

@@ -96,6 +96,16 @@ PERIOD_KEYS = ("year", "period")
 REPORT_KEYS = SECTION_KEYS + PERIOD_KEYS
 REPORT_COLUMNS = REPORT_KEYS + METRIC_COLUMNS
 
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("grain", T.StringType()),
+        T.StructField("is_total", T.BooleanType()),
+        T.StructField("market", T.StringType()),
+        *[T.StructField(c, T.IntegerType()) for c in PERIOD_KEYS],
+        *[T.StructField(c, T.LongType()) for c in METRIC_COLUMNS],
+    ]
+)
+
 # Name of the total section as a title, and in lower case as a key prefix.
 TOTAL_TITLE = "Aggregate"
 TOTAL_KEY = "aggregate"

@@ -73,6 +73,17 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     return out.select(*df.columns)
 
 
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Like :func:`write_and_reload`, but keep a result that an earlier run finished writing.
+
+    A job that changes tables in place stages every result this way first: when it is run again after
+    an interruption, it applies what it had worked out from the unchanged tables.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return write_and_reload(df, path, partition_by)
+
+
 def tuned_builder(master: str | None = None, app_name: str = "subflow") -> SparkSession.Builder:
     """A session builder with the settings these jobs are designed for.
 

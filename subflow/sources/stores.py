@@ -8,6 +8,7 @@ change does not touch are left as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from subflow.operators import incremental as inc
 from subflow.operators.merge import KEY, merge_updates
-from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS
-from subflow.session import path_exists, write_and_reload
+from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from subflow.session import path_exists, write_and_reload, write_once
 
 YEAR_PARTITION = "activity_year"
 REPORT_PARTITIONS = ["grain", "year"]
@@ -66,21 +67,40 @@ def merge_into_activity_store(spark: SparkSession, path: str, winners: DataFrame
                               staging: str) -> int:
     """Apply winning updates to the stored activity in place.
 
-    Only the years holding an updated key are read, merged and rewritten.
+    Only the years in which an update changes a row are merged and rewritten.
     The set of years is bounded by the calendar, so it is broadcast and
     prunes the store's year partitions. Returns the number of years rewritten.
-    Applying the same winners again leaves the stored rows unchanged.
+    Applying the same winners again rewrites nothing; with the same ``staging``
+    folder, it repeats an interrupted rewrite from the rows staged there.
     """
-    years = winners.select(F.year("day").alias(YEAR_PARTITION)).distinct()
-    store = spark.read.parquet(path)
-    current = store.join(F.broadcast(years), YEAR_PARTITION, "left_semi").select(*ACTIVITY_COLUMNS)
-    merged = merge_updates(current, winners)
-    staged = write_and_reload(
-        merged.withColumn(YEAR_PARTITION, F.year("activity_date")),
-        staging, partition_by=[YEAR_PARTITION],
-    )
-    overwrite_partitions(staged, path, [YEAR_PARTITION], expected=years)
-    return years.count()
+    old, new = updated_rows(spark, path, winners), upserted_rows(winners)
+    changes = old.exceptAll(new).unionByName(new.exceptAll(old))
+    years = write_once(changes.select(F.year("activity_date").alias(YEAR_PARTITION)).distinct(), f"{staging}/years")
+    n_years = years.count()
+    if n_years:
+        current = spark.read.parquet(path).join(F.broadcast(years), YEAR_PARTITION, "left_semi").select(*ACTIVITY_COLUMNS)
+        in_years = winners.join(F.broadcast(years), F.year("day") == years[YEAR_PARTITION], "left_semi")
+        merged = merge_updates(current, in_years).withColumn(YEAR_PARTITION, F.year("activity_date"))
+        staged = write_once(merged, f"{staging}/rows", partition_by=[YEAR_PARTITION])
+        overwrite_partitions(staged, path, [YEAR_PARTITION], expected=years)
+    return n_years
+
+
+def upserted_rows(winners: DataFrame) -> DataFrame:
+    """The activity rows that winning updates put in place of earlier ones."""
+    return winners.where(F.col("change") == "upsert").select(*ACTIVITY_COLUMNS)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A stored report, which may have no rows or no folder yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
+
+
+def read_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Stored period statistics, which may have no rows yet."""
+    return spark.read.schema(inc.STATS_SCHEMA).parquet(path).select(*inc.PERIOD, *inc.STAT_COLUMNS)
 
 
 def updated_rows(spark: SparkSession, store_path: str, winners: DataFrame) -> DataFrame:
@@ -102,7 +122,8 @@ def _without(rows: DataFrame, remove: DataFrame) -> DataFrame:
 
 
 def refresh_tails(spark: SparkSession, report_path: str, stats_path: str,
-                  touched_periods: DataFrame, work: str) -> int:
+                  touched_periods: DataFrame, work: str,
+                  stage: Callable[..., DataFrame] = write_and_reload) -> int:
     """Recompute touched sections from their earliest touched period on.
 
     ``stats_path`` already holds the new statistics. Rows before a section's
@@ -110,28 +131,30 @@ def refresh_tails(spark: SparkSession, report_path: str, stats_path: str,
     its beginning stock from the stored report's previous row of the section
     (a read, not a recomputation). Only statistics and report partitions from
     the earliest touched year on are read, and only (grain, year) partitions
-    whose rows change are rewritten. Returns the number rewritten.
+    whose rows change are rewritten. Returns the number rewritten. ``stage``
+    writes intermediate results under ``work``; with ``write_once``, running
+    again after an interruption applies the results staged before it.
     """
-    starts = write_and_reload(inc.section_starts(touched_periods), f"{work}/starts")
+    starts = stage(inc.section_starts(touched_periods), f"{work}/starts")
     first = starts.agg(F.min(F.floor(F.col("_start") / 100))).first()[0]
     if first is None:
         return 0
     recent = F.col("year") >= F.lit(int(first))
-    stats = spark.read.parquet(stats_path).where(recent).select(*inc.PERIOD, *inc.STAT_COLUMNS)
+    stats = read_stats(spark, stats_path).where(recent)
     exists = path_exists(spark, report_path)
     if exists:
-        report = spark.read.parquet(report_path).select(*REPORT_COLUMNS)
+        report = read_report(spark, report_path)
         prev = inc.previous_stock(report, starts)
     else:
         prev = starts.select(*inc.SECTION, F.lit(None).cast("bigint").alias("_prev_stock"))
     tail_stats = inc.tail_rows(stats, starts).drop("_start")
-    new_tail = write_and_reload(inc.tail_report(tail_stats, prev), f"{work}/tail")
+    new_tail = stage(inc.tail_report(tail_stats, prev), f"{work}/tail")
     if not exists:
         new_tail.write.mode("overwrite").partitionBy(*REPORT_PARTITIONS).parquet(report_path)
         return new_tail.select(*REPORT_PARTITIONS).distinct().count()
     recent_report = report.where(recent)
     old_tail = inc.tail_rows(recent_report, starts).drop("_start")
-    parts = write_and_reload(inc.changed_partitions(old_tail, new_tail), f"{work}/parts")
+    parts = stage(inc.changed_partitions(old_tail, new_tail), f"{work}/parts")
     n_parts = parts.count()
     if n_parts:
         # The changed (grain, year) pairs number at most three per calendar
@@ -139,7 +162,7 @@ def refresh_tails(spark: SparkSession, report_path: str, stats_path: str,
         kept = recent_report.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
         kept = _without(kept, old_tail)
         fresh = new_tail.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
-        staged = write_and_reload(kept.unionByName(fresh), f"{work}/staged",
-                                  partition_by=REPORT_PARTITIONS)
+        staged = stage(kept.unionByName(fresh), f"{work}/staged",
+                       partition_by=REPORT_PARTITIONS)
         overwrite_partitions(staged, report_path, REPORT_PARTITIONS, expected=parts)
     return n_parts

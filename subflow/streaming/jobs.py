@@ -21,7 +21,7 @@ from subflow.session import write_and_reload
 from subflow.sources import workbooks as wb
 from subflow.sources.activity import to_typed
 from subflow.session import path_exists
-from subflow.sources.stores import REPORT_PARTITIONS, overwrite_partitions, refresh_tails
+from subflow.sources.stores import REPORT_PARTITIONS, overwrite_partitions, read_stats, refresh_tails
 from subflow.streaming.sources import latest_rows, snapshot_log, write_batch
 
 # Every this many micro-batches a result log gets a snapshot of its latest rows.
@@ -109,8 +109,7 @@ def _upsert_stats(spark: SparkSession, stats_path: str, updated: DataFrame, work
         updated.write.mode("overwrite").partitionBy(*REPORT_PARTITIONS).parquet(stats_path)
         return
     parts = updated.select(*REPORT_PARTITIONS).distinct()
-    current = spark.read.parquet(stats_path).select(*inc.PERIOD, *inc.STAT_COLUMNS)
-    in_parts = current.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
+    in_parts = read_stats(spark, stats_path).join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
     cond = reduce(lambda a, b: a & b, [in_parts[k].eqNullSafe(updated[k]) for k in inc.PERIOD])
     kept = in_parts.join(updated, cond, "left_anti")
     staged = write_and_reload(kept.unionByName(updated), f"{work}/stats",
@@ -205,8 +204,13 @@ def closed_months(spark: SparkSession, log_path: str) -> DataFrame:
     """
     latest = latest_rows(spark, log_path, MONTHLY_KEYS, log_path + "_snapshots")
     clock = latest.agg(F.max("last_loaded_at")).scalar()
-    published = latest.where(F.col("close_at") <= clock)
-    return published.select(*MONTHLY_KEYS, *FLOWS, F.col("dropped_rows").cast("bigint"))
+    return latest.where(F.col("close_at") <= clock).select(*MONTHLY_KEYS, *FLOWS, "dropped_rows")
+
+
+def monthly_flows(spark: SparkSession, log_path: str) -> DataFrame:
+    """All months seen so far, closed or still open, as last logged."""
+    latest = latest_rows(spark, log_path, MONTHLY_KEYS, log_path + "_snapshots")
+    return latest.select(*MONTHLY_KEYS, *FLOWS, "dropped_rows")
 
 
 # Workbook ingestion -------------------------------------------------------

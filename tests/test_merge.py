@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import activity_frame
@@ -12,7 +13,13 @@ from subflow.operators import merge
 from subflow.operators import rollforward as rf
 from subflow.plans import restatements as rs
 from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS, UPDATES_SCHEMA
-from subflow.sources.stores import create_activity_store, merge_into_activity_store, read_activity_store
+from subflow.sources import stores
+from subflow.sources.stores import (
+    create_activity_store,
+    merge_into_activity_store,
+    overwrite_partitions,
+    read_activity_store,
+)
 
 D = dt.date
 T = dt.datetime
@@ -98,9 +105,9 @@ def test_incremental_refresh_equals_rebuild(spark, scratch):
     assert first["report_partitions"] > 0
     rebuilt = rf.full_report(merge.merge_updates(act, merge.winning_updates(upd)))
     assert report_of(rs.read_report_store(spark, store)) == report_of(rebuilt)
-    # The same batch again changes nothing in the report.
+    # The same updates again rewrite nothing.
     second = rs.refresh_report_store(spark, store, activity_path, upd, os.path.join(scratch, "b2"))
-    assert second["report_partitions"] == 0
+    assert second == {"report_partitions": 0, "activity_years": 0}
     # An empty batch rewrites nothing at all.
     empty = rs.refresh_report_store(spark, store, activity_path, upd.where(F.lit(False)),
                                     os.path.join(scratch, "b3"))
@@ -108,14 +115,47 @@ def test_incremental_refresh_equals_rebuild(spark, scratch):
     assert report_of(rs.read_report_store(spark, store)) == report_of(rebuilt)
 
 
+@pytest.mark.parametrize("stop_after", [1, 2, 3])
+def test_interrupted_refresh_is_finished_by_running_it_again(spark, scratch, monkeypatch, stop_after):
+    act, upd = activity_frame(spark, ACTIVITY), updates_frame(spark, UPDATES)
+    activity_path, store, batch = (os.path.join(scratch, name) for name in ("activity", "store", "batch"))
+    rs.build_report_store(create_activity_store(act, activity_path), store)
+    writes = []
+
+    def overwrite_then_stop(*args, **kwargs):
+        overwrite_partitions(*args, **kwargs)
+        writes.append(args[1])
+        if len(writes) == stop_after:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(rs, "overwrite_partitions", overwrite_then_stop)
+        patched.setattr(stores, "overwrite_partitions", overwrite_then_stop)
+        with pytest.raises(InterruptedError):
+            rs.refresh_report_store(spark, store, activity_path, upd, batch)
+    rs.refresh_report_store(spark, store, activity_path, upd, batch)
+    rebuilt = rf.full_report(merge.merge_updates(act, merge.winning_updates(upd)))
+    assert report_of(rs.read_report_store(spark, store)) == report_of(rebuilt)
+    assert rows_of(read_activity_store(spark, activity_path)) == expected_merge()
+    nothing = {"report_partitions": 0, "activity_years": 0}
+    assert rs.refresh_report_store(spark, store, activity_path, upd, batch) == nothing
+    assert rs.refresh_report_store(spark, store, activity_path, upd, os.path.join(scratch, "later")) == nothing
+
+
 def test_diff_statuses(spark):
-    act = activity_frame(spark, ACTIVITY)
-    after = merge.merge_updates(act, merge.winning_updates(updates_frame(spark, UPDATES)))
-    diff = merge.report_diff(rf.full_report(act), rf.full_report(after))
-    statuses = {r.status for r in diff.collect()}
-    assert statuses <= {"added", "removed", "changed"} and "changed" in statuses
-    same = merge.report_diff(rf.full_report(act), rf.full_report(act))
-    assert same.count() == 0
+    act = activity_frame(spark, [
+        (D(2020, 1, 31), "Atlanta", 5, 3, 2, 1, 0, 1, 100, "f1", T(2020, 2, 1)),
+        (D(2020, 1, 31), "Boston", 4, 2, 2, 2, 1, 1, 60, "f1", T(2020, 2, 1)),
+        (D(2020, 1, 31), "Chicago", 1, 1, 0, 0, 0, 0, 10, "f1", T(2020, 2, 1)),
+    ])
+    winners = merge.winning_updates(updates_frame(spark, [
+        (D(2020, 1, 31), "Atlanta", 6, 3, 3, 1, 0, 1, 101, "f1", T(2020, 2, 2), "upsert"),
+        (D(2020, 1, 31), "Boston", None, None, None, None, None, None, None, "f1", T(2020, 2, 2), "delete"),
+        (D(2020, 1, 31), "Dallas", 2, 2, 0, 0, 0, 0, 20, "f1", T(2020, 2, 2), "upsert"),
+    ]))
+    diff = merge.versioned_diff(rf.full_report(merge.before_and_after(act, winners), by=["version"]))
+    months = {r.market: r.status for r in diff.where("grain = 'month'").collect()}
+    assert months == {None: "changed", "Atlanta": "changed", "Boston": "removed", "Dallas": "added"}
 
 
 def test_refresh_tail_edge_cases(spark, scratch):

@@ -10,12 +10,14 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import activity_frame, as_bag
 from subflow.operators import rollforward as rf
 from subflow.schema import FLOWS, REPORT_COLUMNS
 from subflow.sources.activity import to_typed
+from subflow.sources.stores import read_report
 from subflow.streaming import jobs
 from subflow.streaming.sources import activity_stream
 
@@ -87,6 +89,33 @@ def test_rollforward_with_late_rows(spark, scratch):
     assert as_bag(got.collect()) == as_bag(rf.full_report(allrows).collect())
 
 
+@pytest.mark.parametrize("first_day", [dt.date(2021, 2, 1), None])
+def test_rollforward_starts_before_any_period_closes(spark, scratch, first_day):
+    """The first file has a Monday inside a month, or only a row without a date; all made up."""
+    first = [(first_day, "North", 1, 1, 0, 0, 0, 0, 10, "feed", dt.datetime(2021, 2, 2))]
+    second = [(dt.date(2021, 2, 28), "North", 2, 2, 0, 1, 0, 1, 11, "feed", dt.datetime(2021, 3, 1))]
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    activity_frame(spark, first).write.parquet(os.path.join(landing, "activity.parquet", "part0"))
+    reported = []
+    for rows in (None, second):
+        if rows:
+            activity_frame(spark, rows).write.parquet(os.path.join(landing, "activity.parquet", "part1"))
+        stream = activity_stream(spark, os.path.join(landing, "activity.parquet", "*"))
+        jobs.maintain_rollforward(stream, f"{work}/store", f"{work}/checkpoint")
+        reported.append(read_report(spark, f"{work}/store/report").collect())
+    assert reported[0] == []
+    assert as_bag(reported[1]) == as_bag(rf.full_report(activity_frame(spark, first + second)).collect())
+
+
+def test_open_months_are_read_with_the_closed_ones(spark, scratch):
+    rows = [(dt.date(2021, 5, 3), "North", 2, 2, 0, 1, 0, 1, 11, "feed", dt.datetime(2021, 5, 4))]  # made up
+    landing, log = os.path.join(scratch, "landing"), os.path.join(scratch, "log")
+    activity_frame(spark, rows).write.parquet(os.path.join(landing, "part0"))
+    jobs.maintain_monthly_flows(activity_stream(spark, landing + "/*"), log, os.path.join(scratch, "ck"))
+    assert jobs.closed_months(spark, log).count() == 0
+    assert {(r.market, r.month, r.new_subscriptions) for r in jobs.monthly_flows(spark, log).collect()} == {("North", 5, 2), (None, 5, 2)}
+
+
 def test_monthly_flows_close_by_load_time(spark, scratch):
     log, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
     run_in_stages(spark, scratch, lambda s: jobs.maintain_monthly_flows(s, log, ck))
