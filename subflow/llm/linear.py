@@ -1,8 +1,8 @@
 """Logistic regression over hashed features, trained with follow-the-regularised-leader updates.
 
 Training takes a bounded sample of labelled rows. The sample is split over a few tasks, each learns
-a model of its own, and the mean of their weights is the model; only those weight vectors, of fixed
-size, reach the driver.
+a model of its own, and the mean of their weights is the model. Spark adds the weights up, so one
+vector of fixed size reaches the driver, however many tasks there were.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from subflow.llm.words import text_slices
 #: Labelled rows that a model learns from at most; those with the lowest hash of their id are taken.
 MAX_EXAMPLES = 24_000
 SHARDS = 4
+#: Weights are added up as whole multiples of this, so that their order makes no difference.
+_UNIT = 2.0**-32
+#: In place of a slot, marks the rows that count models.
+_MODELS = -1
 
 #: Features of some rows: the row, the feature's slot and its value for each entry.
 Features = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -71,11 +75,11 @@ def probability(score: np.ndarray) -> np.ndarray:
 
 
 def train(examples: DataFrame, text: str, labels: list[str], features: Callable[[pa.Array], Features],
-          fit: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+          fit: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Mean of what ``fit`` learns from each shard of a bounded set of examples.
 
-    ``fit`` gets slots, values, row offsets and a column per label. Shards without examples don't
-    count; without any example the result is an empty array.
+    ``fit`` gets slots, values, row offsets and a column per label, and returns ``size`` weights.
+    Shards without examples don't count; without any example the result is an empty array.
     """
 
     def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,12 +93,18 @@ def train(examples: DataFrame, text: str, labels: list[str], features: Callable[
         if sizes and sum(map(len, sizes)):
             offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
             model = fit(np.concatenate(slots), np.concatenate(values), offsets, np.concatenate(targets).astype(float))
-            yield pa.record_batch({"model": pa.array([model.astype(np.float32).tobytes()], pa.binary())})
+            weights = np.round(model / _UNIT).astype(np.int64)
+            used = np.flatnonzero(weights)
+            yield pa.record_batch({"slot": np.append(used, _MODELS), "weight": np.append(weights[used], 1)})
 
-    rows = (
+    sums = (
         examples.select("doc_id", F.col(text).alias("text"), *labels)
         .repartition(SHARDS, "doc_id").sortWithinPartitions("doc_id", "text")
-        .mapInArrow(on_shard, "model binary").collect()
+        .mapInArrow(on_shard, "slot long, weight long").groupBy("slot").agg(F.sum("weight").alias("weight")).toArrow()
     )
-    models = [np.frombuffer(r.model, np.float32) for r in rows]
-    return np.mean(models, axis=0) if models else np.zeros(0, np.float32)
+    slots, weights = sums["slot"].to_numpy(), sums["weight"].to_numpy()
+    if not len(slots):
+        return np.zeros(0, np.float32)
+    model, used = np.zeros(size, np.float32), slots != _MODELS
+    model[slots[used]] = weights[used] * _UNIT / weights[~used]
+    return model

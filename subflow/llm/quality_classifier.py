@@ -50,7 +50,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_examples: i
     chosen = linear.sample(labelled, "doc_id", max_examples)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return linear.train(examples, "text", ["quality"], _examples,
-                        lambda slots, values, offsets, y: linear.learn(slots, values, offsets, y[:, 0], SETTINGS))
+                        lambda slots, values, offsets, y: linear.learn(slots, values, offsets, y[:, 0], SETTINGS),
+                        size=SETTINGS.slots + 1)
 
 
 def score_quality(documents: DataFrame, model: np.ndarray) -> DataFrame:

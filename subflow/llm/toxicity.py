@@ -85,7 +85,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples:
     for kind, words in KINDS.items():
         names = F.coalesce(F.col("text"), F.lit("")).rlike(r"(?i)\b(" + "|".join(words) + r")\b")
         examples = examples.withColumn(kind, (names & (F.col("toxic") == 1)).cast("int"))
-    return linear.train(examples, "text", list(CATEGORIES), distinct_words, _fit).reshape(-1, SETTINGS.slots + 1)
+    return linear.train(examples, "text", list(CATEGORIES), distinct_words, _fit,
+                        size=len(CATEGORIES) * (SETTINGS.slots + 1)).reshape(-1, SETTINGS.slots + 1)
 
 
 def score_toxicity(documents: DataFrame, model: np.ndarray) -> DataFrame:
