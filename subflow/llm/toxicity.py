@@ -1,13 +1,16 @@
-"""Toxicity by category, from a chain of linear models over the words of a text.
+"""Toxicity by category, from a chain of linear models over the words of a text and pieces of them.
 
-The categories are predicted in order. Each model sees which words a text has and the probabilities
-of the categories before its own. While training, those come from models that have not seen the text,
+The categories are predicted in order. Each model sees which words and pieces of words a text has, so
+that it knows inflected and new forms in any language, and the probabilities of the categories before
+its own. While training, those come from models that have not seen the text,
 so that later models learn how far to trust earlier ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subflow.llm import linear
-from subflow.llm.words import alphabet, hash_words, text_slices
+from subflow.llm.words import Words, alphabet, hash_words, mixed, text_bytes, text_slices
 
-#: Words that tell which kind of abuse a text labelled toxic has. Only training labels are made from them.
+#: Words that tell which kind of abuse a text labelled toxic has. Only training labels are made from them;
+#: a toxic text without any of them, such as one in another language, is no example of a kind or its absence.
 KINDS = {
     "insult": ("idiot", "moron", "stupid", "clown", "loser"),
     "contempt": ("trash", "pathetic", "worthless", "disgusting", "scum"),
@@ -28,37 +32,68 @@ SETTINGS = linear.Settings(rate=1.0, l1=3.0, passes=4)
 TOXIC_FROM = 0.3
 MAX_EXAMPLES = 12_000
 FOLDS = 3
+#: Characters in a piece of a word; the gap before a word counts as one.
+PIECE = 5
 _HASHED = SETTINGS.slots - len(CATEGORIES)
 _WORDS = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 
 
-def distinct_words(column: pa.Array, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A slot for each distinct word of each row; with weights, only slots where some model has one."""
+def _pieces(column: pa.Array, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``PIECE`` characters in lower case inside of some words, and the place of each one's word among them."""
+    sizes = words.ends[chosen] - words.starts[chosen] + 1
+    begins = np.cumsum(sizes) - sizes
+    source = np.arange(sizes.sum()) + np.repeat(words.starts[chosen] - 1 - begins, sizes)
+    held = text_bytes(column)[0][source] if len(source) else np.zeros(0, np.uint8)
+    held[begins] = ord(" ")
+    points = np.frombuffer(held.tobytes().decode(errors="replace").lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    gaps = points == ord(" ")
+    n = max(len(points) - PIECE + 1, 0)
+    hashes, inside = np.zeros(n, np.uint64), np.ones(n, bool)
+    for i in range(PIECE):
+        hashes = mixed(hashes + points[i : i + n])
+        if i:
+            inside &= ~gaps[i : i + n]
+    return (np.cumsum(gaps) - 1)[:n][inside], hashes[inside]
+
+
+def features(column: pa.Array, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots for the distinct words of each row and for their pieces, with a value that grows with the number of words.
+
+    With weights, only slots where some model has one.
+    """
     words = hash_words(column, _WORDS)
-    rows, slots = words.rows(), (words.hashes % np.uint64(_HASHED)).astype(np.int64)
+    rows = words.rows()
+    order = np.lexsort((words.hashes, rows))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(rows[order]) != 0) | (words.hashes[order][1:] != words.hashes[order][:-1])
+    chosen = order[new]
+    which, pieces = _pieces(column, words, chosen)
+    rows = np.concatenate([rows[chosen], rows[chosen][which]])
+    slots = (np.concatenate([words.hashes[chosen], pieces]) % np.uint64(_HASHED)).astype(np.int64)
     if weights is not None:
         used = weights.any(axis=0)[slots]
         rows, slots = rows[used], slots[used]
-    keys = np.unique(rows * SETTINGS.slots + slots)
-    return keys // SETTINGS.slots, keys % SETTINGS.slots, np.ones(len(keys))
+    keys, counts = np.unique(rows * SETTINGS.slots + slots, return_counts=True)
+    return keys // SETTINGS.slots, keys % SETTINGS.slots, np.log2(1.0 + counts)
 
 
-def chain(rows: np.ndarray, slots: np.ndarray, n: int, weights: np.ndarray) -> np.ndarray:
+def chain(rows: np.ndarray, slots: np.ndarray, values: np.ndarray, n: int, weights: np.ndarray) -> np.ndarray:
     """Probabilities of all categories, one row for each text."""
     found = np.zeros((n, len(weights)))
     for k, w in enumerate(weights):
         earlier = found[:, :k] @ w[_HASHED : _HASHED + k]
-        found[:, k] = linear.probability(np.bincount(rows, w[slots], n) + earlier + w[-1])
+        found[:, k] = linear.probability(np.bincount(rows, w[slots] * values, n) + earlier + w[-1])
     return found
 
 
 def _fit(slots: np.ndarray, values: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Train the chain; earlier probabilities come from models of other folds."""
+    """Train the chain on rows with a label; earlier probabilities come from models of other folds."""
     n = len(labels)
     fold = np.arange(n) % FOLDS
     earlier = np.zeros((n, 0))
 
     def fitted(chosen: np.ndarray, target: np.ndarray) -> np.ndarray:
+        chosen = chosen[~np.isnan(target[chosen])]
         more = np.arange(_HASHED, _HASHED + earlier.shape[1])
         parts = [(np.append(slots[offsets[i] : offsets[i + 1]], more), np.append(values[offsets[i] : offsets[i + 1]], earlier[i])) for i in chosen]
         ends = np.concatenate([[0], np.cumsum([len(s) for s, _ in parts])]).astype(np.int64)
@@ -72,7 +107,7 @@ def _fit(slots: np.ndarray, values: np.ndarray, offsets: np.ndarray, labels: np.
         unseen = np.zeros(n)
         for f in range(FOLDS):
             w = fitted(np.flatnonzero(fold != f), labels[:, k])
-            scores = np.bincount(rows, w[slots], n) + earlier @ w[_HASHED : _HASHED + k] + w[-1]
+            scores = np.bincount(rows, w[slots] * values, n) + earlier @ w[_HASHED : _HASHED + k] + w[-1]
             unseen[fold == f] = linear.probability(scores)[fold == f]
         earlier = np.column_stack([earlier, unseen])
     return np.concatenate(models)
@@ -82,10 +117,10 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples:
     """Learn from labelled documents with ``toxic`` 0 or 1; a row of weights for each category."""
     chosen = linear.sample(labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic"), "doc_id", max_examples)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    for kind, words in KINDS.items():
-        names = F.coalesce(F.col("text"), F.lit("")).rlike(r"(?i)\b(" + "|".join(words) + r")\b")
-        examples = examples.withColumn(kind, (names & (F.col("toxic") == 1)).cast("int"))
-    return linear.train(examples, "text", list(CATEGORIES), distinct_words, _fit,
+    has = {kind: F.coalesce(F.col("text"), F.lit("")).rlike(r"(?i)\b(" + "|".join(words) + r")\b") for kind, words in KINDS.items()}
+    told = (F.col("toxic") == 0) | reduce(or_, has.values())
+    examples = examples.withColumns({kind: F.when(told, (names & (F.col("toxic") == 1)).cast("double")) for kind, names in has.items()})
+    return linear.train(examples, "text", list(CATEGORIES), features, _fit,
                         size=len(CATEGORIES) * (SETTINGS.slots + 1)).reshape(-1, SETTINGS.slots + 1)
 
 
@@ -100,8 +135,8 @@ def score_toxicity(documents: DataFrame, model: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            rows, slots, _ = distinct_words(batch.column("text"), sent.value)
-            found = chain(rows, slots, batch.num_rows, sent.value)
+            rows, slots, values = features(batch.column("text"), sent.value)
+            found = chain(rows, slots, values, batch.num_rows, sent.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(x) for x in found.T.copy())], schema.names)
 
     return kept.mapInArrow(score, schema)

@@ -186,7 +186,10 @@ def test_quality_of_held_out_documents(spark):
 def test_toxicity_of_held_out_documents(spark):
     documents, labels, unseen = _labelled(spark, "toxic")
     model = toxicity.train_toxicity_model(documents, labels)
-    rows = toxicity.score_toxicity(unseen.withColumnRenamed("toxic", "label"), model).select("text", "label", "toxic").toPandas()
+    rows = toxicity.score_toxicity(unseen.withColumnRenamed("toxic", "label"), model).select("text", "lang", "label", "toxic").toPandas()
     abusive = rows.text.str.contains(r"\b(?:" + "|".join(w for kind in toxicity.KINDS.values() for w in kind) + r")\b", case=False)
     flagged = rows.toxic >= toxicity.TOXIC_FROM
     assert flagged[abusive].mean() > 0.9 and flagged[~abusive & (rows.label == 0)].mean() < 0.01
+    found = flagged[rows.label == 1].groupby(rows.lang).mean()
+    assert set(found.index) == {"de", "en", "es", "fr"} and found.min() >= 0.7, found
+    assert flagged[rows.label == 0].mean() < 0.01
