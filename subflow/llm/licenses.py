@@ -14,27 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from subflow.llm.license_notices import NOTICES
 from subflow.llm.quality_rules import let
 
 SHINGLE, BANDS, CONTAINED = 5, 8, 0.8
 #: Notices in one scan at most: the catalogue is part of the query.
 MOST_NOTICES = 500
-#: Wording of common license notices.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
 
 
 def notices(spark: SparkSession) -> DataFrame:
     """The common notices as a table of ``license`` and ``notice``."""
-    return spark.createDataFrame(list(NOTICES.items()), "license string, notice string")
+    return spark.createDataFrame([(name, notice) for name, wordings in NOTICES.items() for notice in wordings], "license string, notice string")
 
 
 def _shingles(text: Column) -> Column:
@@ -53,7 +43,8 @@ def _lowest(shingles: Column, band: Column) -> Column:
 def _entries(known: DataFrame) -> list[Row]:
     """License, band, the band's shingle and all shingles of each notice: a bounded catalogue."""
     rows = known.where("license is not null").select("license", _shingles(F.col("notice")).alias("every")).where("size(every) > 0")
-    banded = rows.select("license", F.array_distinct("every").alias("every"), F.size("every").alias("length"), F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+    bands = F.when(F.size("every") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(BANDS - 1)))
+    banded = rows.select("license", F.array_distinct("every").alias("every"), F.size("every").alias("length"), F.explode(bands).alias("band"))
     entries = banded.select("license", "band", "length", "every", _lowest(F.col("every"), F.col("band")).alias("shingle")).limit(BANDS * MOST_NOTICES + 1).collect()
     if len(entries) > BANDS * MOST_NOTICES:
         raise ValueError(f"more than {MOST_NOTICES} notices; scan for them in several runs")
@@ -63,16 +54,18 @@ def _entries(known: DataFrame) -> list[Row]:
 def find_notices(documents: DataFrame, known: DataFrame, text: str = "text", licenses: str = "licenses") -> DataFrame:
     """Add the sorted names of all notices in each text.
 
-    ``known`` has ``license`` and ``notice``. Texts without words have no notices, and notices without
+    ``known`` has ``license`` and ``notice``; a license can have several. A notice of fewer than ``SHINGLE``
+    words is found only where it is the whole text. Texts without words have no notices, and notices without
     words or a license are in no text. An input column with the name of the added one is replaced.
     """
     entries = _entries(known)
     rows = documents.drop(licenses)
     if not entries:
         return rows.withColumn(licenses, F.expr("cast(array() as array<string>)"))
-    catalogue = F.array(*(F.struct(
-        F.lit(e.license).alias("license"), F.lit(e.band).alias("band"), F.lit(e.length).alias("length"), F.lit(max(1, e.length // 4)).alias("step"),
-        F.lit(e.shingle).cast("long").alias("shingle"), F.array(*(F.lit(x).cast("long") for x in e.every)).alias("every")) for e in entries))
+    # One expression as text: thousands of columns would take minutes to put together.
+    catalogue = F.expr("array(" + ", ".join(
+        f"named_struct('license', cast(X'{e.license.encode().hex()}' as string), 'band', {e.band}, 'length', {e.length}, 'step', {max(1, e.length // 4)}, "
+        f"'shingle', cast({e.shingle} as bigint), 'every', cast(array({', '.join(map(str, e.every))}) as array<bigint>))" for e in entries) + ")")
     banded = sorted({e.shingle for e in entries})
 
     def scan(shingles: Column) -> Column:
@@ -86,7 +79,8 @@ def find_notices(documents: DataFrame, known: DataFrame, text: str = "text", lic
             def contained(e: Column) -> Column:
                 first = F.greatest(F.lit(0), i - e["length"] + 1)
                 around = F.slice(shingles, first + 1, 2 * e["length"])
-                return F.size(F.array_intersect(e["every"], around)) >= CONTAINED * F.size(e["every"])
+                # More, not as many: short notices of two versions of a license share four shingles of five.
+                return F.size(F.array_intersect(e["every"], around)) > CONTAINED * F.size(e["every"])
 
             same = F.filter(catalogue, lambda e: e["shingle"] == F.get(shingles, i))
             return F.transform(F.filter(same, lambda e: retrieved(e) & contained(e)), lambda e: e["license"])

@@ -165,11 +165,23 @@ def test_article_without_the_rest_of_the_page():
 
 def test_notices_are_found_inside_of_texts(spark):
     rows = [(1, "Some text here. " * 30 + "Released under the MIT License. " + "More of it. " * 30), (2, "the License of an Apache, version 2"),
-            (3, licenses.NOTICES["BSD-3-Clause"].upper())]
+            (3, licenses.NOTICES["BSD-3-Clause"][0].upper())]
     found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licenses.notices(spark)).collect()
     assert {r.doc_id: r.licenses for r in found} == {1: ["MIT"], 2: [], 3: ["BSD-3-Clause"]}
 
 
+def test_every_wording_names_its_license_only(spark):
+    rows = [(name, "Some text here. " * 9 + notice + " More of it." * 9) for name, wordings in licenses.NOTICES.items() for notice in wordings]
+    header = """# This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU {}General Public License as published by
+    # the Free Software Foundation, either version {} of the License, or
+    # (at your option) any later version."""
+    rows += [("GPL-3.0", header.format("", 3)), ("GPL-2.0", header.format("", 2)), ("LGPL-2.1", header.format("Lesser ", 2.1)),
+             ("AGPL-3.0", header.format("Affero ", 3)), ("MIT", "This code is licensed under the MIT License, see below.")]
+    found = licenses.find_notices(spark.createDataFrame(rows, "name string, text string"), licenses.notices(spark)).collect()
+    assert [(r.name, r.text[100:], r.licenses) for r in found if r.licenses != [r.name]] == []
+
+
 def _labelled(spark, name):
     root = os.environ["TEST_DATA_DIR"]
     documents, labels = (spark.read.parquet(f"{root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
