@@ -1,8 +1,9 @@
 """The main text of web pages, by how text is distributed over their lines.
 
-Markup is stripped to one line of text per block. Sums of text length over a few lines at a time show
-where the article begins (a surge) and ends (a dive). What markup already tells apart, such as menus,
-scripts and adverts, weighs nothing, and where a page marks its article, so does all the rest.
+Markup is stripped to one line of text per block, without what it tells apart, such as menus, scripts
+and adverts. Where a page marks its article, the lines inside are the text. On all other pages, sums of
+text length over a few lines at a time show where the article begins (the first surge) and ends (the
+last dive); everything between is kept, as articles have runs of short lines too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from subflow.llm.words import text_slices
 
-#: Lines in a window, and the text length from which a window counts as article on pages that don't mark it.
+#: Lines in a window, and the text length from which a window counts as article.
 WINDOW, DENSE = 3, 80
 #: Elements that never hold article text.
 ASIDE = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg menu dialog".split())
@@ -76,19 +77,15 @@ class _Lines(HTMLParser):
             self.unlinked += 0 if link else len(data.strip())
 
 
-def article_lines(weights: np.ndarray, dense: int) -> tuple[int, int]:
-    """First line and end of the heaviest stretch in which every window weighs enough."""
-    if not len(weights):
+def article_lines(weights: np.ndarray) -> tuple[int, int]:
+    """First line and end of what lies between the first surge and the last dive, from one line with a weight to another."""
+    if not weights.any():
         return 0, 0
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1 :]
-    above = np.concatenate([[False], sums >= min(dense, max(sums.max(initial=0), 1)), [False]])
-    surges, dives = np.flatnonzero(above[1:] & ~above[:-1]), np.flatnonzero(above[:-1] & ~above[1:])
-    if not len(surges):
-        return 0, 0
-    dives = np.minimum(dives + WINDOW - 1, len(weights))
-    total = np.concatenate([[0], np.cumsum(weights)])
-    best = int(np.argmax(total[dives] - total[surges]))
-    return int(surges[best]), int(dives[best])
+    above = np.flatnonzero(sums >= min(DENSE, sums.max()))
+    first, end = above[0], above[-1] + WINDOW
+    inside = first + np.flatnonzero(weights[first:end])
+    return int(inside[0]), int(inside[-1]) + 1
 
 
 def main_text(html: str | None) -> str:
@@ -97,13 +94,10 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    marked = any(main for _, _, main in lines)
-    weights = np.array([len(line) if main else 0 if marked else unlinked for line, unlinked, main in lines], np.int64)
-    if marked:
-        lines, weights = [x for x, w in zip(lines, weights, strict=True) if w], weights[weights > 0]
-    first, end = article_lines(weights, 1 if marked else DENSE)
-    return "\n".join(line for (line, _, _), weight in zip(lines[first:end], weights[first:end], strict=True) if weight)
+    if marked := [line for line, _, main in parser.lines if main]:
+        return "\n".join(marked)
+    first, end = article_lines(np.array([unlinked for _, unlinked, _ in parser.lines], np.int64))
+    return "\n".join(line for line, _, _ in parser.lines[first:end])
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -163,6 +163,12 @@ def test_article_without_the_rest_of_the_page():
     assert html_text.main_text(plain) == ("Long text of an article. " * 9).strip()
 
 
+def test_short_lines_do_not_cut_an_unmarked_article():
+    lines = [f"{i}" * size for i, size in enumerate((200, 200, 10, 10, 10, 200, 300))]
+    page = "<div><a>Home</a></div>" + "".join(f"<p>{line}</p>" for line in lines[:5]) + "<p><a>Source</a></p>" + "".join(f"<p>{line}</p>" for line in lines[5:])
+    assert html_text.main_text(page + "<div><a>Next</a></div>").split("\n") == [*lines[:5], "Source", *lines[5:]]
+
+
 def test_notices_are_found_inside_of_texts(spark):
     rows = [(1, "Some text here. " * 30 + "Released under the MIT License. " + "More of it. " * 30), (2, "the License of an Apache, version 2"),
             (3, licenses.NOTICES["BSD-3-Clause"][0].upper())]
