@@ -45,7 +45,7 @@ def judge(urls: DataFrame, entries: DataFrame, url: str = "url") -> DataFrame:
     """
     entries = entries.where("rule is not null and verdict is not null").groupBy("rule").agg(F.max("verdict").alias("verdict"))
     sizes = entries.select((F.length("rule") - F.instr("rule", "/") + 1).alias("size")).distinct()
-    sizes = [row.size for row in sizes.where("size <= 2048").collect()]
+    sizes = [row.size for row in sizes.collect()]
     passing = urls.sparkSession.sparkContext.broadcast(bloom.build(entries.select(F.xxhash64("rule").alias("key")), "key"))
     host, path = host_and_path(F.col(url))
     rows = urls.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})

@@ -116,6 +116,13 @@ def test_longest_url_rule_wins(spark):
     assert {r.url: r.rule for r in rows} == dict(zip(urls, ["www.a.com/x/", "a.com/x/", "com/", None, "com/", None], strict=True))
 
 
+def test_very_long_url_rules_count(spark):
+    rule = "a.com/" + "x" * 3000
+    rules = spark.createDataFrame([(rule, "block")], "rule string, verdict string")
+    rows = url_filter.judge(spark.createDataFrame([(f"http://{rule}/y",), ("http://a.com/x",)], "url string"), rules).collect()
+    assert {r.verdict for r in rows if r.rule == rule} == {"block"} and sum(r.rule is None for r in rows) == 1
+
+
 def test_encoding_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
 
