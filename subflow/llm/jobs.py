@@ -8,8 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subflow.llm import bpe, decontamination, html_text, language_model, licenses, linear, quality_classifier, quality_rules, toxicity, url_filter
+from subflow.llm import (bpe, decontamination, html_text, language_model, licenses, linear, packing, quality_classifier, quality_rules,
+                         toxicity, url_filter)
 from subflow.llm.near_duplicates import near_duplicates
+from subflow.llm.word_tokens import encode_words
 from subflow.session import table_path
 
 
@@ -17,9 +19,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level tokenizer's file as text, from a folder that defaults to TOKENIZER_DIR."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file as text, from a folder that defaults to TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +102,11 @@ def document_language_model_scores(spark: SparkSession, folder: str) -> DataFram
     model = language_model.train(documents.where(~apart))
     return language_model.score(documents, model).select(
         "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in sequences of at most 2048 tokens: its pieces, each with a checksum of its token ids."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode_words(documents, tokenizer_file(name="word_bpe_49k.json"), end_id=1)
+    return packing.checksums(packing.pack(encoded, window=2048)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
