@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subflow.llm import (bpe, decontamination, html_text, language_model, licenses, linear, packing, quality_classifier, quality_rules,
-                         toxicity, url_filter)
+from subflow.llm import (bpe, decontamination, html_text, language_model, lexical_search, licenses, linear, packing, quality_classifier,
+                         quality_rules, toxicity, url_filter)
 from subflow.llm.near_duplicates import near_duplicates
 from subflow.llm.word_tokens import encode_words
 from subflow.session import table_path
@@ -110,3 +110,8 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_words(documents, tokenizer_file(name="word_bpe_49k.json"), end_id=1)
     return packing.checksums(packing.pack(encoded, window=2048)).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
