@@ -108,8 +108,8 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in sequences of at most 2048 tokens: its pieces, each with a checksum of its token ids."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     encoded = encode_words(documents, tokenizer_file(name="word_bpe_49k.json"), end_id=1)
-    return packing.checksums(packing.pack(encoded, window=2048)).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing.pack(encoded, window=2048).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ shuffled, and memory does not depend on how many documents share a length.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -20,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Tokens of unfinished documents that a task holds while it looks for good selections.
@@ -133,7 +131,7 @@ def _packed(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list[Pie
     packer = Packer(window)
     for batch in batches:
         for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            tokens = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int32)
+            tokens = np.frombuffer(ids.as_buffer() if ids.is_valid else b"", "<i4")
             yield from packer.add(Piece(doc, len(tokens), 0, tokens))
             if packer.held > POOL_TOKENS:
                 yield from packer.fill(POOL_TOKENS // 2)
@@ -144,6 +142,7 @@ def _packed(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list[Pie
 def pack(encoded: DataFrame, window: int = 2048, doc: str = "doc_id", ids: str = "token_ids") -> DataFrame:
     """Every token of every document in exactly one piece of one sequence.
 
+    ``ids`` holds a document's tokens as little-endian 32-bit integers, as ``word_tokens`` gives them.
     Returns a row per piece: the document's id, ``start`` (its tokens before the piece), ``length``,
     ``token_ids``, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Sequences have
     ``window`` tokens; what a task has left at its end goes into sequences whose lengths are powers of
@@ -152,15 +151,15 @@ def pack(encoded: DataFrame, window: int = 2048, doc: str = "doc_id", ids: str =
     """
     schema = T.StructType([T.StructField(doc, encoded.schema[doc].dataType)]
                           + [T.StructField(c, T.LongType()) for c in ("start", "length")]
-                          + [T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
+                          + [T.StructField("token_ids", T.BinaryType())]
                           + [T.StructField(c, T.LongType()) for c in ("doc_tokens", "sequence_id", "offset")])
 
     def batch_of(rows: list[tuple[Piece, int, int]], kind: pa.DataType) -> pa.RecordBatch:
         pieces, sequences, offsets = zip(*rows, strict=True)
         sizes = [len(p.tokens) for p in pieces]
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(np.concatenate([p.tokens for p in pieces]).astype(np.int32)))
+        ids = pa.array([p.tokens.tobytes() for p in pieces], pa.binary())
         numbers = [pa.array(x, pa.int64()) for x in ([p.start for p in pieces], sizes, [p.doc_tokens for p in pieces], sequences, offsets)]
-        return pa.RecordBatch.from_arrays([pa.array([p.doc for p in pieces], kind), *numbers[:2], lists, *numbers[2:]], schema.names)
+        return pa.RecordBatch.from_arrays([pa.array([p.doc for p in pieces], kind), *numbers[:2], ids, *numbers[2:]], schema.names)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -186,14 +185,3 @@ def pack(encoded: DataFrame, window: int = 2048, doc: str = "doc_id", ids: str =
 
     return encoded.select(doc, ids).mapInArrow(on_batches, schema)
 
-
-def checksums(pieces: DataFrame, ids: str = "token_ids") -> DataFrame:
-    """Replace token ids by ``ids_crc32``, over the ids as little-endian 32-bit integers."""
-    schema = pieces.drop(ids).withColumn("ids_crc32", F.lit(0).cast("long")).schema
-
-    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()) for row in batch.column(ids)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in schema.names[:-1]), pa.array(sums, pa.int64())], schema.names)
-
-    return pieces.select(*schema.names[:-1], ids).mapInArrow(on_batches, schema)

@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -76,14 +77,15 @@ def test_every_token_is_packed_once(spark, monkeypatch, pool):
     monkeypatch.setattr(packing, "BATCH_TOKENS", 300)
     pick = random.Random(4)
     lengths = [0, 1, 64, 65, 128, 1000, 37, 37, 37] + [pick.choice([40, pick.randrange(150)]) for _ in range(300)]
-    rows = [(i, [pick.randrange(50_000) for _ in range(n)], -1) for i, n in enumerate(lengths)] + [(900, None, -1), (None, [7, 8], -1)]
-    table = spark.createDataFrame(rows, "doc_id long, token_ids array<int>, length int").repartition(2)
+    rows = [(i, np.array([pick.randrange(50_000) for _ in range(n)], "<i4").tobytes(), -1) for i, n in enumerate(lengths)]
+    rows += [(900, None, -1), (None, b"12345678", -1)]
+    table = spark.createDataFrame(rows, "doc_id long, token_ids binary, length int").repartition(2)
     pieces = packing.pack(table, window=64).collect()
     for doc, ids, _ in rows:
         own = sorted((p for p in pieces if p.doc_id == doc), key=lambda p: p.start)
-        assert [t for p in own for t in p.token_ids] == (ids or [])
+        assert b"".join(p.token_ids for p in own) == (ids or b"")
         assert [p.start for p in own] == np.cumsum([0, *(p.length for p in own)])[:-1].tolist()
-        assert all(p.doc_tokens == len(ids) and p.length == len(p.token_ids) for p in own)
+        assert all(p.doc_tokens == len(ids) // 4 and p.length == len(p.token_ids) // 4 for p in own)
     sequences = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == sequences.get(p.sequence_id, 0)
@@ -95,16 +97,17 @@ def test_every_token_is_packed_once(spark, monkeypatch, pool):
 
 def test_remembered_words_get_the_ids_of_whole_texts(spark):
     texts = ["The cat. the CAT! it's  don't.", "a..b ,c;d  ''s", None, "", "é É x y\x1cz İstanbul ΣΑΣ.", "x<|endoftext|>y <|EndOfText|>",
-             "日本語。 42.5 a1b2.", "é ́x", "word " * 20_000, "\r\n\t a\tb\vc"]
+             "日本語。 42.5 a1b2.", "—. \"'x'\" (=\u0338) ''a'', é.", "<|startoftext|", "İ. aİ.", "|<x <|>", "é ́x", "word " * 20_000, "\r\n\t a\tb\vc"]
     tokenizer = Tokenizer.from_file(str(TOKENIZER))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     encoder = WordEncoder(TOKENIZER.read_text(encoding="utf-8"))
-    assert [np.frombuffer(r, "<u4").tolist() for r in encoder.encode(texts)] == wanted
+    assert [r.tolist() for r in encoder.encode(pa.array(texts))] == wanted
+    assert [r.tolist() for r in encoder.encode(pa.array(texts[::-1]))] == wanted[::-1]
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, token_ids string")
     encoded = encode_words(rows, TOKENIZER.read_text(encoding="utf-8"), end_id=1).orderBy("doc_id").collect()
-    assert [r.token_ids for r in encoded] == [[*ids, 1] for ids in wanted]
+    assert [np.frombuffer(r.token_ids, "<i4").tolist() for r in encoded] == [[*ids, 1] for ids in wanted]
 
 
 def trie(conversations):
