@@ -91,7 +91,8 @@ def _market_stats() -> list[Column]:
     ]
 
 
-def _sum_stats() -> list[Column]:
+def summed_stats() -> list[Column]:
+    """Sums that combine the statistics of several intersections or periods."""
     # Sums of partial sums skip null parts exactly as a sum over rows skips
     # null values, and stay null only when every value was null.
     return [
@@ -130,7 +131,7 @@ def intersections(df: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     ).agg(*stats)
 
 
-def _grain_rows(inter: DataFrame, grains: tuple[str, ...], by: list[str]) -> DataFrame:
+def grain_rows(inter: DataFrame, grains: tuple[str, ...], by: list[str]) -> DataFrame:
     """One row per intersection and grain, with that grain's period and closing stock."""
     period = {
         "week": F.col("week"),
@@ -157,8 +158,8 @@ def market_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
     version tag when two variants of the data are reported side by side).
     """
     by = list(by)
-    rows = _grain_rows(intersections(df, by), _grains(grains), by)
-    return rows.groupBy(*by, "grain", "year", "period", "market").agg(*_sum_stats())
+    rows = grain_rows(intersections(df, by), _grains(grains), by)
+    return rows.groupBy(*by, "grain", "year", "period", "market").agg(*summed_stats())
 
 
 def section_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
@@ -186,7 +187,7 @@ def section_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
         per_market = market_periods(df, grains, by)
         closing_markets = F.count(F.when(F.col("closing_rows") > 0, F.col("market")))
         return per_market.groupBy(*by, "grain", "year", "period").agg(
-            *_sum_stats(), closing_markets.alias("closing_markets")
+            *summed_stats(), closing_markets.alias("closing_markets")
         ).select(
             *by, "grain", F.lit(True).alias("is_total"),
             F.lit(None).cast("string").alias("market"), "year", "period",
@@ -195,11 +196,11 @@ def section_periods(df: DataFrame, grains: Iterable[str] | str = GRAINS,
     # Both: grouping sets over the intersections spread by grain, so that the
     # input is scanned and shuffled once. The market set sums a market's
     # intersections; the total set sums every market's.
-    rows = _grain_rows(intersections(df, by), grains, by)
+    rows = grain_rows(intersections(df, by), grains, by)
     both = rows.groupingSets(
         [[*by, "grain", "year", "period", "market"], [*by, "grain", "year", "period"]],
         *by, "grain", "year", "period", "market",
-    ).agg(*_sum_stats(), F.grouping("market").alias("_rolled"))
+    ).agg(*summed_stats(), F.grouping("market").alias("_rolled"))
     is_total = F.col("_rolled") == 1
     return both.where(is_total | F.col("market").isNotNull()).select(
         *by, "grain", is_total.alias("is_total"), "market", "year", "period",

@@ -41,6 +41,9 @@ JOBS: dict[str, Job] = {
     "weekly_labelled_all": report.weekly_labelled_all,
     "monthly_churn_rate": report.monthly_churn_rate,
     "install_mix": report.install_mix,
+    "supplied_stock_report": report.supplied_stock_report,
+    "year_over_year_report": report.year_over_year_report,
+    "region_report": report.region_report,
     # Activity views, checks and estimates.
     "calendar_columns": activity.calendar_columns,
     "activity_slice": activity.activity_slice,

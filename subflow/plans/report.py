@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.functions.calendar import check_grain, parse_year
-from subflow.operators import layout, rates
+from subflow.operators import comparison, layout, rates, regions, supplied_stock
 from subflow.operators import rollforward as rf
 from subflow.schema import FLOWS, METRIC_COLUMNS
 from subflow.session import run_folder, write_and_reload
-from subflow.sources.activity import activity_table
+from subflow.sources.activity import activity_table, read_checked, regions_table
 
 DEFAULT_MARKET = "Harborview Metro"
 
@@ -227,3 +227,24 @@ def monthly_churn_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def install_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Self-install share of connects per section and quarter, closed or not."""
     return rates.install_mix(rf.section_periods(activity_table(spark, base_dir), "quarter"))
+
+
+def supplied_stock_report(spark: SparkSession, base_dir: str, stock_path: str | None = None) -> DataFrame:
+    """The report against a stock table, by default the latest known stock, unfinished periods included.
+
+    ``stock_path`` names a Parquet table with grain, is_total, market, year, period and total_subscribers.
+    """
+    periods = supplied_stock.known_stock_periods(activity_table(spark, base_dir))
+    stock = read_checked(spark, stock_path, supplied_stock.STOCK_SCHEMA) if stock_path else None
+    return supplied_stock.report_from_stock(periods, stock)
+
+
+def year_over_year_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every report row beside the same period of the year before, with subscriber growth."""
+    return comparison.year_over_year(_report(spark, base_dir))
+
+
+def region_report(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The report by region and official market name beside the total, written by grain."""
+    report = regions.region_report(activity_table(spark, base_dir), regions_table(spark, base_dir))
+    return write_report(report, out_path or run_folder(spark, "region_report"))

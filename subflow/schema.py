@@ -58,6 +58,10 @@ REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+REGIONS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("market", "market_name", "region")]
+)
+
 WORKBOOKS_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),

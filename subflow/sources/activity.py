@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from subflow.functions.calendar import day_of, with_calendar
 from subflow.schema import (
     ACTIVITY_SCHEMA,
+    REGIONS_SCHEMA,
     REQUESTS_SCHEMA,
     TYPED_ACTIVITY_SCHEMA,
     UPDATES_SCHEMA,
@@ -110,6 +111,11 @@ def requests_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_checked(spark, table_path(base_dir, "report_requests"), REQUESTS_SCHEMA)
 
 
+def regions_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``market_regions`` table: official name and region of each spelling of a market."""
+    return read_checked(spark, table_path(base_dir, "market_regions"), REGIONS_SCHEMA)
+
+
 def workbooks_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``workbooks`` listing: one row per landed spreadsheet file."""
     return read_checked(spark, table_path(base_dir, "workbooks"), WORKBOOKS_SCHEMA)

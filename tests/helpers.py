@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subflow.schema import ACTIVITY_SCHEMA
 
-TABLES = ("activity", "activity_updates", "report_requests", "workbooks")
+TABLES = ("activity", "activity_updates", "report_requests", "workbooks", "market_regions")
 
 
 def _norm(v):
