@@ -19,11 +19,14 @@ rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subflow.operators.rollforward import expand_periods
+from subflow.functions.calendar import closes_period, day_of, period_of
+from subflow.operators.rollforward import expand_periods, roll_forward
 from subflow.schema import FLOWS, GRAINS, REPORT_COLUMNS, REPORT_SCHEMA, STOCK
 
 SECTION = ("grain", "is_total", "market")
@@ -34,44 +37,70 @@ STAT_COLUMNS = (
     + tuple(f"n_{c}" for c in FLOWS)
     + ("s_stock", "n_stock", "closing_rows")
 )
+_OF_CLOSING_DAY = ("s_stock", "n_stock", "closing_rows")
 STATS_SCHEMA = T.StructType(
     REPORT_SCHEMA.fields[: len(PERIOD)] + [T.StructField(c, T.LongType()) for c in STAT_COLUMNS]
 )
 
 
-def _signed_market_stats(rows: DataFrame) -> DataFrame:
-    """Per grain, year, period and market: signed sums of the statistics."""
-    sign = F.col("sign")
-    close = F.col("is_close")
-    ex = expand_periods(rows, GRAINS, carry=["sign"])
-    aggs = [F.sum(sign).alias("rows")]
-    aggs += [F.sum(F.when(F.col(c).isNotNull(), sign * F.col(c))).alias(f"s_{c}") for c in FLOWS]
-    aggs += [F.sum(F.when(F.col(c).isNotNull(), sign).otherwise(0)).alias(f"n_{c}") for c in FLOWS]
-    aggs += [
-        F.sum(F.when(close & F.col(STOCK).isNotNull(), sign * F.col(STOCK))).alias("s_stock"),
-        F.sum(F.when(close & F.col(STOCK).isNotNull(), sign).otherwise(0)).alias("n_stock"),
-        F.sum(F.when(close, sign).otherwise(0)).alias("closing_rows"),
-    ]
-    return ex.groupBy("grain", "year", "period", "market").agg(*aggs)
-
-
-def _sum_stats() -> list[Column]:
-    return [F.sum(c).alias(c) for c in STAT_COLUMNS]
+def _signed_intersections(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Signed sums per market and (year, month, Sunday-week) intersection, the stock once per grain's closing day."""
+    sign, day = F.col("sign"), F.col("day")
 
+    def signed(value: Column, when: Column) -> list[Column]:
+        known = when & value.isNotNull()
+        return [F.sum(F.when(known, sign * value)), F.sum(F.when(known, sign).otherwise(0))]
 
-def section_stats(rows: DataFrame) -> DataFrame:
-    """Signed statistics per section and period: markets plus their rolled-up total."""
-    per_market = _signed_market_stats(rows)
-    both = per_market.groupingSets(
-        [["grain", "year", "period", "market"], ["grain", "year", "period"]],
-        "grain", "year", "period", "market",
-    ).agg(*_sum_stats(), F.grouping("market").alias("_rolled"))
+    aggs = [F.sum(sign).alias("rows")]
+    for c in FLOWS:
+        total, count = signed(F.col(c), F.lit(True))
+        aggs += [total.alias(f"s_{c}"), count.alias(f"n_{c}")]
+    for grain in GRAINS:
+        close = closes_period(grain, day)
+        total, count = signed(F.col(STOCK), close)
+        aggs += [total.alias(f"s_{grain}"), count.alias(f"n_{grain}"), F.sum(F.when(close, sign).otherwise(0)).alias(f"closing_{grain}")]
+    dated = rows.select(*by, day_of("activity_date").alias("day"), "market", *FLOWS, STOCK, "sign").where(day.isNotNull())
+    return dated.groupBy(*by, "market", F.year(day).alias("year"), F.month(day).alias("month"), period_of("week", day).alias("week")).agg(*aggs)
+
+
+def section_stats(rows: DataFrame, grains: Iterable[str] = GRAINS, by: Iterable[str] = ()) -> DataFrame:
+    """Signed statistics per section and period: markets plus the total.
+
+    Raw rows are aggregated once, before any shuffle of them; what is spread over the grains and summed
+    into sections is a fraction of their number. ``by`` names columns that split every section further.
+    """
+    by = list(by)
+    period = {"week": F.col("week"), "month": F.col("month"), "quarter": F.ceil(F.col("month") / 3).cast("int")}
+    spread = F.inline(F.array(*[
+        F.struct(F.lit(g).alias("grain"), period[g].alias("period"), F.col(f"s_{g}").alias("s_stock"), F.col(f"n_{g}").alias("n_stock"),
+                 F.col(f"closing_{g}").alias("closing_rows"))
+        for g in grains]))
+    parts = _signed_intersections(rows, by).select(*by, "market", "year", *[c for c in STAT_COLUMNS if c not in _OF_CLOSING_DAY], spread)
+    keys = [*by, "grain", "year", "period"]
+    both = parts.groupingSets([[*keys, "market"], keys], *keys, "market").agg(
+        *[F.sum(c).alias(c) for c in STAT_COLUMNS], F.grouping("market").alias("_rolled"))
     is_total = F.col("_rolled") == 1
     return both.where(is_total | F.col("market").isNotNull()).select(
-        "grain", is_total.alias("is_total"), "market", "year", "period", *STAT_COLUMNS
+        *by, "grain", is_total.alias("is_total"), "market", "year", "period", *STAT_COLUMNS
     )
 
 
+def figure(name: str) -> Column:
+    """A flow, or the stock, from its statistics: null when every value was null."""
+    key = "stock" if name == STOCK else name
+    return F.when(F.col(f"n_{key}") > 0, F.col(f"s_{key}"))
+
+
+def reported_periods(stats: DataFrame) -> DataFrame:
+    """Flows and closing-day stock of the periods that a report of these statistics has."""
+    return stats.where(F.col("closing_rows") > 0).select(*PERIOD, *[figure(c).alias(c) for c in (*FLOWS, STOCK)], "closing_rows")
+
+
+def report_of(stats: DataFrame) -> DataFrame:
+    """The full report of complete statistics."""
+    return roll_forward(reported_periods(stats)).select(*REPORT_COLUMNS)
+
+
 def section_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on the section columns with a null-safe market."""
     cond = (
@@ -146,11 +175,7 @@ def previous_stock(report: DataFrame, starts: DataFrame) -> DataFrame:
 
 def tail_report(stats_tail: DataFrame, prev: DataFrame) -> DataFrame:
     """Report rows of section tails, the first beginning stock taken from ``prev``."""
-    periods = stats_tail.where((F.col("rows") > 0) & (F.col("closing_rows") > 0)).select(
-        *PERIOD,
-        *[F.when(F.col(f"n_{c}") > 0, F.col(f"s_{c}")).alias(c) for c in FLOWS],
-        F.when(F.col("n_stock") > 0, F.col("s_stock")).alias(STOCK),
-    )
+    periods = reported_periods(stats_tail)
     with_prev = section_match(periods, prev, "left").select(
         *[periods[c] for c in periods.columns], prev["_prev_stock"]
     )

@@ -13,11 +13,13 @@ values wins, which makes the merge deterministic and repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subflow.functions.calendar import day_of
-from subflow.schema import ACTIVITY_COLUMNS, METRIC_COLUMNS, REPORT_KEYS
+from subflow.functions.key_filter import where_key_may_be_in
+from subflow.operators import incremental as inc
+from subflow.schema import ACTIVITY_COLUMNS, FLOWS, METRIC_COLUMNS, PERIOD_KEYS, REPORT_KEYS, SECTION_KEYS, STOCK
 
 CHANGES = ("upsert", "delete")
 KEY = ("market", "day", "feed")
@@ -70,51 +72,39 @@ def merge_updates(activity: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(upserts)
 
 
-def before_and_after(activity: DataFrame, winners: DataFrame) -> DataFrame:
-    """Activity rows tagged 'before' and, unless an update replaces them, 'after'.
+def restated_changes(activity: DataFrame, winners: DataFrame) -> DataFrame:
+    """What the updates change: rows they replace with sign -1, rows they put in place with sign 1.
 
-    Winning upserts join as 'after' rows. One scan of activity feeds both
-    versions, so a report over the tagged rows grouped by version gives the
-    report before and after the updates in a single pass.
+    ``winners`` is read twice, so pass a written table. Rows of activity that no update can concern are
+    left out in the scan; only the others are joined.
     """
-    keys = winners.select(*KEY, F.lit(True).alias("_replaced"))
-    flagged = activity.withColumn("day", day_of("activity_date")).join(keys, list(KEY), "left")
-    versions = F.filter(
-        F.array(F.lit("before"), F.when(F.col("_replaced").isNull(), F.lit("after"))),
-        lambda v: v.isNotNull(),
-    )
-    tagged = flagged.select(*ACTIVITY_COLUMNS, F.explode(versions).alias("version"))
-    upserts = winners.where(F.col("change") == "upsert").select(
-        *ACTIVITY_COLUMNS, F.lit("after").alias("version")
-    )
-    return tagged.unionByName(upserts)
+    keys = winners.select(*KEY)
+    candidates = where_key_may_be_in(activity.withColumn("day", day_of("activity_date")), keys, list(KEY))
+    replaced = candidates.join(keys, list(KEY), "left_semi")
+    upserts = winners.where(F.col("change") == "upsert")
+    return replaced.select(*ACTIVITY_COLUMNS, F.lit(-1).alias("sign")).unionByName(upserts.select(*ACTIVITY_COLUMNS, F.lit(1).alias("sign")))
 
 
-def versioned_diff(reports: DataFrame) -> DataFrame:
-    """Diff of a report holding a 'before' and an 'after' version of each row.
+def report_diff(activity: DataFrame, changes: DataFrame) -> DataFrame:
+    """Report rows that signed changes add, remove or change, with old and new key figures.
 
-    One grouped aggregation per report key pairs the two versions, instead of
-    joining two reports.
+    Both versions of the report come from the same statistics: those of activity, and those plus the
+    changes. They stand side by side in one row per period, so no two reports are joined.
     """
-    metrics = F.struct(*[F.col(m) for m in METRIC_COLUMNS])
-    paired = reports.groupBy(*REPORT_KEYS).agg(
-        F.max(F.when(F.col("version") == "before", metrics)).alias("b"),
-        F.max(F.when(F.col("version") == "after", metrics)).alias("a"),
-        F.max((F.col("version") == "before").cast("int")).alias("_in_b"),
-        F.max((F.col("version") == "after").cast("int")).alias("_in_a"),
-    )
-    same = F.lit(True)
-    for m in METRIC_COLUMNS:
-        same = same & F.col(f"b.{m}").eqNullSafe(F.col(f"a.{m}"))
-    status = (
-        F.when(F.col("_in_b") == 0, F.lit("added"))
-        .when(F.col("_in_a") == 0, F.lit("removed"))
-        .when(~same, F.lit("changed"))
-    )
-    out = paired.select(
+    before = inc.section_stats(activity.withColumn("sign", F.lit(1))).withColumn("old", F.lit(True))
+    both = before.unionByName(inc.section_stats(changes).withColumn("old", F.lit(False)))
+    sums = [c for s in inc.STAT_COLUMNS for c in (F.sum(F.when(F.col("old"), F.col(s))).alias(f"before_{s}"), F.sum(s).alias(f"after_{s}"))]
+    periods = both.groupBy(*REPORT_KEYS).agg(*sums)
+    earlier = Window.partitionBy(*SECTION_KEYS).orderBy(*PERIOD_KEYS).rowsBetween(Window.unboundedPreceding, -1)
+    versions = []
+    for version in ("before", "after"):
+        figures = {c: F.when(F.col(f"{version}_n_{k}") > 0, F.col(f"{version}_s_{k}")) for c, k in [(c, c) for c in FLOWS] + [(STOCK, "stock")]}
+        reported = F.col(f"{version}_closing_rows") > 0
+        previous = F.last(F.when(reported, F.struct(figures[STOCK].alias(STOCK))), ignorenulls=True).over(earlier)[STOCK]
+        figures |= {"beginning_subs": previous, "net_gain": figures["new_subscriptions"] - figures["total_disconnects"]}
+        versions.append(F.when(reported, F.struct(*[figures[m].alias(m) for m in METRIC_COLUMNS])).alias(version))
+    paired = periods.select(*REPORT_KEYS, *versions).where(~F.col("before").eqNullSafe(F.col("after")))
+    status = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return paired.select(
         *REPORT_KEYS, status.alias("status"),
-        F.col("b.net_gain").alias("before_net_gain"), F.col("a.net_gain").alias("after_net_gain"),
-        F.col("b.total_subscribers").alias("before_total_subscribers"),
-        F.col("a.total_subscribers").alias("after_total_subscribers"),
-    )
-    return out.where(F.col("status").isNotNull())
+        *[F.col(f"{v}.{m}").alias(f"{v}_{m}") for m in ("net_gain", STOCK) for v in ("before", "after")])

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from subflow.operators import incremental as inc
 from subflow.operators import merge
-from subflow.operators import rollforward as rf
-from subflow.schema import ACTIVITY_COLUMNS
 from subflow.session import path_exists, run_folder, write_and_reload, write_once
 from subflow.sources.activity import activity_table, updates_table
 from subflow.sources.stores import (
@@ -25,10 +23,11 @@ from subflow.sources.stores import (
 )
 
 
-def merged_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Activity with the updates applied (lazily, without writing)."""
-    winners = merge.winning_updates(updates_table(spark, base_dir))
-    return merge.merge_updates(activity_table(spark, base_dir), winners)
+def stored_changes(spark: SparkSession, base_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Activity, and the signed changes that the updates make to it; the winning updates are written first."""
+    activity = activity_table(spark, base_dir)
+    winners = write_and_reload(merge.winning_updates(updates_table(spark, base_dir)), f"{work}/winners")
+    return activity, merge.restated_changes(activity, winners)
 
 
 def apply_updates(spark: SparkSession, store_path: str, updates: DataFrame, work: str) -> DataFrame:
@@ -54,27 +53,21 @@ def activity_merge(spark: SparkSession, base_dir: str, store_path: str | None =
 
 def merged_full_report(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """The full report over activity after the updates, written by grain."""
-    report = rf.full_report(merged_activity(spark, base_dir))
-    return write_and_reload(report, out_path or run_folder(spark, "merged_full_report"),
-                            partition_by=["grain"])
+    work = run_folder(spark, "merged_full_report")
+    activity, changes = stored_changes(spark, base_dir, f"{work}_updates")
+    stats = inc.section_stats(activity.withColumn("sign", F.lit(1)).unionByName(changes))
+    return write_and_reload(inc.report_of(stats), out_path or work, partition_by=["grain"])
 
 
 def report_restatement_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report rows that the updates add, remove or change."""
-    winners = merge.winning_updates(updates_table(spark, base_dir))
-    tagged = merge.before_and_after(activity_table(spark, base_dir), winners)
-    return merge.versioned_diff(rf.full_report(tagged, by=["version"]))
+    return merge.report_diff(*stored_changes(spark, base_dir, run_folder(spark, "report_restatement_diff")))
 
 
 def build_report_store(activity: DataFrame, store: str) -> None:
     """Write the report and its period statistics, partitioned by grain and year."""
-    rows = activity.select(*ACTIVITY_COLUMNS, F.lit(1).alias("sign"))
-    inc.section_stats(rows).write.mode("overwrite").partitionBy(*REPORT_PARTITIONS).parquet(
-        f"{store}/stats"
-    )
-    rf.full_report(activity).write.mode("overwrite").partitionBy(*REPORT_PARTITIONS).parquet(
-        f"{store}/report"
-    )
+    stats = write_and_reload(inc.section_stats(activity.withColumn("sign", F.lit(1))), f"{store}/stats", REPORT_PARTITIONS)
+    inc.report_of(stats).write.mode("overwrite").partitionBy(*REPORT_PARTITIONS).parquet(f"{store}/report")
 
 
 def read_report_store(spark: SparkSession, store: str) -> DataFrame:

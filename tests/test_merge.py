@@ -153,7 +153,7 @@ def test_diff_statuses(spark):
         (D(2020, 1, 31), "Boston", None, None, None, None, None, None, None, "f1", T(2020, 2, 2), "delete"),
         (D(2020, 1, 31), "Dallas", 2, 2, 0, 0, 0, 0, 20, "f1", T(2020, 2, 2), "upsert"),
     ]))
-    diff = merge.versioned_diff(rf.full_report(merge.before_and_after(act, winners), by=["version"]))
+    diff = merge.report_diff(act, merge.restated_changes(act, winners))
     months = {r.market: r.status for r in diff.where("grain = 'month'").collect()}
     assert months == {None: "changed", "Atlanta": "changed", "Boston": "removed", "Dallas": "added"}
 
