@@ -46,13 +46,16 @@ def quarantined_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def update_rank() -> Column:
+    """What decides between updates of one key: the latest loaded_at, then the greatest values."""
+    return F.struct("loaded_at", *[c for c in ACTIVITY_COLUMNS if c != "loaded_at"], "change")
+
+
 def winning_updates(updates: DataFrame) -> DataFrame:
     """One winning update per key: the latest loaded_at, ties broken by values."""
     valid = updates.where(update_is_valid()).withColumn("day", day_of("activity_date"))
-    rest = [c for c in ACTIVITY_COLUMNS if c != "loaded_at"] + ["change"]
     row = F.struct(*[F.col(c) for c in ACTIVITY_COLUMNS], F.col("change"))
-    rank = F.struct(F.col("loaded_at"), *[F.col(c) for c in rest])
-    won = valid.groupBy(*KEY).agg(F.max_by(row, rank).alias("w"))
+    won = valid.groupBy(*KEY).agg(F.max_by(row, update_rank()).alias("w"))
     return won.select("day", "w.*")
 
 

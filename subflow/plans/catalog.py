@@ -80,6 +80,8 @@ JOBS: dict[str, Job] = {
     "merged_full_report": restatements.merged_full_report,
     "report_restatement_diff": restatements.report_restatement_diff,
     "incremental_report_refresh": restatements.incremental_report_refresh,
+    "report_revisions": restatements.report_revisions,
+    "closed_month_ledger": restatements.closed_month_ledger,
     # Workbooks.
     "workbook_inventory": workbooks.workbook_inventory,
     "workbook_ingest": workbooks.workbook_ingest,

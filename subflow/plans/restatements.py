@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.operators import incremental as inc
-from subflow.operators import merge
+from subflow.operators import merge, revisions
 from subflow.session import path_exists, run_folder, write_and_reload, write_once
 from subflow.sources.activity import activity_table, updates_table
 from subflow.sources.stores import (
@@ -138,3 +140,21 @@ def incremental_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     build_report_store(activity, store)
     refresh_report_store(spark, store, activity_path, updates_table(spark, base_dir), f"{work}/batch1")
     return read_report_store(spark, store)
+
+
+def _known_changes(spark: SparkSession, base_dir: str, work: str, known: Callable[[Column], Column]) -> DataFrame:
+    history = write_and_reload(revisions.update_history(updates_table(spark, base_dir), known), f"{work}/updates")
+    return revisions.dated_changes(activity_table(spark, base_dir), history, known)
+
+
+def report_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the monthly report that late and restated activity changed after publication, by month end."""
+    work = run_folder(spark, "report_revisions")
+    return revisions.monthly_revisions(_known_changes(spark, base_dir, work, revisions.month_end_after))
+
+
+def closed_month_ledger(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Flows booked month by month, with what became known later as adjustments of the month then open."""
+    work = run_folder(spark, "closed_month_ledger")
+    ledger = revisions.closed_ledger(_known_changes(spark, base_dir, f"{work}_updates", revisions.month_still_open))
+    return write_and_reload(ledger, out_path or work)
