@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "supplied_stock_report": report.supplied_stock_report,
     "year_over_year_report": report.year_over_year_report,
     "region_report": report.region_report,
+    "market_workbooks": report.market_workbooks,
     # Activity views, checks and estimates.
     "calendar_columns": activity.calendar_columns,
     "activity_slice": activity.activity_slice,
@@ -85,6 +86,7 @@ JOBS: dict[str, Job] = {
     # Workbooks.
     "workbook_inventory": workbooks.workbook_inventory,
     "workbook_ingest": workbooks.workbook_ingest,
+    "workbook_report": workbooks.workbook_report,
     # Streams.
     "streaming_activity_ingest": streams.streaming_activity_ingest,
     "streaming_period_flows": streams.streaming_period_flows,

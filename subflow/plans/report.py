@@ -16,6 +16,7 @@ from subflow.operators import rollforward as rf
 from subflow.schema import FLOWS, METRIC_COLUMNS
 from subflow.session import run_folder, write_and_reload
 from subflow.sources.activity import activity_table, read_checked, regions_table
+from subflow.sources.workbook_files import with_content, write_workbooks
 
 DEFAULT_MARKET = "Harborview Metro"
 
@@ -173,19 +174,30 @@ def section_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return layout.inventory(_report(spark, base_dir))
 
 
-def report_sheets(spark: SparkSession, base_dir: str, out_path: str | None = None,
-                  fmt: str = "parquet") -> DataFrame:
-    """The published sheet layout, written partitioned by sheet (Parquet or CSV).
+def write_sheets(report: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Write a report in its sheet layout, partitioned by sheet, and read it back.
 
     Sort keys (section_order, year, period, metric_order) are columns, so a
     reader restores the sheet order with one sort.
     """
-    folder = out_path or run_folder(spark, "report_sheets")
     # The layout reads the report twice (section order and rows): write it once.
-    report = write_and_reload(_report(spark, base_dir), folder + "_report")
+    report = write_and_reload(report, folder + "_report")
     return write_and_reload(layout.sheets(report), folder, partition_by=["sheet"], fmt=fmt)
 
 
+def report_sheets(spark: SparkSession, base_dir: str, out_path: str | None = None,
+                  fmt: str = "parquet") -> DataFrame:
+    """The published sheet layout, written partitioned by sheet (Parquet or CSV)."""
+    return write_sheets(_report(spark, base_dir), out_path or run_folder(spark, "report_sheets"), fmt)
+
+
+def market_workbooks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report as spreadsheet files, one for the total and one per market, with their content."""
+    folder = out_dir or run_folder(spark, "market_workbooks")
+    index = write_and_reload(write_workbooks(_report(spark, base_dir), f"{folder}/files"), f"{folder}/index")
+    return with_content(index, f"{folder}/files")
+
+
 def market_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reported total period beside the sum of its market sections."""
     return layout.reconciliation(_report(spark, base_dir))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subflow.operators import rollforward as rf
+from subflow.plans.report import write_sheets
 from subflow.session import run_folder, write_and_reload
 from subflow.sources import workbooks as wb
 from subflow.sources.activity import workbooks_table
@@ -37,3 +39,13 @@ def workbook_folder_ingest(spark: SparkSession, folder: str, out_dir: str | None
     """Bulk-ingest every .xlsx file found under a landing folder."""
     return ingest_listing(wb.read_landing_folder(spark, folder),
                           out_dir or run_folder(spark, "workbook_ingest"))
+
+
+def workbook_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From landed workbooks to the published report: ingest them all, then write it by sheet.
+
+    Bad files and rows are quarantined beside the ingested rows and never stop the report for the rest.
+    """
+    folder = out_dir or run_folder(spark, "workbook_report")
+    rows = workbook_ingest(spark, base_dir, f"{folder}/ingest")
+    return write_sheets(rf.full_report(rows), f"{folder}/report")

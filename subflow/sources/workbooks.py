@@ -139,7 +139,7 @@ def _whole_number(cell: Column) -> Column:
     text = cell["text"]
     plain = (cell["kind"] == "n") | ((cell["kind"] == "s") & text.rlike(r"^\s*-?[0-9]+\s*\z"))
     # Decimals keep all digits of large numbers, which doubles would round.
-    d = F.when(plain, F.trim(text).try_cast("decimal(38,10)"))
+    d = F.when(plain, F.trim(text).try_cast("decimal(38,18)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
@@ -183,7 +183,8 @@ def decode_rows(cells: DataFrame) -> DataFrame:
         v = _whole_number(F.col(f"_cell_{c}"))
         values[c] = v
         bad.append(F.when(text(c).isNotNull() & v.isNull(), F.lit(c)))
-    serial = text("activity_date").try_cast("double")
+    # The number behind a true or false cell is no day.
+    serial = F.when(F.col("_cell_activity_date.kind").isin("n", "s"), text("activity_date").try_cast("double"))
     iso = F.col("_cell_activity_date.kind") == "d"
     iso_value = F.try_to_timestamp(text("activity_date")).cast("timestamp_ntz")
     values["activity_date"] = F.when(iso, iso_value).otherwise(

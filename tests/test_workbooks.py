@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import zipfile
 
 import pytest
 
-from subflow.schema import WORKBOOKS_SCHEMA
+from subflow.operators import rollforward as rf
+from subflow.plans.workbooks import workbook_report
+from subflow.schema import METRICS, WORKBOOKS_SCHEMA
 from subflow.sources import workbooks as wb
-from subflow.sources.xlsx import UnreadableWorkbook, read_first_sheet
+from subflow.sources.workbook_files import with_content, write_workbooks
+from subflow.sources.xlsx import UnreadableWorkbook, _sheet_rows, read_first_sheet
 from subflow.streaming import jobs
 from subflow.streaming.sources import workbook_listing_stream
+from helpers import activity_frame
 from xlsx_maker import make_xlsx
 
 HEADER = ["activity_date", "market", "new_subscriptions", "self_install", "professional_install",
@@ -92,9 +98,6 @@ def test_streaming_ingest_processes_each_file_once(spark, scratch):
 
 
 def test_iso_date_cells(spark):
-    import io
-    import zipfile
-
     # Rewrite one made-up package so its first date cell is an ISO date cell.
     data = io.BytesIO(FILES["/landing/b.xlsx"])
     out = io.BytesIO()
@@ -126,7 +129,46 @@ def test_rich_text_and_phonetic_runs():
 
 def test_only_numbers_and_dates_are_taken_as_such(spark):
     good = [43831, "Delta", 1, 1, 0, 0, 0, 0, 9007199254740993]
-    odd = [[43831, "Delta", x, 1, 0, 0, 0, 0, 5] for x in (True, "5d", "1e3", 1.5)] + [[4045551234, *good[1:]], [*good[:2], "12", *good[3:]]]
+    odd = [[43831, "Delta", x, 1, 0, 0, 0, 0, 5] for x in (True, "5d", "1e3", 1.5, 12.00000000001)]
+    odd += [[4045551234, *good[1:]], [True, *good[1:]], [*good[:2], "12", *good[3:]]]
     rows, bad_rows, _ = wb.ingest(wb.open_packages(listing(spark, {"/landing/e.xlsx": make_xlsx([HEADER, good, *odd])})))
     assert [(r.new_subscriptions, r.total_subscribers) for r in rows.orderBy("row_number").collect()] == [(1, 9007199254740993), (12, 9007199254740993)]
-    assert [r.bad_columns for r in bad_rows.orderBy("row_number").collect()] == [["new_subscriptions"]] * 4 + [["activity_date"]]
+    assert [r.bad_columns for r in bad_rows.orderBy("row_number").collect()] == [["new_subscriptions"]] * 5 + [["activity_date"]] * 2
+
+
+def test_every_section_is_a_workbook_of_its_own(spark, scratch):
+    days = [dt.date(2019, 1, 31), dt.date(2019, 3, 31), dt.date(2020, 3, 31)]
+    markets = ["Elm & <Oak>", " elm ", "a/../b\r", "Aggregate", "日本" * 60]
+    rows = [(d, m, i, None, 0, 1, 0, 0, 100 * i) for i, d in enumerate(days, start=1) for m in markets] + [(days[1], None, 1, 0, 0, 0, 0, 0, 7)]
+    report = rf.full_report(activity_frame(spark, rows)).cache()
+    write_workbooks(report, f"file:{scratch}/files").write.parquet(f"{scratch}/index")
+    assert len([f for f in os.listdir(f"{scratch}/files") if f.endswith(".xlsx") and not f.startswith(".")]) == len(markets) + 1
+    written = with_content(spark.read.parquet(f"{scratch}/index"), f"{scratch}/files").collect()
+    assert {r.market for r in written} == {*markets, None}
+    for row in written:
+        own = [r for r in report.collect() if (r.is_total, r.market) == (row.is_total, row.market)]
+        first = read_first_sheet(row.content)
+        assert first["first_sheet"] == "Weekly Report"
+        assert first["header"] == [(1, "s", ("Aggregate" if row.is_total else row.market).replace("\r", "_x000D_"))]
+        with zipfile.ZipFile(io.BytesIO(row.content)) as z:
+            sheets = [dict(_sheet_rows(z.read(f"xl/worksheets/sheet{i}.xml"), [])) for i in (1, 2, 3)]
+        for grain, count, sheet in zip(("week", "month", "quarter"), (row.weeks, row.months, row.quarters), sheets, strict=True):
+            periods = sorted((r for r in own if r.grain == grain), key=lambda r: (r.year, r.period))
+            assert count == len(periods) and (len(sheet) == 1) == (not periods)
+            for at, (key, label) in enumerate([("year", "Year"), ("period", grain.capitalize()), *METRICS], start=3):
+                values = [(i, "n", str(r[key])) for i, r in enumerate(periods, start=2) if r[key] is not None]
+                assert not periods or sheet[at] == [(1, "s", label), *values]
+
+
+def test_report_from_workbooks_spans_files(spark, scratch):
+    day = dt.date(1899, 12, 30).toordinal()
+    ends = [dt.date(2019, 12, 31).toordinal() - day, dt.date(2020, 1, 31).toordinal() - day]
+    files = {f"/landing/{name}.xlsx": make_xlsx([HEADER, [end, "Elm", 1, 1, 0, 0, 0, 0, stock], [end, None, 1, 1, 0, 0, 0, 0, 1], [None, "Elm", *[9] * 7],
+                                                 [end, "Elm", "n/a", *[9] * 6]])
+             for name, end, stock in (("z", ends[0], 50), ("a", ends[1], 60), ("b", ends[1], 5))}
+    listing(spark, files | {"/landing/bad.xlsx": b"no package"}).write.parquet(f"{scratch}/workbooks.parquet")
+    report = workbook_report(spark, scratch, f"{scratch}/out").where("sheet = 'Monthly Report' and metric_order in (1, 9)")
+    found = [(r.section, r.year, r.metric, r.value) for r in report.orderBy("section", "year", "metric_order").collect()]
+    assert found == [("Aggregate", 2019, "Beginning Subscribers", None), ("Aggregate", 2019, "Ending Subs", 51), ("Aggregate", 2020, "Beginning Subscribers", 51),
+                     ("Aggregate", 2020, "Ending Subs", 67), ("Elm", 2019, "Beginning Subscribers", None), ("Elm", 2019, "Ending Subs", 50),
+                     ("Elm", 2020, "Beginning Subscribers", 50), ("Elm", 2020, "Ending Subs", 65)]
