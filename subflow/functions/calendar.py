@@ -119,3 +119,8 @@ def in_year(df: DataFrame, col: str, year: int) -> Column:
     dtype = df.schema[col].dataType
     c = F.col(col)
     return (c >= _bound_literal(dtype, year)) & (c < _bound_literal(dtype, year + 1))
+
+
+def before_year(df: DataFrame, col: str, year: int) -> Column:
+    """Test for days before a year, on the raw column, so that it reaches the file scan."""
+    return F.col(col) < _bound_literal(df.schema[col].dataType, year)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subflow.operators import rollforward as rf
+from subflow.operators.quality import canonical_market
 from subflow.schema import GRAINS, METRIC_COLUMNS
 
 LEVELS = ("total", "region", "market")
@@ -33,3 +34,23 @@ def region_report(activity: DataFrame, regions: DataFrame, grains: Iterable[str]
     named = (level == "total") | F.coalesce("region", "market").isNotNull()
     report = rf.roll_forward(sections.where(named).withColumn("level", level), section_cols=SECTION)
     return report.select(*SECTION, "year", "period", *METRIC_COLUMNS)
+
+
+def unmapped_markets(activity: DataFrame, regions: DataFrame) -> DataFrame:
+    """Market spellings that the region table lacks, with the name and region they most plainly belong to.
+
+    A spelling is matched to the table by its canonical form, so that case, white space and Unicode form
+    don't matter and nothing else is guessed. With several official names of that form, or none, nothing
+    is proposed; with several regions for the name, no region is.
+    """
+    texts = activity.where("market is not null").groupBy("market").agg(F.count(F.lit(1)).alias("rows"))
+    unknown = texts.join(regions.select("market"), "market", "left_anti").withColumn("canonical", canonical_market("market"))
+    named = regions.where("market_name is not null")
+    spellings = named.select("market_name", F.explode(F.array("market", "market_name")).alias("spelling")).distinct()
+    names = spellings.select("market_name", canonical_market("spelling").alias("canonical")).distinct()
+    by_form = names.groupBy("canonical").agg(F.count(F.lit(1)).alias("candidates"), F.max("market_name").alias("name"))
+    region = named.groupBy(F.col("market_name").alias("proposed_name")).agg(
+        F.when(F.min("region") == F.max("region"), F.max("region")).alias("proposed_region"))
+    matched = unknown.join(by_form, "canonical", "left").withColumn("proposed_name", F.when(F.col("candidates") == 1, F.col("name")))
+    return matched.join(region, "proposed_name", "left").select(
+        "market", "canonical", "rows", F.coalesce("candidates", F.lit(0)).alias("candidates"), "proposed_name", "proposed_region")

@@ -21,6 +21,8 @@ from subflow.operators import rollforward as rf
 from subflow.schema import FLOWS, GRAINS, STOCK
 
 FLOW_SCOPES = ("market", "all_markets")
+#: Requests for one section that are answered together.
+SHARE_REQUESTS = 2000
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -64,6 +66,21 @@ def answerable_report(activity: DataFrame) -> DataFrame:
     return report_with_year_restart(rf.section_periods(activity))
 
 
+def in_shares(asked: DataFrame, market_rows: DataFrame) -> DataFrame:
+    """Join requests to the market sections they ask for, sections in great demand share by share.
+
+    A section's rows are repeated once per share, and each request joins one share by its id. Sections
+    with so many requests are few: at most one in SHARE_REQUESTS requests.
+    """
+    section = ["grain", "market"]
+    demand = asked.groupBy(*section).count().where(F.col("count") > SHARE_REQUESTS).select(
+        *section, F.ceil(F.col("count") / SHARE_REQUESTS).cast("int").alias("shares"))
+    shares = F.coalesce("shares", F.lit(1))
+    spread = asked.join(F.broadcast(demand), section, "left").withColumn("share", F.pmod(F.xxhash64("request_id"), shares).cast("int"))
+    repeated = market_rows.join(F.broadcast(demand), section, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return spread.drop("shares").join(repeated.drop("shares"), [*section, "share"])
+
+
 def answer(checked: DataFrame, report: DataFrame) -> DataFrame:
     """Rows of the section each valid request asks for, keyed by request_id.
 
@@ -83,7 +100,8 @@ def answer(checked: DataFrame, report: DataFrame) -> DataFrame:
     # Requests for the total all share one key; the total section holds at
     # most ~70 periods a year per grain (a calendar bound), so those requests
     # meet it through a broadcast and spread over every task. Market requests
-    # join the market sections on (grain, market); AQE splits a hot market.
+    # join the market sections on (grain, market, share): a market asked for
+    # very often is split into shares of some thousand requests.
     picked = ["request_id", "all_flows", "req_year"]
     in_year = F.col("req_year").isNull() | (F.col("req_year") == F.col("year"))
     total_rows = report.where(F.col("is_total")).drop("is_total", "market")
@@ -92,13 +110,9 @@ def answer(checked: DataFrame, report: DataFrame) -> DataFrame:
         .join(F.broadcast(total_rows), "grain")
         .where(in_year)
     )
+    asked = valid.where(~F.col("is_total")).select(*picked, "grain", "market")
     market_rows = report.where(~F.col("is_total")).drop("is_total")
-    market_hits = (
-        valid.where(~F.col("is_total")).select(*picked, "grain", "market")
-        .join(market_rows, ["grain", "market"])
-        .where(in_year)
-        .drop("market")
-    )
+    market_hits = in_shares(asked, market_rows).where(in_year).drop("market", "share")
     hit = total_hits.unionByName(market_hits)
     with_all = hit.join(F.broadcast(totals), ["grain", "year", "period"], "left")
     flows = {

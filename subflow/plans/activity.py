@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subflow.functions.calendar import with_calendar
+from subflow.functions.calendar import day_of, with_calendar
 from subflow.operators import activity as act
-from subflow.operators import estimates, quality, series
+from subflow.operators import bridge, estimates, outliers, quality, regions, series
 from subflow.operators import rollforward as rf
 from subflow.schema import METRIC_COLUMNS
-from subflow.session import run_folder
-from subflow.sources.activity import activity_table, write_detail, write_typed_activity
+from subflow.session import run_folder, write_and_reload
+from subflow.sources.activity import activity_table, regions_table, write_detail, write_typed_activity
 
 DEFAULT_MARKET = "Harborview Metro"
 
@@ -160,3 +160,21 @@ def ending_subs_forecast(spark: SparkSession, base_dir: str, horizon: int = 3) -
     periods = rf.section_periods(activity_table(spark, base_dir), "month", include_total=False)
     history = rf.roll_forward(periods).select("market", "year", "period", *METRIC_COLUMNS)
     return estimates.ending_forecast(history, horizon=horizon)
+
+
+def flow_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a feed's connects or disconnects are far off their usual level."""
+    return outliers.flow_outliers(activity_table(spark, base_dir))
+
+
+def unmapped_markets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market spellings that the region table lacks, with the name and region they belong to."""
+    return regions.unmapped_markets(activity_table(spark, base_dir), regions_table(spark, base_dir))
+
+
+def subscriber_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What moved total subscribers from each closing day to the next."""
+    activity = activity_table(spark, base_dir)
+    days = activity.where("activity_date is not null").select(day_of("activity_date").alias("day")).distinct()
+    days = write_and_reload(days, run_folder(spark, "subscriber_bridge"))
+    return bridge.subscriber_bridge(activity, regions_table(spark, base_dir), days)

@@ -73,6 +73,9 @@ JOBS: dict[str, Job] = {
     "approx_market_count_by_year": activity.approx_market_count_by_year,
     "daily_net_gain_quantiles": activity.daily_net_gain_quantiles,
     "ending_subs_forecast": activity.ending_subs_forecast,
+    "flow_outliers": activity.flow_outliers,
+    "unmapped_markets": activity.unmapped_markets,
+    "subscriber_bridge": activity.subscriber_bridge,
     # Requests.
     "request_validation": requests.request_validation,
     "requested_sections": requests.requested_sections,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subflow.functions.calendar import check_grain, parse_year
+from subflow.functions.calendar import before_year, check_grain, parse_year
 from subflow.operators import comparison, layout, rates, regions, supplied_stock
 from subflow.operators import rollforward as rf
 from subflow.schema import FLOWS, METRIC_COLUMNS
@@ -155,8 +155,10 @@ def report_long(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_matrix(spark: SparkSession, base_dir: str, grain: str = "quarter", year=2020) -> DataFrame:
     """One grain and year as a section-by-metric matrix with a column per period."""
-    check_grain(grain)
-    return layout.matrix(_report(spark, base_dir), grain, parse_year(year))
+    year = parse_year(year)
+    # Earlier rows are read for the first period's beginning stock, later ones never.
+    activity = activity_table(spark, base_dir)
+    return layout.matrix(rf.full_report(activity.where(before_year(activity, "activity_date", year + 1)), grain), grain, year)
 
 
 def section_order(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from conftest import data_root
 from subflow.operators import activity as act
+from subflow.operators import incremental
 from subflow.operators import rollforward as rf
+from subflow.plans import report, restatements
 from subflow.sources.activity import activity_table
 
 
@@ -47,3 +51,26 @@ def test_year_filtered_report_pushes_the_year(spark):
     plan = physical(rf.full_report(activity_table(spark, base()), year=2020))
     pushed = plan.split("PushedFilters:")[1].split("]")[0]
     assert "GreaterThanOrEqual(activity_date" in pushed
+
+
+def test_matrix_reads_no_later_years_and_one_grain(spark):
+    plan = physical(report.report_matrix(spark, base(), "quarter", 2020))
+    assert "LessThan(activity_date,2021-01-01T00:00)" in plan.split("PushedFilters:")[1].split("]")[0]
+
+
+def test_restated_report_joins_only_rows_that_updates_concern(spark, scratch):
+    """With joins left to sorting, all activity is aggregated first or filtered by key before any shuffle."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        activity, changes = restatements.stored_changes(spark, base(), scratch)
+        plan = physical(incremental.section_stats(activity.withColumn("sign", F.lit(1)).unionByName(changes)))
+    finally:
+        spark.conf.set(threshold, before)
+    lines = plan.split("\n")
+    joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line]
+    assert len(joins) == 1
+    # The join's larger side is what the broadcast key filter lets through.
+    side = "\n".join(lines[joins[0]:])
+    assert side.index("BroadcastHashJoin") < side.index("FileScan")

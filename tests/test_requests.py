@@ -56,3 +56,12 @@ def test_answers_equal_single_sections(spark):
         got = sorted(tuple(r)[1:] for r in answers.where(f"request_id = {rid}").collect())
         want = sorted(tuple(r) for r in rf.section(activity, grain, m, year or None).collect())
         assert got == want, rid
+
+
+def test_a_market_in_great_demand_is_answered_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(req, "SHARE_REQUESTS", 100)
+    asked = spark.createDataFrame([(i, "week", "Elm" if i % 9 else "Oak") for i in range(900)], "request_id long, grain string, market string")
+    rows = spark.createDataFrame([("week", m, 2019, p) for m in ("Elm", "Oak", "Ash") for p in range(3)], "grain string, market string, year int, period int")
+    joined = req.in_shares(asked, rows).collect()
+    assert sorted((r.request_id, r.market, r.period) for r in joined) == sorted((i, "Elm" if i % 9 else "Oak", p) for i in range(900) for p in range(3))
+    assert len({r.share for r in joined if r.market == "Elm"}) == 8 and {r.share for r in joined if r.market == "Oak"} == {0}
