@@ -83,7 +83,8 @@ def restated_changes(activity: DataFrame, winners: DataFrame) -> DataFrame:
     """
     keys = winners.select(*KEY)
     candidates = where_key_may_be_in(activity.withColumn("day", day_of("activity_date")), keys, list(KEY))
-    replaced = candidates.join(keys, list(KEY), "left_semi")
+    # Keys are unique. A semi-join would be moved below the filter and then shuffle all activity.
+    replaced = candidates.join(keys, list(KEY))
     upserts = winners.where(F.col("change") == "upsert")
     return replaced.select(*ACTIVITY_COLUMNS, F.lit(-1).alias("sign")).unionByName(upserts.select(*ACTIVITY_COLUMNS, F.lit(1).alias("sign")))
 

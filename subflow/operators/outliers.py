@@ -1,26 +1,49 @@
 """Days on which a feed's connects or disconnects are far off their usual level.
 
 Usual level and spread are medians over the calendar days before, so that one wrong day hardly moves them.
-A window holds at most one value per day, whatever the number of rows: repeats and extra rows are added up
-before it.
+Rows are added up per day first; what one task then takes at a time is one feed's days in one market, a few
+hundred per year whatever the number of rows. Window functions would sort every window anew for every row
+and flow; arrays of all windows of a series are sorted at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subflow.functions.calendar import day_of
+from subflow.functions.shipping import ship_by_value
 from subflow.schema import FLOWS
 
+ship_by_value(__name__)
+
 SERIES = ("market", "feed")
 
 
-def median_of(values: Column) -> Column:
-    """Median of an array without nulls; of an even number of values the mean of the middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
-    middle = [F.try_element_at(ordered, F.floor(at).cast("int")) for at in ((n + 1) / 2, n / 2 + 1)]
-    return (middle[0] + middle[1]) / F.lit(2.0)
+def middle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Median of each row, missing values left out, and how many values each row has."""
+    ordered, n = np.sort(windows, axis=1), (~np.isnan(windows)).sum(axis=1)  # missing values sort last
+    at = np.arange(len(windows))
+    return (ordered[at, np.maximum(n - 1, 0) // 2] + ordered[at, np.minimum(n // 2, windows.shape[1] - 1)]) / 2, n
+
+
+def _series_outliers(daily: pd.DataFrame, days: int, at_least: int, times: float) -> pd.DataFrame:
+    """Outliers of one series from its daily sums; ``place`` counts days."""
+    daily = daily.sort_values("place")
+    place = (daily["place"] - daily["place"].iloc[0]).to_numpy()
+    found = []
+    for flow in FLOWS:
+        values = daily[flow].to_numpy("float64", na_value=np.nan)
+        line = np.full(days + place[-1], np.nan)
+        line[days + place[:-1]] = values[:-1]
+        windows = np.lib.stride_tricks.sliding_window_view(line, days)[place]
+        usual, n = middle(windows)
+        spread, _ = middle(np.abs(windows - usual[:, None]))
+        far = (n >= at_least) & (np.abs(values - usual) > times * np.maximum(spread, 1))
+        found.append(daily.loc[far, [*SERIES, "day"]].assign(metric=flow, value=values[far].astype("int64"), usual=usual[far], spread=spread[far]))
+    return pd.concat(found)
 
 
 def flow_outliers(activity: DataFrame, days: int = 56, at_least: int = 28, times: float = 6.0) -> DataFrame:
@@ -31,10 +54,6 @@ def flow_outliers(activity: DataFrame, days: int = 56, at_least: int = 28, times
     """
     rows = activity.where("market is not null and activity_date is not null")
     daily = rows.groupBy(*SERIES, day_of("activity_date").alias("day")).agg(*[F.sum(c).alias(c) for c in FLOWS])
-    before = Window.partitionBy(*SERIES).orderBy(F.unix_date("day")).rangeBetween(-days, -1)
-    flows = F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value"), F.col(f"before_{c}").alias("before")) for c in FLOWS]))
-    values = daily.select("*", *[F.collect_list(c).over(before).alias(f"before_{c}") for c in FLOWS]).select(*SERIES, "day", flows)
-    levels = values.where((F.size("before") >= at_least) & F.col("value").isNotNull()).withColumn("usual", median_of(F.col("before")))
-    spreads = levels.withColumn("spread", median_of(F.transform("before", lambda v: F.abs(v - F.col("usual")))))
-    far = F.abs(F.col("value") - F.col("usual")) > times * F.greatest("spread", F.lit(1.0))
-    return spreads.where(far).select(*SERIES, "day", "metric", "value", "usual", "spread")
+    return daily.withColumn("place", F.unix_date("day")).groupBy(*SERIES).applyInPandas(
+        lambda series: _series_outliers(series, days, at_least, times),
+        "market string, feed string, day date, metric string, value long, usual double, spread double")

@@ -73,4 +73,5 @@ def test_restated_report_joins_only_rows_that_updates_concern(spark, scratch):
     assert len(joins) == 1
     # The join's larger side is what the broadcast key filter lets through.
     side = "\n".join(lines[joins[0]:])
-    assert side.index("BroadcastHashJoin") < side.index("FileScan")
+    assert side.index("BroadcastHashJoin") < side.index("FileScan parquet")
+    assert "Exchange" not in side[side.index("BroadcastHashJoin"):side.index("FileScan parquet")]
