@@ -308,6 +308,52 @@ SCHEMAS = {
         "total_disconnects bigint, post_install_returns bigint, disconnects bigint, "
         "total_subscribers bigint"
     ),
+    "supplied_stock_report": (
+        "grain string, is_total boolean, market string, year int, period int, beginning_subs "
+        "bigint, new_subscriptions bigint, self_install bigint, professional_install bigint, "
+        "total_disconnects bigint, post_install_returns bigint, disconnects bigint, net_gain "
+        "bigint, total_subscribers bigint"
+    ),
+    "year_over_year_report": (
+        "grain string, is_total boolean, market string, year int, period int, new_subscriptions"
+        " bigint, prior_new_subscriptions bigint, total_disconnects bigint, "
+        "prior_total_disconnects bigint, net_gain bigint, prior_net_gain bigint, "
+        "total_subscribers bigint, prior_total_subscribers bigint, subscriber_growth double"
+    ),
+    "region_report": (
+        "grain string, level string, region string, market string, year int, period int, "
+        "beginning_subs bigint, new_subscriptions bigint, self_install bigint, "
+        "professional_install bigint, total_disconnects bigint, post_install_returns bigint, "
+        "disconnects bigint, net_gain bigint, total_subscribers bigint"
+    ),
+    "market_workbooks": (
+        "is_total boolean, market string, weeks int, months int, quarters int, content binary"
+    ),
+    "flow_outliers": (
+        "market string, feed string, day date, metric string, value bigint, usual double, "
+        "spread double"
+    ),
+    "unmapped_markets": (
+        "market string, canonical string, rows bigint, candidates bigint, proposed_name string,"
+        " proposed_region string"
+    ),
+    "subscriber_bridge": (
+        "grain string, year int, period int, beginning_subs bigint, connects bigint, "
+        "disconnects bigint, joined_subs bigint, left_subs bigint, repeated_subs bigint, "
+        "unexplained bigint, total_subscribers bigint"
+    ),
+    "report_revisions": (
+        "cutoff date, is_total boolean, market string, year int, period int, status string, "
+        "new_subscriptions bigint, total_disconnects bigint, total_subscribers bigint"
+    ),
+    "closed_month_ledger": (
+        "is_total boolean, market string, year int, month int, metric string, booked bigint, "
+        "adjustment bigint"
+    ),
+    "workbook_report": (
+        "sheet string, section_order int, section string, is_total boolean, market string, year"
+        " int, period int, metric_order int, metric string, value bigint"
+    ),
 }
 
 
