@@ -11,8 +11,9 @@ them. The lists are not expanded into all pairs:
 3. Where members of a list are then still in different groups, each member outside of the list's
    largest group is compared with the members of other groups. This finds the remaining links.
 
-A comparison first estimates the similarity from the sketch of the union and then confirms it on the
-full sets. For texts of up to k shingles the lists miss no link; for longer ones the allowance for
+Most texts that meet in a list do so by chance. A signature tells them apart without their texts: the
+hash values are dealt to 128 bins, and one bit tells of the smallest value in each. Pairs that pass are
+estimated from the sketch of the union and then confirmed on the full sets. For texts of up to k shingles the lists miss no link; for longer ones the allowance for
 chance is five standard deviations: at the threshold itself, about one link in a million is missed.
 """
 
@@ -38,6 +39,9 @@ SIZE_STEP = 0.96
 #: Counters for how many sketches retain a value; values share counters, so their number is fixed.
 COUNTERS = 1 << 21
 _COUNTER_BLOCKS = 32
+#: Bins of a signature; two columns of 64 bits tell which are filled, two hold a bit of each bin's smallest value.
+BINS = 128
+SIGNATURE = ("filled_0", "filled_1", "bits_0", "bits_1")
 _WORDS = alphabet(WHITE_SPACE, lower=True)
 
 
@@ -52,17 +56,30 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(rows[new], np.arange(len(column) + 1))
 
 
+def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The signature of each row of shingle sets, in four columns of 64 bits."""
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    # Sets are in ascending order: the first value of a bin, told by its low bits, is its smallest.
+    cells, first = np.unique(rows * BINS + (hashes % np.uint64(BINS)).astype(np.int64), return_index=True)
+    table = np.zeros((2, len(offsets) - 1, BINS), np.uint8)
+    table[0].flat[cells] = 1
+    table[1].flat[cells] = (hashes[first] >> np.uint64(7)) & np.uint64(1)
+    return np.packbits(table, axis=2).view(np.int64).transpose(1, 0, 2).reshape(-1, 4)
+
+
 def _sketches(documents: DataFrame, size: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             hashes, offsets = shingle_sets(batch.column("text"), size)
             sets = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            signs = signatures(hashes, offsets)
             yield pa.record_batch({
                 "doc": batch.column("doc"), "n": pa.array(np.diff(offsets), pa.int64()),
                 "same": pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                "sketch": pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary())})
+                "sketch": pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary())}
+                | {c: pa.array(signs[:, i]) for i, c in enumerate(SIGNATURE)})
 
-    return documents.mapInArrow(sketch, "doc long, n long, same binary, sketch binary")
+    return documents.mapInArrow(sketch, "doc long, n long, same binary, sketch binary, " + ", ".join(f"{c} long" for c in SIGNATURE))
 
 
 def _retained(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -142,6 +159,20 @@ def _possible(share: float, a: str, b: str) -> Column:
     return in_size & (F.least(_left(a), _left(b)) >= _needed(share, n_a, n_b))
 
 
+def _resembling(share: float, a: str, b: str) -> Column:
+    """Whether two signatures leave it possible that their texts are similar enough.
+
+    A bin filled on one side only differs for certain; of bins that are filled differently on both sides,
+    the bits show every other one.
+    """
+    def ones(combined: str) -> Column:
+        return sum(F.expr(f"bit_count({combined.format(a=a, b=b, i=i)})") for i in (0, 1))
+
+    filled = ones("{a}.filled_{i} | {b}.filled_{i}")
+    differ = ones("{a}.filled_{i} ^ {b}.filled_{i}") + 2 * ones("({a}.bits_{i} ^ {b}.bits_{i}) & {a}.filled_{i} & {b}.filled_{i}")
+    return differ <= (1 - share) * filled + ALLOWANCE * F.sqrt(2 * (1 - share) * filled)
+
+
 def _by_size(rows: DataFrame, share: float) -> DataFrame:
     """A row for each class of sizes that a member's partners can have, with its own class.
 
@@ -185,8 +216,10 @@ def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs, given as a written table, whose full shingle sets are similar enough."""
+    texts = _texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -228,22 +261,28 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     chosen = several.groupBy("value").agg(F.min("own").alias("low"), F.min_by("own", F.xxhash64("own.doc", "value")).alias("any"))
     shared = write_and_reload(several.join(chosen, "value"), f"{folder}/shared")
     near = [_pairs(shared.where((F.col("own.doc") != F.col(f"{x}.doc")) & _possible(share, "own", x)), "own", x) for x in ("low", "any")]
-    pairs = write_and_reload(near[0].union(near[1]).distinct(), f"{folder}/pairs")
-    texts = write_and_reload(_texts(documents, shared.select("own.doc").distinct()), f"{folder}/texts")
-    links = write_and_reload(_confirmed(pairs, texts, size, percent), f"{folder}/links")
+    signs = firsts.join(sketches.select("doc", F.struct(*SIGNATURE).alias("sign")), "doc").groupBy("doc").agg(F.min("sign").alias("sign"))
+    signs = write_and_reload(signs, f"{folder}/signatures")
+    pairs = near[0].union(near[1]).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(signs.select(F.col("doc").alias(side), F.col("sign").alias(f"sign_{side}")), side)
+    pairs = write_and_reload(pairs.where(_resembling(share, "sign_a", "sign_b")).select("a", "b"), f"{folder}/pairs")
+    links = write_and_reload(_confirmed(pairs, documents, size, percent), f"{folder}/links")
 
     grouped = components(links).withColumnRenamed("node", "doc")
     rows = shared.select("value", "own", F.col("own.doc").alias("doc")).join(grouped, "doc", "left")
     rows = rows.select("value", "own", F.coalesce("component", "doc").alias("component"))
     counted = rows.groupBy("value", "component").agg(F.count("own").alias("members"))
     mixed = counted.groupBy("value").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("members").alias("groups"))
-    rows = write_and_reload(_by_size(rows.join(mixed.where("groups > 1"), "value").drop("groups"), share), f"{folder}/mixed")
+    rows = rows.join(mixed.where("groups > 1"), "value").drop("groups").withColumn("doc", F.col("own.doc")).join(signs, "doc").drop("doc")
+    rows = write_and_reload(_by_size(rows, share), f"{folder}/mixed")
     apart = rows.where("component <> largest").join(
-        rows.select("value", F.col("partner").alias("size"), F.col("size").alias("partner"), F.col("own").alias("other"),
+        rows.select("value", F.col("partner").alias("size"), F.col("size").alias("partner"), F.col("own").alias("other"), F.col("sign").alias("other_sign"),
                     F.col("component").alias("other_component")), ["value", "size", "partner"])
-    apart = apart.where((F.col("component") != F.col("other_component")) & _possible(share, "own", "other"))
+    apart = apart.where((F.col("component") != F.col("other_component")) & _possible(share, "own", "other") & _resembling(share, "sign", "other_sign"))
     rest = _pairs(apart, "own", "other").join(pairs, ["a", "b"], "left_anti")
-    more = write_and_reload(_confirmed(rest, texts, size, percent), f"{folder}/more")
+    rest = write_and_reload(rest, f"{folder}/rest")
+    more = write_and_reload(_confirmed(rest, documents, size, percent), f"{folder}/more")
 
     grouped = components(links.union(more)).withColumnRenamed("node", "first")
     classes = classes.join(grouped, "first", "left").select("same", F.coalesce("component", "first").alias("component"))
