@@ -35,7 +35,7 @@ from subflow.session import run_folder, write_and_reload
 SKETCH = 256
 ALLOWANCE = 5.0
 #: Sizes in one class differ by this factor at most.
-SIZE_STEP = 0.96
+SIZE_STEP = 0.85
 #: Counters for how many sketches retain a value; values share counters, so their number is fixed.
 COUNTERS = 1 << 21
 _COUNTER_BLOCKS = 32
@@ -181,7 +181,7 @@ def _by_size(rows: DataFrame, share: float) -> DataFrame:
     step = float(-np.log(SIZE_STEP))
     n = F.col("own.n")
     kind = lambda size: F.floor(F.log(size) / step)
-    rows = rows.select("*", kind(n).alias("size"), F.explode(F.sequence(kind(n * share) - 1, kind(n / share) + 1)).alias("partner"))
+    rows = rows.select("*", kind(n).alias("size"), F.explode(F.sequence(kind(n * (share - 1e-9)), kind(n / (share - 1e-9)))).alias("partner"))
     ends = [F.exp((F.col("partner") + i) * step) for i in (0, 1)]
     return rows.where(_left("own") >= F.least(*(_needed(share, n.cast("double"), end) for end in ends)))
 
