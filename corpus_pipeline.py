@@ -25,7 +25,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the latest policy."""
-    return quality_rules.ledger(docs).where(quality_rules.passes()).select(*docs.columns)
+    # The whole row travels as one column, so that none of its own is taken for a measurement.
+    rows = quality_rules.ledger(docs.select("text", F.struct("*").alias("document")))
+    return rows.where(quality_rules.passes()).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
