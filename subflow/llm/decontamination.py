@@ -2,7 +2,8 @@
 
 A phrase is a run of so many words of a benchmark item; an item with fewer words is one phrase. Each
 few megabytes of documents get an FM-index of their own, in which all phrases are looked up. Phrases
-reach the tasks in blocks of bounded size; a benchmark of several blocks takes as many passes.
+reach the tasks in blocks of bounded size; a benchmark of several blocks takes as many passes over the
+whole texts, each written to the shared folder before the next.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from subflow.llm.phrase_index import PhraseIndex
 from subflow.llm.words import Words, alphabet, hash_words, shingles, text_bytes, text_slices
+from subflow.session import run_folder, write_and_reload
 
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 20_000_000
 _BETWEEN = bytes(b for b in range(128) if not chr(b).isalnum())
 _WORDS = alphabet(_BETWEEN, lower=True)
+_NO_PASSAGES = "cast(array() as array<struct<item: bigint, first: bigint, end: bigint>>)"
 
 
 class Phrases(NamedTuple):
@@ -112,28 +115,59 @@ def covered(rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.nd
 
 
 def _blocks(items: DataFrame, item_id: str, text: str, window: int) -> Iterator[Phrases]:
-    """Phrases of all items with an id and a text, a bounded number of characters at a time."""
+    """Phrases of all items with an id and a text, a bounded number of characters at a time; one empty block if there are none."""
     items = items.where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).select(F.col(item_id).alias("id"), F.col(text).alias("text"))
-    ids, texts, size = [], [], 0
+    ids, texts, size, full = [], [], 0, 0
     for row in items.toLocalIterator():
         ids.append(row.id)
         texts.append(row.text)
         size += len(row.text)
         if size >= BLOCK_CHARS:
             yield phrases_of(ids, texts, window)
-            ids, texts, size = [], [], 0
-    if ids:
+            ids, texts, size, full = [], [], 0, full + 1
+    if ids or not full:
         yield phrases_of(ids, texts, window)
 
 
-def _pass(documents: DataFrame, phrases: Phrases, text: str, schema, change: Callable[[pa.RecordBatch, Words, Hits], pa.RecordBatch]) -> DataFrame:
-    sent = documents.sparkSession.sparkContext.broadcast(tuple(phrases))
+def _listed(column: pa.Array) -> Hits:
+    """The passages that a column of lists holds."""
+    rows = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
+    return Hits(rows, *(x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten()))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
-            yield change(batch, *find(batch.column(text), Phrases(*sent.value)))
 
-    return documents.mapInArrow(search, schema)
+def _lists(hits: Hits, n_rows: int) -> pa.Array:
+    """A column of lists that holds these passages."""
+    rows, *spans = (x[np.argsort(hits.rows, kind="stable")] for x in hits)
+    offsets = pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in spans], ["item", "first", "end"]))
+
+
+def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    place = batch.schema.get_field_index(name)
+    return batch.set_column(place, name, values.cast(batch.schema.field(place).type))
+
+
+def _search(rows: DataFrame, blocks: Iterator[Phrases], text: str, passages: str,
+            finish: Callable[[pa.RecordBatch, Words, Hits], pa.RecordBatch]) -> DataFrame:
+    """Look every block up in the texts as they came; ``finish`` gets each batch with the passages of all blocks."""
+    context, schema = rows.sparkSession.sparkContext, rows.schema
+
+    def one_pass(phrases: Phrases, last: bool) -> DataFrame:
+        sent = context.broadcast(tuple(phrases))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, text):
+                words, found = find(batch.column(text), Phrases(*sent.value))
+                hits = Hits(*map(np.concatenate, zip(_listed(batch.column(passages)), found, strict=True)))
+                yield finish(batch, words, hits) if last else _with(batch, passages, _lists(hits, batch.num_rows))
+
+        return rows.mapInArrow(search, schema)
+
+    phrases = next(blocks)
+    for following in blocks:
+        rows = write_and_reload(one_pass(phrases, last=False), run_folder(rows.sparkSession, "passages"))
+        phrases = following
+    return one_pass(phrases, last=True)
 
 
 def find_passages(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -144,32 +178,28 @@ def find_passages(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     the case of A-Z. A null or empty text has no words and no passages; items without words or
     without an id are in no document.
     """
-    none = F.expr("cast(array() as array<struct<item: bigint, first: bigint, end: bigint>>)")
-    found = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"), none.alias("passages"))
-    schema = found.withColumn("more", none).schema
+    def count(batch: pa.RecordBatch, words: Words, hits: Hits) -> pa.RecordBatch:
+        counted = _with(batch, "n_words", pa.array(np.diff(words.offsets), pa.int64()))
+        nothing = pa.nulls(batch.num_rows, batch.schema.field("text").type)
+        return _with(_with(counted, "passages", _lists(hits, batch.num_rows)), "text", nothing)
 
-    def add(batch: pa.RecordBatch, words: Words, hits: Hits) -> pa.RecordBatch:
-        spans = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (hits.items, hits.first, hits.end)], ["item", "first", "end"])
-        offsets = pa.array(np.searchsorted(hits.rows, np.arange(batch.num_rows + 1)), pa.int32())
-        columns = [batch.column("doc_id"), batch.column("text"), pa.array(np.diff(words.offsets), pa.int64()), batch.column("passages"),
-                   pa.ListArray.from_arrays(offsets, spans)]
-        return pa.RecordBatch.from_arrays(columns, schema.names)
-
-    for phrases in _blocks(items, item_id, text, window):
-        found = _pass(found, phrases, "text", schema, add).withColumn("passages", F.concat("passages", "more")).drop("more")
-    return found.drop("text")
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(None).cast("long").alias("n_words"),
+                            F.expr(_NO_PASSAGES).alias("passages"))
+    return _search(rows, _blocks(items, item_id, text, window), "text", "passages", count).drop("text")
 
 
 def remove_passages(documents: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", window: int = 10) -> DataFrame:
     """The documents without the words of benchmark passages; a line break takes the place of each.
 
-    Other columns, and texts without a passage, stay as they are.
+    Passages that overlap or touch are cut as one. Other columns, and texts without a passage, stay as they are.
     """
+    # Longer than any column's name, so none is replaced.
+    passages = "passages".ljust(max(map(len, documents.columns)) + 1, "_")
+
     def cut(batch: pa.RecordBatch, words: Words, hits: Hits) -> pa.RecordBatch:
-        texts = batch.column(text).to_pylist() if len(hits.rows) else []
-        if not texts:
+        if not len(hits.rows):
             return batch
-        base, begins = words.offsets, text_bytes(batch.column(text))[1]
+        texts, base, begins = batch.column(text).to_pylist(), words.offsets, text_bytes(batch.column(text))[1]
         rows, first, end = covered(hits.rows, hits.first, hits.end)
         for row in np.unique(rows):
             raw, pieces, at = texts[row].encode(), [], 0
@@ -177,12 +207,10 @@ def remove_passages(documents: DataFrame, items: DataFrame, text: str = "text",
                 pieces.append(raw[at : words.starts[base[row] + first[i]] - begins[row]])
                 at = words.ends[base[row] + end[i] - 1] - begins[row]
             texts[row] = b"\n".join([*pieces, raw[at:]]).decode()
-        place = batch.schema.get_field_index(text)
-        return batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+        return _with(batch, text, pa.array(texts, pa.string()))
 
-    for phrases in _blocks(items, item_id, text, window):
-        documents = _pass(documents, phrases, text, documents.schema, cut)
-    return documents
+    rows = documents.withColumn(passages, F.expr(_NO_PASSAGES))
+    return _search(rows, _blocks(items, item_id, text, window), text, passages, cut).drop(passages)
 
 
 def summarise(found: DataFrame) -> DataFrame:
@@ -191,9 +219,7 @@ def summarise(found: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("passages")
-            rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
-            item, first, end = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+            rows, item, first, end = _listed(batch.column("passages"))
             in_row, start, stop = covered(rows, first, end)
             hit = np.bincount(in_row, stop - start, batch.num_rows).astype(np.int64)
             pairs = np.unique(np.stack([rows, item], axis=1), axis=0)

@@ -26,10 +26,20 @@ ASIDE = frozenset("head title script style noscript template nav footer aside fo
 #: Elements that stand in the text without breaking its line.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end an open paragraph, as its end tag may be left out.
+ENDS_PARAGRAPH = frozenset("""address article aside blockquote center details dialog dir div dl dt dd fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul""".split())
+#: Other elements without an end tag, by the elements that end them.
+ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "caption", "colgroup", "thead", "tbody", "tfoot"}),
+}
+#: Elements whose content ends nothing outside of them.
+SCOPES = frozenset("ul ol menu dl table select button object template".split())
 #: Words in a class, id or role that tell other parts of a page from the article.
 NAMED_ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
-    r"sidebar|nav|navbar|navigation|menu|breadcrumbs?|masthead|footer|share|sharing|social|related|recommended|comments?|commentlist|"
+    r"sidebar|nav|navbar|navigation|menu|breadcrumbs?|masthead|footer|share|sharing|social|related|recommended|teasers?|comments?|commentlist|"
     r"disqus|replies|respond|login|search|widget|pagination|complementary|contentinfo)(?=$|[\s_-])", re.IGNORECASE)
 
 
@@ -48,14 +58,29 @@ class _Lines(HTMLParser):
             self.lines.append((line, self.unlinked, self.main))
         self.parts, self.unlinked = [], 0
 
+    def end_implied(self, tag: str) -> None:
+        """Close the open elements that a start tag ends."""
+        ended = ENDS.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
+        for i in range(len(self.open) - 1, 0, -1) if ended else ():
+            if self.open[i][0] in SCOPES:
+                break
+            if self.open[i][0] in ended:
+                del self.open[i:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
+            self.end_implied(tag)
         if tag in VOID:
             return
         _, aside, main, link = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        aside = aside or tag in ASIDE or (tag == "header" and not main) or (tag not in ("html", "body", "article", "main") and bool(NAMED_ASIDE.search(names)))
+        if tag == "article" and not main:
+            # The article itself may have a class such as "has-comments".
+            named = any(map(NAMED_ASIDE.fullmatch, names.split()))
+        else:
+            named = tag not in ("html", "body", "main") and bool(NAMED_ASIDE.search(names))
+        aside = aside or tag in ASIDE or (tag == "header" and not main) or named
         self.open.append((tag, aside, main or tag in ("article", "main"), link or tag == "a"))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

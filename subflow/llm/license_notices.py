@@ -46,9 +46,12 @@ NOTICES = {
     "ISC": (*_named("ISC License"),
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that",
             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that"),
-    "BSD-2-Clause": _named("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    # What all BSD licenses begin with; the passage behind the second condition tells them apart.
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
+    "BSD-2-Clause": ("materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
+                     *_named("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License")),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "contributors may be used to endorse or promote products derived from this software without specific prior written permission. THIS SOFTWARE",
         *_named("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
     ),
     "GPL-2.0": (*_gnu("GNU General Public License", "2"), "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),

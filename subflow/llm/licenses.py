@@ -5,8 +5,8 @@ quarter of that length. Each band is the smallest value of the window's shingles
 function, and equal bands retrieve the notice. A notice's band is the value of one of its shingles,
 so only windows around such a shingle are worked out; no other window could have that band. With
 ``BANDS`` bands, a window whose shingles are to 80 % those of the notice is missed once in 390,000
-times. A retrieved notice counts if enough of its shingles are there. Everything here is built-in
-column functions.
+times. A retrieved notice counts if enough of its shingles are there. SPDX tags, which are shorter than
+a shingle, are read exactly. Everything here is built-in column functions.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from subflow.llm.quality_rules import let
 SHINGLE, BANDS, CONTAINED = 5, 8, 0.8
 #: Notices in one scan at most: the catalogue is part of the query.
 MOST_NOTICES = 500
+_SPDX_NAME = r"\(*[\w.+-]*[\w+]\)*"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)"
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -35,6 +37,13 @@ def _shingles(text: Column) -> Column:
     return let(words, hashes)
 
 
+def _tagged(text: Column) -> Column:
+    """Licenses in SPDX tags, without exceptions and without "only" or "or later"."""
+    tags = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SPDX_TAG), F.lit(1))
+    names = lambda tag: F.split(F.regexp_replace(tag, r"[ \t]+WITH[ \t]+\S+|-only\b|-or-later\b|[+()]", ""), r"[ \t]+(?:AND|OR)[ \t]+")
+    return F.flatten(F.transform(tags, names))
+
+
 def _lowest(shingles: Column, band: Column) -> Column:
     """The shingle with the smallest value under the hash function of a band."""
     return F.array_min(F.transform(shingles, lambda s: F.struct(F.xxhash64(s, band).alias("value"), s.alias("shingle"))))["shingle"]
@@ -52,7 +61,7 @@ def _entries(known: DataFrame) -> list[Row]:
 
 
 def find_notices(documents: DataFrame, known: DataFrame, text: str = "text", licenses: str = "licenses") -> DataFrame:
-    """Add the sorted names of all notices in each text.
+    """Add the sorted names of all licenses that each text has a notice or an SPDX tag of.
 
     ``known`` has ``license`` and ``notice``; a license can have several. A notice of fewer than ``SHINGLE``
     words is found only where it is the whole text. Texts without words have no notices, and notices without
@@ -61,7 +70,7 @@ def find_notices(documents: DataFrame, known: DataFrame, text: str = "text", lic
     entries = _entries(known)
     rows = documents.drop(licenses)
     if not entries:
-        return rows.withColumn(licenses, F.expr("cast(array() as array<string>)"))
+        return rows.withColumn(licenses, F.array_sort(F.array_distinct(_tagged(F.col(text)))))
     # One expression as text: thousands of columns would take minutes to put together.
     catalogue = F.expr("array(" + ", ".join(
         f"named_struct('license', cast(X'{e.license.encode().hex()}' as string), 'band', {e.band}, 'length', {e.length}, 'step', {max(1, e.length // 4)}, "
@@ -85,6 +94,6 @@ def find_notices(documents: DataFrame, known: DataFrame, text: str = "text", lic
             same = F.filter(catalogue, lambda e: e["shingle"] == F.get(shingles, i))
             return F.transform(F.filter(same, lambda e: retrieved(e) & contained(e)), lambda e: e["license"])
 
-        return F.array_sort(F.array_distinct(F.flatten(F.transform(places, at))))
+        return F.array_sort(F.array_distinct(F.concat(F.flatten(F.transform(places, at)), _tagged(F.col(text)))))
 
     return rows.withColumn(licenses, let(_shingles(F.col(text)), scan))

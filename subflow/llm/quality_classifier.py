@@ -54,13 +54,13 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_examples: i
                         size=SETTINGS.slots + 1)
 
 
-def score_quality(documents: DataFrame, model: np.ndarray) -> DataFrame:
-    """Add ``score``, the probability of good quality, to every document.
+def score_quality(documents: DataFrame, model: np.ndarray, name: str = "score") -> DataFrame:
+    """Add a column with the probability of good quality, to every document.
 
     Null and empty texts get the model's score for a text without words; without a model, every
-    text gets 0.5. An input column named ``score`` is replaced.
+    text gets 0.5. An input column of that name is replaced.
     """
-    kept = [c for c in documents.columns if c != "score"]
+    kept = [c for c in documents.columns if c != name]
     weights = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +68,7 @@ def score_quality(documents: DataFrame, model: np.ndarray) -> DataFrame:
         for batch in text_slices(batches, "text"):
             rows, slots, values = ngrams(batch.column("text"))
             sums = np.bincount(rows, w[slots] * values, batch.num_rows) + w[-1]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(linear.probability(sums))], [*kept, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(linear.probability(sums))], [*kept, name])
 
-    schema = documents.select(*kept).withColumn("score", F.lit(0.0)).schema
+    schema = documents.select(*kept).withColumn(name, F.lit(0.0)).schema
     return documents.select(*kept).mapInArrow(score, schema)

@@ -90,12 +90,12 @@ def ledger(documents: DataFrame, text: str = "text") -> DataFrame:
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _repeated_words(w).cast("long").alias("n_repeat_words")))
     rows = documents.select(
-        *others, measured.alias("_words"), _duplicate_lines(whole).alias("_lines"),
+        *others, measured.alias("n_words"), _duplicate_lines(whole).alias("n_lines"),
         _count(whole, r"[^#*$%&|<>]+").alias("n_symbols"), _count(whole, "[^A-Z]+").alias("n_capitals"),
         _count(whole, "[^!]+").alias("n_exclamations"))
     rows = rows.select(
-        *others, "_words.n_words", "_words.word_chars", "n_symbols", F.col("_lines.n").alias("n_lines"),
-        F.col("_lines.dup").alias("n_dup_lines"), "_words.n_repeat_words", "n_capitals", "n_exclamations")
+        *others, "n_words.n_words", "n_words.word_chars", "n_symbols", F.col("n_lines.n").alias("n_lines"),
+        F.col("n_lines.dup").alias("n_dup_lines"), "n_words.n_repeat_words", "n_capitals", "n_exclamations")
     failures = sum((F.when(failed(), F.lit(1 << i)).otherwise(0) for i, failed in enumerate(f for f in RULES.values())), F.lit(0))
     return rows.withColumn("failures", failures.cast("long"))
 

@@ -59,6 +59,6 @@ def judge(urls: DataFrame, entries: DataFrame, url: str = "url") -> DataFrame:
     forms = forms.withColumn("key", F.xxhash64("rule"))
     hits = forms.mapInArrow(may_be_listed, forms.schema).join(entries, "rule")
     longest = F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "rule"))
-    found = hits.groupBy("host", "path").agg(longest.alias("best"))
+    found = hits.groupBy("host", "path").agg(longest.alias("best")).select("host", "path", "best.*")
     return rows.join(found, ["host", "path"], "left").select(
-        *rows.columns, F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(UNLISTED)).alias("verdict"))
+        *rows.columns, "rule", F.coalesce("verdict", F.lit(UNLISTED)).alias("verdict"))

@@ -153,6 +153,32 @@ def test_passages_equal_brute_force_and_are_cut(spark):
     assert cut.first().text == "Before it. \n. After it."
 
 
+@pytest.mark.parametrize("block", [1, 10**6])
+def test_passages_do_not_depend_on_the_size_of_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+    docs = spark.createDataFrame([(1, "x a b c d e f g y", "kept"), (2, None, None), (3, "p q", "kept")], "doc_id long, text string, passages string")
+    items = spark.createDataFrame([(1, "a b c d e"), (2, "d e f g"), (3, None)], "item_id long, text string")
+    cut = decontamination.remove_passages(docs, items, window=4)
+    assert sorted(map(tuple, cut.collect())) == [(1, "x \n y", "kept"), (2, None, None), (3, "p q", "kept")]
+    found = decontamination.summarise(decontamination.find_passages(docs, items, window=4)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit, sorted(r["items"])) for r in found) == [(1, 9, 7, [1, 2]), (2, 0, 0, []), (3, 2, 0, [])]
+
+
+def test_words_are_counted_without_benchmark_items(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "")], "doc_id long, text string")
+    for items in ([], [(1, None)], [(1, " ")]):
+        found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+        assert {r.doc_id: (r.n_words, r.passages) for r in found} == {1: (2, []), 2: (0, [])}
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    rows = spark.createDataFrame([("http://a.com/x", "one two two", 1, 2, 3)], "url string, text string, best int, _words int, _lines int")
+    judged = url_filter.judge(rows, spark.createDataFrame([("a.com/", "block")], "rule string, verdict string")).first()
+    measured = quality_rules.ledger(rows).first()
+    assert (judged.best, judged.rule, judged.verdict) == (1, "a.com/", "block")
+    assert (measured._words, measured._lines, measured.n_words, measured.n_lines) == (2, 3, 3, 1)
+
+
 def test_language_model_probabilities_add_up_to_one(spark):
     model = language_model.train(spark.createDataFrame([("a b a c a b",), ("b b a",), (None,), ("c a b d",)], "text string"))
     tokens, _ = language_model.tokens(pa.array(["a b c d unknown"]))
@@ -170,6 +196,17 @@ def test_article_without_the_rest_of_the_page():
     assert html_text.main_text(plain) == ("Long text of an article. " * 9).strip()
 
 
+def test_elements_without_end_tags_end_as_in_browsers():
+    assert html_text.main_text("<article><p class='ad'>Buy now<p>First real paragraph.<p>Second</article>") == "First real paragraph.\nSecond"
+    rows = "<article><table><tr><td class=promo>Buy<td>Cell<tr><td>Next</table><ul><li class=share>Share<li>Item<ul><li>Inner</ul></ul></article>"
+    assert html_text.main_text(rows) == "Cell\nNext\nItem\nInner"
+
+
+def test_comments_and_teasers_are_no_articles():
+    page = "<article class='post has-comments'><p>Text.<article class='user-comment'>First!</article></article><article class='comment'>Second!</article>"
+    assert html_text.main_text(page + "<article class='teaser related'>Read on</article>") == "Text."
+
+
 def test_short_lines_do_not_cut_an_unmarked_article():
     lines = [f"{i}" * size for i, size in enumerate((200, 200, 10, 10, 10, 200, 300))]
     page = "<div><a>Home</a></div>" + "".join(f"<p>{line}</p>" for line in lines[:5]) + "<p><a>Source</a></p>" + "".join(f"<p>{line}</p>" for line in lines[5:])
@@ -178,9 +215,24 @@ def test_short_lines_do_not_cut_an_unmarked_article():
 
 def test_notices_are_found_inside_of_texts(spark):
     rows = [(1, "Some text here. " * 30 + "Released under the MIT License. " + "More of it. " * 30), (2, "the License of an Apache, version 2"),
-            (3, licenses.NOTICES["BSD-3-Clause"][0].upper())]
+            (3, licenses.NOTICES["BSD"][0].upper())]
     found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licenses.notices(spark)).collect()
-    assert {r.doc_id: r.licenses for r in found} == {1: ["MIT"], 2: [], 3: ["BSD-3-Clause"]}
+    assert {r.doc_id: r.licenses for r in found} == {1: ["MIT"], 2: [], 3: ["BSD"]}
+
+
+def test_conditions_and_tags_tell_licenses_apart(spark):
+    opening, ending = licenses.NOTICES["BSD"][0] + """:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+       in the documentation and/or other materials provided with the distribution.
+    """, """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    third = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+       derived from this software without specific prior written permission. """
+    expected = {opening + ending: ["BSD", "BSD-2-Clause"], opening + third + ending: ["BSD", "BSD-3-Clause"],
+                "// SPDX-License-Identifier: Apache-2.0\nint x;": ["Apache-2.0"], "SPDX-License-Identifier: MIT.": ["MIT"],
+                "# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR MIT and more": ["GPL-2.0", "MIT"]}
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert {r.text: r.licenses for r in licenses.find_notices(texts, licenses.notices(spark)).collect()} == expected
 
 
 def test_every_wording_names_its_license_only(spark):
