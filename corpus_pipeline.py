@@ -20,7 +20,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents that the quality classifier rejects."""
     tables = [spark.read.parquet(table_path(sf_dir, name)) for name in ("documents", "labels")]
     model = quality_classifier.train_quality_model(*tables)
-    return quality_classifier.score_quality(docs, model).where(F.col("score") >= quality_classifier.KEEP_FROM).select(*docs.columns)
+    # Longer than any column's name, so none is replaced.
+    score = "score".ljust(max(map(len, docs.columns)) + 1, "_")
+    return quality_classifier.score_quality(docs, model, score).where(F.col(score) >= quality_classifier.KEEP_FROM).drop(score)
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
