@@ -1,10 +1,12 @@
-"""An interpolated modified Kneser-Ney model over word pairs, as sorted arrays of hashes on shared disk.
+"""An interpolated modified Kneser-Ney model over runs of words, as sorted arrays of hashes on shared disk.
 
-Tasks count the n-grams of their texts and send sorted arrays to the part that each n-gram belongs
-to. The task of a part adds them up and writes one sorted array file. While scoring, workers map the
-files into memory and look up the distinct n-grams of a few megabytes of text at a time, so they read
-the pages they need and hold no copy. No n-gram is dropped, and the model grows with the corpus; its
-parts are as many as ``spark.sql.shuffle.partitions``, and a task holds one part at a time.
+Tasks count the distinct n-grams of a few megabytes of text and send them to the part that the words
+before the last one belong to. The task of a part adds them up, writes them as sorted array files, and
+sends on what the next shorter n-grams need: how many different words stand before each. While scoring,
+workers map the files into memory and look up the distinct n-grams of a few megabytes of text at a time.
+No n-gram is dropped, and the model and its number of parts grow with the corpus.
+
+Beginnings that hold a large share of all words are found first. Their n-grams are spread over all parts.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import urlparse
 from urllib.request import url2pathname
@@ -25,29 +27,39 @@ from pyspark.sql import functions as F
 from subflow.llm.words import WHITE_SPACE, alphabet, hash_words, mixed, text_slices
 from subflow.session import run_folder
 
+#: Words in the longest n-grams.
+ORDER = 3
+#: A beginning is spread over all parts from one in so many words on.
+SPREAD_FROM = 500
+#: Words of text for each part of the model, beyond the session's number of shuffle partitions.
+PART_WORDS = 4_000_000
 _WORDS = alphabet(WHITE_SPACE, lower=True)
 #: Hashes of what stands before and after a text.
 _START, _END = np.uint64(1), np.uint64(2)
-_LOW = np.uint64(0xFFFFFFFF)
-#: A frequent first word's pairs are spread over so many parts.
-_SPREAD = np.uint64(7)
-#: Per table: how many counts each key has. Words: occurrences. Pairs: occurrences. Contexts: occurrences,
-#: and followers seen once, twice, more often. Followers: distinct words before the word.
-TABLES = {"words": 1, "pairs": 1, "contexts": 4, "followers": 1}
-_ROW = "name string, part int, n long, packed binary"
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_ROW = "name string, part int, n long, distinct long, packed binary"
 
 
 class Model(NamedTuple):
-    """Where the files are, the number of parts, and totals over all of them."""
+    """Where the files are, which there are, and totals over all of them.
+
+    Tables: ``words``, how often each occurs; ``grams n``, how often each n-gram occurs or, below the
+    longest, how many words stand before it; ``contexts n`` and ``spread n``, for the words before the last
+    of an n-gram, the sum of its counts and how many of them are 1, 2 and more. Contexts with a single
+    n-gram seen once are not stored: they are known from the shorter n-grams.
+    """
 
     folder: str
+    order: int
     parts: int
+    stored: frozenset[tuple[str, int]]
+    spread: np.ndarray
     tokens: int
     vocabulary: int
+    #: Per length of n-grams, from 1: what to take off counts of 0, 1, 2 and more.
+    discounts: tuple[tuple[float, ...], ...]
+    #: Distinct pairs, and the share that the discounts leave over for unseen words.
     pair_types: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
-    #: What the discounts leave over for unseen words.
     rest: float
 
 
@@ -58,80 +70,137 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, ends, _END), np.insert(words.rows(), ends, np.arange(len(column)))
 
 
-def _pairs(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each token behind the one before it, half of a key for each."""
-    before = np.concatenate([[_START], hashes[:-1]])
-    before[np.flatnonzero(np.diff(rows, prepend=-1))] = _START
-    return (before & _LOW) << np.uint64(32) | hashes & _LOW
+def _grams(values: np.ndarray, rows: np.ndarray, order: int, start: int) -> np.ndarray:
+    """Each token behind those before it; ``start`` stands for what is missing at the beginning of a row."""
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    grams = np.full((len(values), order), start, values.dtype)
+    for back in range(order):
+        inside = np.flatnonzero(place >= back)
+        grams[inside, order - 1 - back] = values[inside - back]
+    return grams
+
 
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """One hash for each row of word hashes."""
+    keys = np.full(len(grams), grams.shape[1], np.uint64)
+    for column in grams.T:
+        keys = mixed(keys * _BASE + column)
+    return keys
 
-def _part(name: str, keys: np.ndarray, parts: int) -> np.ndarray:
-    """The part that a key of a table belongs to."""
-    if name == "pairs":
-        keys = (keys >> np.uint64(32) << np.uint64(3)) | keys & _SPREAD
-    return (mixed(keys) % np.uint64(parts)).astype(np.int64)
 
+def _among(keys: np.ndarray, held: np.ndarray) -> np.ndarray:
+    return held[np.searchsorted(held, keys).clip(max=len(held) - 1)] == keys if len(held) else np.zeros(len(keys), bool)
 
-def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with the sums of their counts."""
+
+def _parts(grams: np.ndarray, parts: int, spread: np.ndarray) -> np.ndarray:
+    """The part of each n-gram: that of its context, unless the context is spread."""
+    keys = _keys(grams)
+    if grams.shape[1] > 1:
+        contexts = _keys(grams[:, :-1])
+        keys = np.where(_among(contexts, spread), keys, contexts)
+    return (keys % np.uint64(parts)).astype(np.int64)
+
+
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the sums of their counts, and a row where each occurs."""
     order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
+    keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts, order[first]
+
 
+def _planes(values: np.ndarray) -> bytes:
+    """Equal bytes of neighbouring numbers side by side, which packs best."""
+    return np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T).tobytes()
 
-def _sent(name: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Rows that carry keys and counts to their parts, packed."""
-    part = _part(name, keys, parts)
+
+def _numbers(raw: np.ndarray, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(raw.reshape(size, -1).T).view(kind)[:, 0]
+
+
+def _sent(name: str, grams: np.ndarray, counts: np.ndarray, part: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Rows that carry n-grams and counts to their parts: the distinct words, and the place of each among them."""
     order = np.argsort(part, kind="stable")
     ends = np.searchsorted(part[order], np.arange(parts + 1))
-    rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
-    # Equal bytes of neighbouring keys side by side pack best.
-    packed = [pa.compress(keys[i].view(np.uint8).reshape(-1, 8).T.tobytes() + counts[i].astype(np.int64).view(np.uint8).reshape(-1, 8 * counts.shape[1]).T.tobytes(), "zstd", asbytes=True) for _, i in rows]
-    yield pa.record_batch({"name": pa.array([name] * len(rows), pa.string()), "part": pa.array([p for p, _ in rows], pa.int32()),
-                           "n": pa.array([len(i) for _, i in rows], pa.int64()), "packed": pa.array(packed, pa.binary())})
+    for p in np.flatnonzero(np.diff(ends)):
+        rows = order[ends[p] : ends[p + 1]]
+        words, places = np.unique(grams[rows], return_inverse=True)
+        places = places.reshape(len(rows), -1).astype(np.uint32)
+        raw = _planes(words) + b"".join(map(_planes, places.T.copy())) + b"".join(map(_planes, counts[rows].astype(np.int64).T.copy()))
+        yield _row(name, p, len(rows), len(words), pa.compress(raw, "zstd", asbytes=True))
 
 
-def _received(name: str, n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    width = TABLES[name]
-    raw = np.frombuffer(pa.decompress(packed, n * 8 * (1 + width), "zstd", asbytes=True), np.uint8)
-    split = lambda x, size: np.ascontiguousarray(x.reshape(size, n).T)
-    return split(raw[: n * 8], 8).view(np.uint64)[:, 0], split(raw[n * 8 :], 8 * width).view(np.int64).reshape(n, width)
+def _row(name: str, part: int, n: int, distinct: int, packed: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"name": pa.array([name]), "part": pa.array([part], pa.int32()), "n": pa.array([n], pa.int64()),
+                            "distinct": pa.array([distinct], pa.int64()), "packed": pa.array([packed], pa.binary())})
 
 
-def _stored(rows: DataFrame, folder: str, parts: int, further: Callable[[str, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Add up each part of each table, write it as two array files, and return what ``further`` makes of it."""
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, int], list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+def _length(name: str) -> int:
+    """Words in the rows of a table; contexts travel as one key."""
+    return int(name.split()[1]) if name.startswith("grams") else 1
+
 
-        def finished() -> Iterator[pa.RecordBatch]:
-            for (name, part), received in held.items():
-                keys, counts = _added(*(np.concatenate(x) for x in zip(*received, strict=True)))
-                for kind, values in (("keys", keys), ("counts", counts)):
-                    unfinished = f"{folder}/{uuid.uuid4().hex}"
-                    with open(unfinished, "wb") as file:
-                        np.save(file, values.astype(np.uint32) if kind == "counts" and values.max() < 1 << 32 else values)
-                    os.replace(unfinished, f"{folder}/{name}-{part}-{kind}.npy")
-                yield from further(name, keys, counts)
-            held.clear()
+def _received(name: str, n: int, distinct: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    length, width = _length(name), 4 if name.startswith("spread") else 1
+    raw = np.frombuffer(pa.decompress(packed, 8 * distinct + n * (4 * length + 8 * width), "zstd", asbytes=True), np.uint8)
+    words, places, counts = np.split(raw, [8 * distinct, 8 * distinct + 4 * n * length])
+    grams = _numbers(words, np.uint64)[np.stack([_numbers(x, np.uint32) for x in places.reshape(length, -1)], axis=1)]
+    return grams, np.stack([_numbers(x, np.int64) for x in counts.reshape(width, -1)], axis=1)
 
+
+def _written(folder: str, name: str, part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Write a part of a table as two array files; the row tells its keys, their counts' sum, and how many are 1 to 4."""
+    small = next(kind for kind in (np.uint8, np.uint16, np.uint32, np.int64) if counts.max(initial=0) <= np.iinfo(kind).max)
+    for kind, values in (("keys", keys), ("counts", counts.astype(small))):
+        unfinished = f"{folder}/{uuid.uuid4().hex}"
+        with open(unfinished, "wb") as file:
+            np.save(file, values)
+        os.replace(unfinished, f"{folder}/{name}-{part}-{kind}.npy")
+    found = [len(counts), int(counts[:, 0].sum()), *(int((counts[:, 0] == i).sum()) for i in range(1, 5))]
+    return _row(f"total {name}", part, 0, 0, np.array(found, np.int64).tobytes())
+
+
+def _stored(rows: DataFrame, folder: str, parts: int, spread: np.ndarray) -> DataFrame:
+    """Add up and write each part of each table; return totals and what the next shorter n-grams need."""
+    def finish(name: str, part: int, received: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        grams, counts = (np.concatenate(x) for x in zip(*received, strict=True))
+        keys, counts, first = _added(grams[:, 0] if name.startswith("spread") else _keys(grams), counts)
+        yield _written(folder, name, part, keys, counts)
+        if (length := _length(name)) == 1:
+            return
+        grams = grams[first]
+        seen = np.concatenate([counts, counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
+        contexts, seen, first = _added(_keys(grams[:, :-1]), seen)
+        apart = _among(contexts, spread)
+        if apart.any():
+            yield from _sent(f"spread {length}", contexts[apart, None], seen[apart], (contexts[apart] % np.uint64(parts)).astype(np.int64), parts)
+        kept = ~apart & ((seen[:, 0] > 1) | (grams[first, -2] == _START))
+        if kept.any():
+            yield _written(folder, f"contexts {length}", part, contexts[kept], seen[kept])
+        _, before, first = _added(_keys(grams[:, 1:]), np.ones((len(grams), 1), np.int64))
+        shorter = grams[first, 1:]
+        in_order = np.lexsort(shorter.T[::-1])
+        shorter = shorter[in_order]
+        yield from _sent(f"grams {length - 1}", shorter, before[in_order], _parts(shorter, parts, spread), parts)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, int], list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
         for batch in batches:
             for row in batch.to_pylist():
-                if held and (row["name"], row["part"]) not in held:
-                    yield from finished()
-                held[row["name"], row["part"]].append(_received(row["name"], row["n"], row["packed"]))
-        yield from finished()
+                name, part = row["name"], row["part"]
+                if name.startswith("total"):
+                    yield _row(**row)
+                    continue
+                if held and (name, part) not in held:
+                    yield from finish(*(table := next(iter(held))), held.pop(table))
+                held[name, part].append(_received(name, row["n"], row["distinct"], row["packed"]))
+        for (name, part), received in held.items():
+            yield from finish(name, part, received)
 
     return rows.repartition(parts, "name", "part").sortWithinPartitions("name", "part").mapInArrow(store, _ROW)
 
 
-def _totals(name: str, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Keys of a part, their occurrences, and how many keys occur once to four times."""
-    found = [len(counts), int(counts[:, 0].sum()), *(int((counts[:, 0] == i).sum()) for i in range(1, 5))]
-    yield pa.record_batch({"name": pa.array([f"total {name}"]), "part": pa.array([0], pa.int32()), "n": pa.array([0], pa.int64()),
-                           "packed": pa.array([np.array(found, np.int64).tobytes()], pa.binary())})
-
-
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     """What to take off counts of 0, 1, 2 and more, from how many keys occur once to four times."""
     if not (n1 and n2 and n3 and n4):
@@ -149,71 +218,118 @@ def _local(folder: str) -> str:
     return url2pathname(parsed.path)
 
 
-def train(documents: DataFrame, text: str = "text", folder: str | None = None) -> Model:
-    """Learn from all rows; null texts count as empty, and an empty text is one end token.
+def _frequent(texts: DataFrame, order: int, spread_from: int) -> tuple[int, np.ndarray]:
+    """The number of tokens, and the contexts before at least one in ``spread_from`` of them.
 
-    ``folder`` must be mounted on all machines; by default it is made in the session's shared folder.
+    Slices of text report their own frequent contexts only, so some just above the limit can be missed. That
+    changes where n-grams are added up, not the sums.
     """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            hashes, rows = tokens(batch.column("text"))
+            grams = _grams(hashes, rows, order, _START)
+            found = [(np.zeros(1, np.uint64), np.array([len(hashes)]))]
+            for length in range(1, order):
+                keys, counts = np.unique(_keys(grams[:, order - 1 - length : -1]), return_counts=True)
+                often = counts * 2 * spread_from >= len(hashes)
+                found.append((keys[often], counts[often]))
+            keys, counts = map(np.concatenate, zip(*found, strict=True))
+            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts, pa.int64())})
+
+    counted = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    most = counted.orderBy(F.desc("n")).limit(order * spread_from + 1).collect()
+    total = next((row.n for row in most if row.key == 0), 0)
+    often = [row.key for row in most if row.key != 0 and row.n * spread_from >= total]
+    return total, np.sort(np.array(often, np.int64).view(np.uint64))
+
+
+def train(documents: DataFrame, text: str = "text", folder: str | None = None, order: int = ORDER, spread_from: int = SPREAD_FROM) -> Model:
+    """Learn n-grams of up to ``order`` words, at least 2, from all rows.
+
+    Null texts count as empty, and an empty text is one end token. ``folder`` must be mounted on all
+    machines; by default it is made in the session's shared folder.
+    """
+    if order < 2:
+        raise ValueError("the model needs n-grams of two words or more")
     spark = documents.sparkSession
     folder = _local(folder or run_folder(spark, "language_model"))
     os.makedirs(folder, exist_ok=True)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(F.col(text).alias("text"))
+    n_tokens, spread = _frequent(texts, order, spread_from)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // PART_WORDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             hashes, rows = tokens(batch.column("text"))
-            for name, keys in (("words", hashes), ("pairs", _pairs(hashes, rows))):
-                keys, counts = np.unique(keys, return_counts=True)
-                yield from _sent(name, keys, counts[:, None], parts)
-
-    def summarise(name: str, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield from _totals(name, counts)
-        if name == "pairs":
-            seen = np.concatenate([counts, *(counts == i for i in (1, 2)), counts > 2], axis=1).astype(np.int64)
-            yield from _sent("contexts", *_added(keys >> np.uint64(32), seen), parts)
-            yield from _sent("followers", *_added(keys & _LOW, np.ones_like(counts)), parts)
-
-    counted = documents.select(F.col(text).alias("text")).mapInArrow(count, _ROW)
-    summaries = _stored(counted, folder, parts, summarise).persist()
-    first = summaries.where("name like 'total%'").select("name", "packed").collect()
-    second = _stored(summaries.where("name not like 'total%'"), folder, parts, lambda name, _, counts: _totals(name, counts)).select("name", "packed").collect()
-    summaries.unpersist()
-    totals = {name: np.zeros(6, np.int64) for name in TABLES}
-    for row in first + second:
-        totals[row.name.removeprefix("total ")] += np.frombuffer(row.packed, np.int64)
-    n_words, pair_types, once, twice = totals["followers"][:4].tolist()
-    off = discounts(*totals["followers"][2:].tolist())
-    rest = (off[1] * once + off[2] * twice + off[3] * (n_words - once - twice)) / pair_types if pair_types else 1.0
-    return Model(folder, parts, int(totals["words"][1]), int(totals["words"][0]), pair_types, discounts(*totals["pairs"][2:].tolist()), off, rest)
-
-
-def _looked_up(model: Model, name: str, keys: np.ndarray) -> np.ndarray:
-    """Counts of each key, 0 for keys that the table lacks."""
-    distinct, which = np.unique(keys, return_inverse=True)
-    found = np.zeros((len(distinct), TABLES[name]), np.int64)
-    part = _part(name, distinct, model.parts)
-    order = np.argsort(part, kind="stable")
+            words, numbers, counts = np.unique(np.append(hashes, _START), return_inverse=True, return_counts=True)
+            start = int(numbers[-1])
+            counts[start] -= 1
+            real = np.flatnonzero(counts)
+            yield from _sent("words", words[real, None], counts[real, None], _parts(words[real, None], parts, spread), parts)
+            grams = _grams(numbers[:-1], rows, order, start)
+            codes = grams[:, 0]
+            for column in grams.T[1:]:
+                if int(codes.max(initial=0) + 1) * len(words) >= 1 << 63:
+                    codes = np.unique(codes, return_inverse=True)[1]
+                codes = codes * len(words) + column
+            _, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            distinct = words[grams[first]]
+            yield from _sent(f"grams {order}", distinct, counts[:, None], _parts(distinct, parts, spread), parts)
+
+    rows = texts.mapInArrow(count, _ROW)
+    for _ in range(order):
+        rows = _stored(rows, folder, parts, spread)
+    totals, stored = defaultdict(lambda: np.zeros(6, np.int64)), set()
+    for row in rows.select("name", "part", "packed").collect():
+        name = row.name.removeprefix("total ")
+        stored.add((name, row.part))
+        totals[name] += np.frombuffer(row.packed, np.int64)
+    off = tuple(discounts(*totals[f"grams {n}"][2:].tolist()) for n in range(1, order + 1))
+    n_words, pair_types, once, twice = totals["grams 1"][:4].tolist()
+    rest = (off[0][1] * once + off[0][2] * twice + off[0][3] * (n_words - once - twice)) / pair_types if pair_types else 1.0
+    return Model(folder, order, parts, frozenset(stored), spread, int(totals["words"][1]), int(totals["words"][0]), off, pair_types, rest)
+
+
+def _looked_up(model: Model, name: str, keys: np.ndarray, part: np.ndarray, width: int = 1) -> np.ndarray:
+    """Counts of each key in its part, 0 for keys that the table lacks."""
+    found = np.zeros((len(keys), width), np.int64)
+    order = np.lexsort((keys, part))
     ends = np.searchsorted(part[order], np.arange(model.parts + 1))
     for p in np.flatnonzero(np.diff(ends)):
-        path = f"{model.folder}/{name}-{p}-"
-        if os.path.exists(f"{path}keys.npy"):
+        if (name, p) in model.stored:
             mine = order[ends[p] : ends[p + 1]]
-            held, counts = (np.load(f"{path}{kind}.npy", mmap_mode="r") for kind in ("keys", "counts"))
-            at = np.searchsorted(held, distinct[mine]).clip(max=len(held) - 1)
-            found[mine] = np.where((held[at] == distinct[mine])[:, None], counts[at], 0)
-    return found[which]
-
-
-def probabilities(model: Model, pairs: np.ndarray) -> np.ndarray:
-    """The probability of the second token of each pair after the first."""
-    off = np.array(model.word_discounts), np.array(model.pair_discounts)
-    types = _looked_up(model, "followers", pairs & _LOW)[:, 0]
-    alone = (types - off[0][np.minimum(types, 3)]) / max(model.pair_types, 1) + model.rest / (model.vocabulary + 1)
-    seen = _looked_up(model, "pairs", pairs)[:, 0]
-    context = _looked_up(model, "contexts", pairs >> np.uint64(32))
-    total = np.maximum(context[:, 0], 1)
-    share = np.where(context[:, 0] > 0, context[:, 1:] @ off[1][1:] / total, 1.0)
-    return (seen - off[1][np.minimum(seen, 3)]) / total + share * alone
+            held, counts = (np.load(f"{model.folder}/{name}-{p}-{kind}.npy", mmap_mode="r") for kind in ("keys", "counts"))
+            at = np.searchsorted(held, keys[mine]).clip(max=len(held) - 1)
+            found[mine] = np.where((held[at] == keys[mine])[:, None], counts[at], 0)
+    return found
+
+
+def _gram_counts(model: Model, grams: np.ndarray, name: str) -> np.ndarray:
+    keys, first, which = np.unique(_keys(grams), return_index=True, return_inverse=True)
+    return _looked_up(model, name, keys, _parts(grams[first], model.parts, model.spread))[which, 0]
+
+
+def probabilities(model: Model, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The probability of each token after those before it in its row."""
+    grams = _grams(hashes, rows, model.order, _START)
+    counts = _gram_counts(model, grams[:, -1:], "grams 1")
+    found = (counts - np.array(model.discounts[0])[np.minimum(counts, 3)]) / max(model.pair_types, 1) + model.rest / (model.vocabulary + 1)
+    for length in range(2, model.order + 1):
+        off = np.array(model.discounts[length - 1])
+        keys, which = np.unique(_keys(grams[:, -length:-1]), return_inverse=True)
+        part, apart = (keys % np.uint64(model.parts)).astype(np.int64), _among(keys, model.spread)
+        context = np.zeros((len(keys), 4), np.int64)
+        for name, some in (("contexts", ~apart), ("spread", apart)):
+            context[some] = _looked_up(model, f"{name} {length}", keys[some], part[some], 4)
+        context = context[which]
+        # The context of a token is the shorter n-gram that ends before it.
+        once = (context[:, 0] == 0) & (np.concatenate([[0], counts[:-1]]) > 0) & (grams[:, -2] != _START)
+        context[once] = (1, 1, 0, 0)
+        counts = _gram_counts(model, grams[:, -length:], f"grams {length}")
+        total = np.maximum(context[:, 0], 1)
+        share = np.where(context[:, 0] > 0, context[:, 1:] @ off[1:] / total, 1.0)
+        found = (counts - off[np.minimum(counts, 3)]) / total + share * found
+    return found
 
 
 def score(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -234,9 +350,9 @@ def score(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for batch in text_slices(batches, text):
             n = batch.num_rows
             hashes, rows = tokens(batch.column(text))
-            counts = _looked_up(held, "words", hashes)[:, 0]
+            counts = _gram_counts(held, hashes[:, None], "words")
             base = np.log10((counts + 1) / (held.tokens + held.vocabulary + 1))
-            found = np.log10(probabilities(held, _pairs(hashes, rows)))
+            found = np.log10(probabilities(held, hashes, rows))
             sums = [np.bincount(rows, minlength=n), np.bincount(rows[counts > 0], minlength=n), np.bincount(rows, base, n), np.bincount(rows, found, n)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *map(pa.array, sums)], schema.names)
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -179,12 +181,47 @@ def test_columns_named_like_internal_ones_stay(spark):
     assert (measured._words, measured._lines, measured.n_words, measured.n_lines) == (2, 3, 3, 1)
 
 
-def test_language_model_probabilities_add_up_to_one(spark):
-    model = language_model.train(spark.createDataFrame([("a b a c a b",), ("b b a",), (None,), ("c a b d",)], "text string"))
-    tokens, _ = language_model.tokens(pa.array(["a b c d unknown"]))
-    for before in (tokens[0], tokens[4], np.uint64(1)):
-        pairs = (np.full(6, before) & np.uint64(0xFFFFFFFF)) << np.uint64(32) | tokens & np.uint64(0xFFFFFFFF)
-        assert language_model.probabilities(model, pairs).sum() == pytest.approx(1)
+def _plain_kneser_ney(texts, order):
+    """Probability of a token after others, by dictionaries."""
+    rows = [["<s>"] * (order - 1) + (t or "").lower().split() + ["</s>"] for t in texts]
+    counts = {order: Counter(tuple(r[i - order + 1 : i + 1]) for r in rows for i in range(order - 1, len(r)))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    off = {n: language_model.discounts(*(sum(c == i for c in counts[n].values()) for i in range(1, 5))) for n in counts}
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        n = len(gram)
+        after = [c for g, c in counts[n].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return probability(gram[1:])
+        seen = counts[n][gram]
+        left = sum(off[n][min(c, 3)] for c in after) / sum(after)
+        return (seen - off[n][min(seen, 3)]) / sum(after) + left * probability(gram[1:])
+
+    return probability
+
+
+@pytest.mark.parametrize(("order", "spread_from"), [(2, 500), (3, 500), (3, 1), (3, 12), (4, 20)])
+def test_language_model_equals_plain_kneser_ney(spark, order, spread_from):
+    pick = random.Random(order)
+    texts = [" ".join(pick.choice("aaaabbbccdefgh") for _ in range(pick.randrange(12))) for _ in range(40)] + [None, "once only here"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=order, spread_from=spread_from)
+    plain = _plain_kneser_ney(texts, order)
+    asked = ["a b c unknown a", "", "only here a b", "h g f e d c b a", *texts[:5]]
+    found = language_model.score(spark.createDataFrame(list(enumerate(asked)), "i int, text string"), model).collect()
+    for row in found:
+        words = ["<s>"] * (order - 1) + asked[row.i].split() + ["</s>"]
+        assert row.score == pytest.approx(sum(math.log10(plain(tuple(words[i - order + 1 : i + 1]))) for i in range(order - 1, len(words))))
+    every = [*"abcdefgh", "once", "only", "here", "unknown", "</s>"]
+    assert sum(plain((*["a", "b", "c"][: order - 1], w)) for w in every) == pytest.approx(1)
+
+
+def test_a_lost_model_file_is_an_error(spark):
+    model = language_model.train(spark.createDataFrame([("a b a",)], "text string"))
+    with pytest.raises(FileNotFoundError):
+        language_model.probabilities(model._replace(folder=model.folder + "/elsewhere"), *language_model.tokens(pa.array(["a b"])))
 
 
 def test_article_without_the_rest_of_the_page():
