@@ -33,9 +33,13 @@ ORDER = 3
 SPREAD_FROM = 500
 #: Words of text for each part of the model, beyond the session's number of shuffle partitions.
 PART_WORDS = 4_000_000
+#: Bytes of text whose n-grams are counted together: the more, the fewer words are sent repeatedly.
+COUNTED_BYTES = 12 << 20
 _WORDS = alphabet(WHITE_SPACE, lower=True)
 #: Hashes of what stands before and after a text.
 _START, _END = np.uint64(1), np.uint64(2)
+#: Words are told apart by 48 bits: one of a billion shares them with another with a chance of 4 in a million.
+_WORD_BITS = np.uint64((1 << 48) - 1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROW = "name string, part int, n long, distinct long, packed binary"
 
@@ -67,7 +71,7 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with an end token behind each row's, and the row of each."""
     words = hash_words(column, _WORDS)
     ends = words.offsets[1:]
-    return np.insert(words.hashes, ends, _END), np.insert(words.rows(), ends, np.arange(len(column)))
+    return np.insert(words.hashes & _WORD_BITS, ends, _END), np.insert(words.rows(), ends, np.arange(len(column)))
 
 
 def _grams(values: np.ndarray, rows: np.ndarray, order: int, start: int) -> np.ndarray:
@@ -127,7 +131,7 @@ def _sent(name: str, grams: np.ndarray, counts: np.ndarray, part: np.ndarray, pa
         rows = order[ends[p] : ends[p + 1]]
         words, places = np.unique(grams[rows], return_inverse=True)
         places = places.reshape(len(rows), -1).astype(np.uint32)
-        raw = _planes(words) + b"".join(map(_planes, places.T.copy())) + b"".join(map(_planes, counts[rows].astype(np.int64).T.copy()))
+        raw = _planes(np.diff(words, prepend=np.uint64(0))) + b"".join(map(_planes, places.T.copy())) + b"".join(map(_planes, counts[rows].astype(np.int64).T.copy()))
         yield _row(name, p, len(rows), len(words), pa.compress(raw, "zstd", asbytes=True))
 
 
@@ -145,14 +149,25 @@ def _received(name: str, n: int, distinct: int, packed: bytes) -> tuple[np.ndarr
     length, width = _length(name), 4 if name.startswith("spread") else 1
     raw = np.frombuffer(pa.decompress(packed, 8 * distinct + n * (4 * length + 8 * width), "zstd", asbytes=True), np.uint8)
     words, places, counts = np.split(raw, [8 * distinct, 8 * distinct + 4 * n * length])
-    grams = _numbers(words, np.uint64)[np.stack([_numbers(x, np.uint32) for x in places.reshape(length, -1)], axis=1)]
+    grams = np.cumsum(_numbers(words, np.uint64), dtype=np.uint64)[np.stack([_numbers(x, np.uint32) for x in places.reshape(length, -1)], axis=1)]
     return grams, np.stack([_numbers(x, np.int64) for x in counts.reshape(width, -1)], axis=1)
 
 
+def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each key by its leading bits, one fewer than ``bits``, and the 32 bits behind them."""
+    keys = keys >> np.uint64(64 - 32 - (bits - 1))
+    return (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
+
+
 def _written(folder: str, name: str, part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Write a part of a table as two array files; the row tells its keys, their counts' sum, and how many are 1 to 4."""
+    """Write a part of a table as array files; the row tells its keys, their counts' sum, and how many are 1 to 4.
+
+    About as many buckets as keys share the leading bits, so only the next 32 bits of each key are stored.
+    """
     small = next(kind for kind in (np.uint8, np.uint16, np.uint32, np.int64) if counts.max(initial=0) <= np.iinfo(kind).max)
-    for kind, values in (("keys", keys), ("counts", counts.astype(small))):
+    buckets, rest = _split(keys, len(keys).bit_length())
+    begins = np.searchsorted(buckets, np.arange((1 << len(keys).bit_length() - 1) + 1)).astype(np.uint32)
+    for kind, values in (("begins", begins), ("keys", rest), ("counts", counts.astype(small))):
         unfinished = f"{folder}/{uuid.uuid4().hex}"
         with open(unfinished, "wb") as file:
             np.save(file, values)
@@ -259,7 +274,7 @@ def train(documents: DataFrame, text: str = "text", folder: str | None = None, o
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // PART_WORDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", COUNTED_BYTES):
             hashes, rows = tokens(batch.column("text"))
             words, numbers, counts = np.unique(np.append(hashes, _START), return_inverse=True, return_counts=True)
             start = int(numbers[-1])
@@ -298,9 +313,14 @@ def _looked_up(model: Model, name: str, keys: np.ndarray, part: np.ndarray, widt
     for p in np.flatnonzero(np.diff(ends)):
         if (name, p) in model.stored:
             mine = order[ends[p] : ends[p + 1]]
-            held, counts = (np.load(f"{model.folder}/{name}-{p}-{kind}.npy", mmap_mode="r") for kind in ("keys", "counts"))
-            at = np.searchsorted(held, keys[mine]).clip(max=len(held) - 1)
-            found[mine] = np.where((held[at] == keys[mine])[:, None], counts[at], 0)
+            begins, held, counts = (np.load(f"{model.folder}/{name}-{p}-{kind}.npy", mmap_mode="r") for kind in ("begins", "keys", "counts"))
+            bucket, rest = _split(keys[mine], len(held).bit_length())
+            at, end = begins[bucket].astype(np.int64), begins[bucket + 1]
+            while len(left := np.flatnonzero(at < end)):
+                mine, rest, at, end = mine[left], rest[left], at[left], end[left]
+                same = held[at] == rest
+                found[mine[same]] = counts[at[same]]
+                at = np.where(same, end, at + 1)
     return found
 
 

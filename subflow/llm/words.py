@@ -129,14 +129,14 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(hashes), offsets
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text, or one row."""
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about so many bytes of text, or one row."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
             before = sizes[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(sizes, before + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
         pa.default_memory_pool().release_unused()
