@@ -33,8 +33,8 @@ ORDER = 3
 SPREAD_FROM = 500
 #: Words of text for each part of the model, beyond the session's number of shuffle partitions.
 PART_WORDS = 4_000_000
-#: Bytes of text whose n-grams are counted together: the more, the fewer words are sent repeatedly.
-COUNTED_BYTES = 12 << 20
+#: Words whose n-grams are counted together: the more, the fewer are sent repeatedly.
+COUNTED_WORDS = 2_000_000
 _WORDS = alphabet(WHITE_SPACE, lower=True)
 #: Hashes of what stands before and after a text.
 _START, _END = np.uint64(1), np.uint64(2)
@@ -74,6 +74,20 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes & _WORD_BITS, ends, _END), np.insert(words.rows(), ends, np.arange(len(column)))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of a task's texts, COUNTED_WORDS or a little more at a time."""
+    held, n_words, n_rows = [], 0, 0
+    for batch in text_slices(batches, "text"):
+        hashes, rows = tokens(batch.column("text"))
+        held.append((hashes, rows + n_rows))
+        n_words, n_rows = n_words + len(hashes), n_rows + batch.num_rows
+        if n_words >= COUNTED_WORDS:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, n_words, n_rows = [], 0, 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 def _grams(values: np.ndarray, rows: np.ndarray, order: int, start: int) -> np.ndarray:
     """Each token behind those before it; ``start`` stands for what is missing at the beginning of a row."""
     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
@@ -84,11 +98,15 @@ def _grams(values: np.ndarray, rows: np.ndarray, order: int, start: int) -> np.n
     return grams
 
 
+def _joined(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return mixed(keys * _BASE + following)
+
+
 def _keys(grams: np.ndarray) -> np.ndarray:
     """One hash for each row of word hashes."""
-    keys = np.full(len(grams), grams.shape[1], np.uint64)
+    keys = np.zeros(len(grams), np.uint64)
     for column in grams.T:
-        keys = mixed(keys * _BASE + column)
+        keys = _joined(keys, column)
     return keys
 
 
@@ -98,9 +116,9 @@ def _among(keys: np.ndarray, held: np.ndarray) -> np.ndarray:
 
 def _parts(grams: np.ndarray, parts: int, spread: np.ndarray) -> np.ndarray:
     """The part of each n-gram: that of its context, unless the context is spread."""
-    keys = _keys(grams)
+    contexts = _keys(grams[:, :-1])
+    keys = _joined(contexts, grams[:, -1])
     if grams.shape[1] > 1:
-        contexts = _keys(grams[:, :-1])
         keys = np.where(_among(contexts, spread), keys, contexts)
     return (keys % np.uint64(parts)).astype(np.int64)
 
@@ -274,8 +292,7 @@ def train(documents: DataFrame, text: str = "text", folder: str | None = None, o
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // PART_WORDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", COUNTED_BYTES):
-            hashes, rows = tokens(batch.column("text"))
+        for hashes, rows in _gathered(batches):
             words, numbers, counts = np.unique(np.append(hashes, _START), return_inverse=True, return_counts=True)
             start = int(numbers[-1])
             counts[start] -= 1
@@ -308,7 +325,8 @@ def train(documents: DataFrame, text: str = "text", folder: str | None = None, o
 def _looked_up(model: Model, name: str, keys: np.ndarray, part: np.ndarray, width: int = 1) -> np.ndarray:
     """Counts of each key in its part, 0 for keys that the table lacks."""
     found = np.zeros((len(keys), width), np.int64)
-    order = np.lexsort((keys, part))
+    # Small numbers sort much faster.
+    order = np.argsort(part.astype(np.min_scalar_type(model.parts)), kind="stable")
     ends = np.searchsorted(part[order], np.arange(model.parts + 1))
     for p in np.flatnonzero(np.diff(ends)):
         if (name, p) in model.stored:
@@ -324,28 +342,31 @@ def _looked_up(model: Model, name: str, keys: np.ndarray, part: np.ndarray, widt
     return found
 
 
-def _gram_counts(model: Model, grams: np.ndarray, name: str) -> np.ndarray:
-    keys, first, which = np.unique(_keys(grams), return_index=True, return_inverse=True)
-    return _looked_up(model, name, keys, _parts(grams[first], model.parts, model.spread))[which, 0]
+def _word_counts(model: Model, hashes: np.ndarray, *names: str) -> list[np.ndarray]:
+    """Counts of each word in tables of single words."""
+    words, which = np.unique(hashes, return_inverse=True)
+    keys, part = _keys(words[:, None]), _parts(words[:, None], model.parts, model.spread)
+    return [_looked_up(model, name, keys, part)[which, 0] for name in names]
 
 
-def probabilities(model: Model, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The probability of each token after those before it in its row."""
-    grams = _grams(hashes, rows, model.order, _START)
-    counts = _gram_counts(model, grams[:, -1:], "grams 1")
+def probabilities(model: Model, hashes: np.ndarray, rows: np.ndarray, types: np.ndarray | None = None) -> np.ndarray:
+    """The probability of each token after those before it in its row; ``types`` are its counts as a 1-gram, if known."""
+    grams, parts = _grams(hashes, rows, model.order, _START), np.uint64(model.parts)
+    counts = _word_counts(model, hashes, "grams 1")[0] if types is None else types
     found = (counts - np.array(model.discounts[0])[np.minimum(counts, 3)]) / max(model.pair_types, 1) + model.rest / (model.vocabulary + 1)
     for length in range(2, model.order + 1):
         off = np.array(model.discounts[length - 1])
-        keys, which = np.unique(_keys(grams[:, -length:-1]), return_inverse=True)
-        part, apart = (keys % np.uint64(model.parts)).astype(np.int64), _among(keys, model.spread)
+        contexts = _keys(grams[:, -length:-1])
+        keys, apart = _joined(contexts, hashes), _among(contexts, model.spread)
+        part = (contexts % parts).astype(np.int64)
         context = np.zeros((len(keys), 4), np.int64)
         for name, some in (("contexts", ~apart), ("spread", apart)):
-            context[some] = _looked_up(model, f"{name} {length}", keys[some], part[some], 4)
-        context = context[which]
+            context[some] = _looked_up(model, f"{name} {length}", contexts[some], part[some], 4)
         # The context of a token is the shorter n-gram that ends before it.
         once = (context[:, 0] == 0) & (np.concatenate([[0], counts[:-1]]) > 0) & (grams[:, -2] != _START)
         context[once] = (1, 1, 0, 0)
-        counts = _gram_counts(model, grams[:, -length:], f"grams {length}")
+        part[apart] = keys[apart] % parts
+        counts = _looked_up(model, f"grams {length}", keys, part)[:, 0]
         total = np.maximum(context[:, 0], 1)
         share = np.where(context[:, 0] > 0, context[:, 1:] @ off[1:] / total, 1.0)
         found = (counts - off[np.minimum(counts, 3)]) / total + share * found
@@ -370,9 +391,9 @@ def score(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for batch in text_slices(batches, text):
             n = batch.num_rows
             hashes, rows = tokens(batch.column(text))
-            counts = _gram_counts(held, hashes[:, None], "words")
+            counts, types = _word_counts(held, hashes, "words", "grams 1")
             base = np.log10((counts + 1) / (held.tokens + held.vocabulary + 1))
-            found = np.log10(probabilities(held, hashes, rows))
+            found = np.log10(probabilities(held, hashes, rows, types))
             sums = [np.bincount(rows, minlength=n), np.bincount(rows[counts > 0], minlength=n), np.bincount(rows, base, n), np.bincount(rows, found, n)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *map(pa.array, sums)], schema.names)
 
