@@ -9,10 +9,15 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+#: Files that a task keeps open while it writes a table partitioned by year.
+OPEN_FILES = 64
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,6 +52,24 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Write partitioned tables without sorting each task's rows by partition first.
+
+    For tables with few partitions, such as one per calendar year: a task keeps a file open for each, so
+    that what it holds are encoded columns, not all of its rows. Partitions beyond OPEN_FILES are sorted.
+    """
+    before = spark.conf.get(OPEN_FILES_CONF)
+    if int(before) > 0:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_CONF, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_CONF, before)
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """Write a result as a table and return it read back.

@@ -20,7 +20,7 @@ from subflow.schema import (
     UPDATES_SCHEMA,
     WORKBOOKS_SCHEMA,
 )
-from subflow.session import table_path, write_and_reload
+from subflow.session import table_path, unsorted_partitions, write_and_reload
 
 
 class SchemaMismatch(ValueError):
@@ -134,7 +134,8 @@ def write_typed_activity(df: DataFrame, path: str) -> DataFrame:
     Partitioning by year lets a year-filtered report prune whole folders.
     """
     typed = to_typed(df).withColumn("activity_year", F.year("activity_date"))
-    typed.write.mode("overwrite").partitionBy("activity_year").parquet(path)
+    with unsorted_partitions(df.sparkSession):
+        typed.write.mode("overwrite").partitionBy("activity_year").parquet(path)
     return read_typed_activity(df.sparkSession, path)
 
 

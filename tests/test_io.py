@@ -6,10 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from helpers import activity_frame
 from subflow.schema import ACTIVITY_SCHEMA
+from subflow.session import OPEN_FILES, OPEN_FILES_CONF
 from subflow.sources.activity import (
     SchemaMismatch,
     read_activity,
@@ -107,3 +109,14 @@ def test_typed_table_feeds_the_report(spark, scratch):
     assert back.schema.simpleString() == ACTIVITY_SCHEMA.simpleString()
     got = sorted(map(tuple, rf.full_report(back).collect()), key=repr)
     assert got == sorted(map(tuple, rf.full_report(df).collect()), key=repr)
+
+
+def test_typed_table_is_written_without_sorting_its_rows(spark, scratch):
+    def open_files():
+        return TaskContext.get().getLocalProperty(OPEN_FILES_CONF)
+
+    before = spark.conf.get(OPEN_FILES_CONF)
+    rows = activity_frame(spark, [(dt.date(2019 + i % 3, 1, 1), "Atlanta", 1, 1, 0, 0, 0, 0, i) for i in range(30)])
+    out = write_typed_activity(rows.withColumn("feed", F.udf(open_files)()), os.path.join(scratch, "typed"))
+    assert [(r.feed, r["count"]) for r in out.groupBy("feed").count().collect()] == [(str(OPEN_FILES), 30)]
+    assert spark.conf.get(OPEN_FILES_CONF) == before
