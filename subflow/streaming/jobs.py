@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from subflow.functions.calendar import day_of
 from subflow.operators import incremental as inc
 from subflow.schema import FLOWS
-from subflow.session import write_and_reload
+from subflow.session import unsorted_partitions, write_and_reload
 from subflow.sources import workbooks as wb
 from subflow.sources.activity import to_typed
 from subflow.session import path_exists
@@ -60,14 +60,16 @@ def ingest_activity(stream: DataFrame, table_path: str, checkpoint: str,
     every row exactly once even when a batch is retried after a failure.
     """
     typed = to_typed(stream).withColumn("activity_year", F.year("activity_date"))
-    return run(
-        typed.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-        .partitionBy("activity_year")
-        .outputMode("append"),
-        interval,
-    )
+    # The query keeps the settings of its start.
+    with unsorted_partitions(stream.sparkSession):
+        return run(
+            typed.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .option("path", table_path)
+            .partitionBy("activity_year")
+            .outputMode("append"),
+            interval,
+        )
 
 
 # Running period flows -----------------------------------------------------
