@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subflow.functions.calendar import day_of
-from subflow.functions.key_filter import where_key_may_be_in
+from subflow.functions.key_filter import where_key_is_surely_not_in, where_key_may_be_in
 from subflow.operators import incremental as inc
 from subflow.schema import ACTIVITY_COLUMNS, FLOWS, METRIC_COLUMNS, PERIOD_KEYS, REPORT_KEYS, SECTION_KEYS, STOCK
 
@@ -63,28 +63,38 @@ def merge_updates(activity: DataFrame, winners: DataFrame) -> DataFrame:
     """Activity with every updated key replaced by its winner (or removed).
 
     Rows whose key has no winning update, including rows with a null market
-    or day, pass through unchanged, repeats included.
+    or day, pass through unchanged, repeats included. Most rows of a large
+    table do so straight from the scan; only those that an update may concern
+    are shuffled. Both inputs are read twice, so pass written tables.
     """
     keys = winners.select(*KEY)
-    kept = (
-        activity.withColumn("day", day_of("activity_date"))
-        .join(keys, list(KEY), "left_anti")
-        .select(*ACTIVITY_COLUMNS)
-    )
+    dated = activity.withColumn("day", day_of("activity_date"))
+    candidates = where_key_may_be_in(dated, keys, list(KEY))
+    # Keys are unique. An anti-join would be moved below the filter and then shuffle all activity.
+    marked = candidates.join(keys.withColumn("_updated", F.lit(True)), list(KEY), "left")
+    kept = where_key_is_surely_not_in(dated, keys, list(KEY)).select(*ACTIVITY_COLUMNS).unionByName(
+        marked.where(F.col("_updated").isNull()).select(*ACTIVITY_COLUMNS))
     upserts = winners.where(F.col("change") == "upsert").select(*ACTIVITY_COLUMNS)
     return kept.unionByName(upserts)
 
 
-def restated_changes(activity: DataFrame, winners: DataFrame) -> DataFrame:
-    """What the updates change: rows they replace with sign -1, rows they put in place with sign 1.
+def replaced_rows(activity: DataFrame, winners: DataFrame) -> DataFrame:
+    """Activity rows of every key that has a winning update.
 
-    ``winners`` is read twice, so pass a written table. Rows of activity that no update can concern are
-    left out in the scan; only the others are joined.
+    Rows that no update can concern are left out in the scan; only the others are joined.
     """
     keys = winners.select(*KEY)
     candidates = where_key_may_be_in(activity.withColumn("day", day_of("activity_date")), keys, list(KEY))
     # Keys are unique. A semi-join would be moved below the filter and then shuffle all activity.
-    replaced = candidates.join(keys, list(KEY))
+    return candidates.join(keys, list(KEY)).select(*ACTIVITY_COLUMNS)
+
+
+def restated_changes(activity: DataFrame, winners: DataFrame) -> DataFrame:
+    """What the updates change: rows they replace with sign -1, rows they put in place with sign 1.
+
+    ``winners`` is read twice, so pass a written table.
+    """
+    replaced = replaced_rows(activity, winners)
     upserts = winners.where(F.col("change") == "upsert")
     return replaced.select(*ACTIVITY_COLUMNS, F.lit(-1).alias("sign")).unionByName(upserts.select(*ACTIVITY_COLUMNS, F.lit(1).alias("sign")))
 

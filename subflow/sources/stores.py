@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.operators import incremental as inc
-from subflow.operators.merge import KEY, merge_updates
+from subflow.operators.merge import merge_updates, replaced_rows
 from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
-from subflow.session import path_exists, write_and_reload, write_once
+from subflow.session import path_exists, unsorted_partitions, write_and_reload, write_once
 
 YEAR_PARTITION = "activity_year"
 REPORT_PARTITIONS = ["grain", "year"]
@@ -33,12 +33,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     hold at most a few partitions per calendar year, so they are fetched to
     the driver.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    with unsorted_partitions(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
     if expected is None:
         return
     present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
@@ -54,7 +55,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
 def create_activity_store(activity: DataFrame, path: str) -> DataFrame:
     """Write raw activity partitioned by year of its day and read it back."""
     stored = activity.select(*ACTIVITY_COLUMNS, F.year("activity_date").alias(YEAR_PARTITION))
-    stored.write.mode("overwrite").partitionBy(YEAR_PARTITION).parquet(path)
+    with unsorted_partitions(activity.sparkSession):
+        stored.write.mode("overwrite").partitionBy(YEAR_PARTITION).parquet(path)
     return read_activity_store(activity.sparkSession, path)
 
 
@@ -74,14 +76,16 @@ def merge_into_activity_store(spark: SparkSession, path: str, winners: DataFrame
     folder, it repeats an interrupted rewrite from the rows staged there.
     """
     old, new = updated_rows(spark, path, winners), upserted_rows(winners)
-    changes = old.exceptAll(new).unionByName(new.exceptAll(old))
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    changes = signed.groupBy(*ACTIVITY_COLUMNS).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
     years = write_once(changes.select(F.year("activity_date").alias(YEAR_PARTITION)).distinct(), f"{staging}/years")
     n_years = years.count()
     if n_years:
         current = spark.read.parquet(path).join(F.broadcast(years), YEAR_PARTITION, "left_semi").select(*ACTIVITY_COLUMNS)
         in_years = winners.join(F.broadcast(years), F.year("day") == years[YEAR_PARTITION], "left_semi")
         merged = merge_updates(current, in_years).withColumn(YEAR_PARTITION, F.year("activity_date"))
-        staged = write_once(merged, f"{staging}/rows", partition_by=[YEAR_PARTITION])
+        with unsorted_partitions(spark):
+            staged = write_once(merged, f"{staging}/rows", partition_by=[YEAR_PARTITION])
         overwrite_partitions(staged, path, [YEAR_PARTITION], expected=years)
     return n_years
 
@@ -111,8 +115,7 @@ def updated_rows(spark: SparkSession, store_path: str, winners: DataFrame) -> Da
     """
     years = winners.select(F.year("day").alias(YEAR_PARTITION)).distinct()
     store = spark.read.parquet(store_path).join(F.broadcast(years), YEAR_PARTITION, "left_semi")
-    keyed = store.withColumn("day", F.to_date("activity_date"))
-    return keyed.join(winners.select(*KEY), list(KEY), "left_semi").select(*ACTIVITY_COLUMNS)
+    return replaced_rows(store, winners)
 
 
 def _without(rows: DataFrame, remove: DataFrame) -> DataFrame:

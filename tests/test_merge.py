@@ -80,6 +80,16 @@ def test_merge_semantics(spark):
     assert merge.quarantined_updates(upd).count() == 4
 
 
+def test_merge_joins_only_rows_that_an_update_may_concern(spark, scratch):
+    store, updated = os.path.join(scratch, "activity"), os.path.join(scratch, "winners")
+    act = create_activity_store(activity_frame(spark, ACTIVITY), store)
+    merge.winning_updates(updates_frame(spark, UPDATES)).write.parquet(updated)
+    merged = merge.merge_updates(act, spark.read.parquet(updated))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan and "_held" in plan
+    assert rows_of(merged) == expected_merge()
+
+
 def test_merge_in_place_is_idempotent(spark, scratch):
     store = os.path.join(scratch, "activity")
     create_activity_store(activity_frame(spark, ACTIVITY), store)
