@@ -49,29 +49,27 @@ def _cells(cells):
 
 
 def _open_packages(batches):
-    """mapInArrow body: one output row per input file."""
+    """mapInArrow body: one output row per input file.
+
+    Each file's cells are sent on before the next file is opened, so that a worker never holds
+    more than one file's cells, however many files its task has.
+    """
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out = {name: [] for name in _ARROW_SCHEMA.names}
-        for path, content in zip(paths, contents):
+        for path, content in zip(batch.column("path"), batch.column("content")):
             try:
-                if content is None:
+                if not content.is_valid:
                     raise xlsx.UnreadableWorkbook("no content")
-                sheet = xlsx.read_first_sheet(content)
-                error = None
+                sheet = xlsx.read_first_sheet(content.as_py())
+                found = {
+                    "error": None,
+                    "first_sheet": sheet["first_sheet"],
+                    "date_system": sheet["date_system"],
+                    "header": _cells(sheet["header"]),
+                    "rows": [{"row": n, "cells": _cells(c)} for n, c in sheet["rows"]],
+                }
             except xlsx.UnreadableWorkbook as exc:
-                sheet = None
-                error = str(exc) or "unreadable"
-            out["path"].append(path)
-            out["error"].append(error)
-            out["first_sheet"].append(sheet["first_sheet"] if sheet else None)
-            out["date_system"].append(sheet["date_system"] if sheet else None)
-            out["header"].append(_cells(sheet["header"]) if sheet else None)
-            out["rows"].append(
-                [{"row": n, "cells": _cells(c)} for n, c in sheet["rows"]] if sheet else None
-            )
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+                found = {"error": str(exc) or "unreadable"}
+            yield pa.RecordBatch.from_pylist([{"path": path.as_py()} | found], schema=_ARROW_SCHEMA)
 
 
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:

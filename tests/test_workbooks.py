@@ -7,6 +7,7 @@ import io
 import os
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from subflow.operators import rollforward as rf
@@ -73,6 +74,13 @@ EXPECTED = [
 ]
 
 
+def test_each_file_is_sent_on_before_the_next_is_opened():
+    files = pa.RecordBatch.from_pylist([{"path": p, "content": b} for p, b in FILES.items()] + [{"path": "/landing/e.xlsx", "content": None}])
+    opened = list(wb._open_packages([files]))
+    assert [b.column("path").to_pylist() for b in opened] == [[p] for p in [*FILES, "/landing/e.xlsx"]]
+    assert opened[-1].column("error").to_pylist() == ["no content"]
+
+
 def test_ingest_rows_and_quarantine(spark):
     rows, bad_rows, bad_files = wb.ingest(wb.open_packages(listing(spark)))
     assert sorted(tuple(r) for r in rows.collect()) == EXPECTED
