@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subflow.functions.calendar import day_of, week_number
+from subflow.functions.key_filter import where_key_may_be_in
 from subflow.functions.shipping import ship_by_value
 from subflow.schema import ACTIVITY_COLUMNS, FLOWS, STOCK
 
@@ -45,9 +46,16 @@ def flow_consistency(df: DataFrame) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame, columns=ACTIVITY_COLUMNS) -> DataFrame:
-    """Groups of two or more identical rows (nulls equal), with their copy count."""
+    """Groups of two or more identical rows (nulls equal), with their copy count.
+
+    Rows are first counted by a hash of their columns. Only those whose hash may occur more than once
+    are then grouped whole, so that no task holds all of its rows as keys.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") >= 2)
     return (
-        df.groupBy(*columns)
+        where_key_may_be_in(hashed, repeated, ["_hash"])
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
