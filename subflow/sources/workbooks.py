@@ -7,7 +7,7 @@ narrow projection: header names are matched to column positions with
 higher-order array functions, rows are exploded, serial dates decoded, and
 whole numbers checked. No step shuffles, so ingestion scales with the number
 of files and tasks. A workbook cannot be split, so one file is one unit of
-work and must fit in a task's memory.
+work and must fit in a task's memory; a task's other files take none meanwhile.
 """
 
 from __future__ import annotations
