@@ -7,9 +7,10 @@ None of these changes the report; they explain its numbers.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +21,9 @@ from subflow.schema import ACTIVITY_COLUMNS, FLOWS, STOCK
 
 ship_by_value(__name__)
 
+#: Days that share a row, one bit each.
+BLOCK_DAYS = 64
+
 
 def null_audit(df: DataFrame) -> DataFrame:
     """Null count of every column, one row per column, from a single pass."""
@@ -144,43 +148,57 @@ def week_zero(df: DataFrame) -> DataFrame:
     )
 
 
+def feed_days(df: DataFrame) -> DataFrame:
+    """The days on which each feed of a market reported, as bits of blocks of BLOCK_DAYS days."""
+    day = F.unix_date(day_of("activity_date"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(BLOCK_DAYS)).cast("int"))
+    return (
+        df.where(F.col("market").isNotNull() & F.col("activity_date").isNotNull())
+        .groupBy("market", "feed", F.floor(day / BLOCK_DAYS).cast("int").alias("block"))
+        .agg(F.bit_or(bit).alias("present"))
+    )
+
+
+def _days_after(present: Column, lookback_days: int) -> dict[int, Column]:
+    """The days that follow present ones within the lookback, as bits of the same block and of those after it."""
+    bits: dict[int, list[Column]] = {}
+    for days in range(1, lookback_days + 1):
+        ahead, shift = divmod(days, BLOCK_DAYS)
+        bits.setdefault(ahead, []).append(F.shiftleft(present, shift))
+        if shift:
+            bits.setdefault(ahead + 1, []).append(F.shiftrightunsigned(present, BLOCK_DAYS - shift))
+    return {ahead: reduce(Column.bitwiseOR, found) for ahead, found in bits.items()}
+
+
 def feed_coverage(df: DataFrame, lookback_days: int = 28) -> DataFrame:
     """Market-days on which a feed that reported recently stayed silent.
 
     A feed is expected for a market on day d when it reported for that market
     on one of the ``lookback_days`` days before d; days after the last day in
-    the data are not judged. For each market and feed, the silent expected
-    days follow from the gaps between its reporting days and from the days
-    after its last report (at most ``lookback_days`` each, generated from the
-    gap itself), so no calendar of all days is joined. One aggregation per
-    market and day then counts present and silent feeds; the silent ones are
-    listed, which is bounded by the feeds of one market.
+    the data are not judged. The days of a market's feed are kept as bits, 64
+    days to a row, from the scan on, so that what a task holds is a fraction of
+    its rows. Only days on which some feed of the market was silent become rows
+    again; the silent feeds are listed, which is bounded by the feeds of one market.
     """
-    days = (
-        df.where(F.col("market").isNotNull() & F.col("activity_date").isNotNull())
-        .select("market", "feed", day_of("activity_date").alias("day"))
-        .distinct()
-    )
+    present = feed_days(df)
     # The last day in the data, as a scalar subquery over one column.
     data_end = df.agg(F.max(day_of("activity_date"))).scalar()
-    w = Window.partitionBy("market", "feed").orderBy("day")
-    stepped = days.select("market", "feed", "day", F.lead("day").over(w).alias("next_day"))
-    last_silent = F.least(
-        F.coalesce(F.date_sub("next_day", 1), data_end),
-        F.date_add("day", lookback_days),
-        data_end,
-    )
-    silent = stepped.where(last_silent > F.col("day")).select(
-        "market", "feed",
-        F.explode(F.sequence(F.date_add("day", 1), last_silent)).alias("day"),
-        F.lit(False).alias("present"),
-    )
-    marks = days.select("market", "feed", "day", F.lit(True).alias("present")).unionByName(silent)
-    per_day = marks.groupBy("market", "day").agg(
-        F.count(F.when(F.col("present"), F.lit(1))).alias("feeds_present"),
-        F.sort_array(F.collect_set(F.when(~F.col("present"), F.col("feed")))).alias("silent_feeds"),
-    )
-    return per_day.where(F.size("silent_feeds") > 0).select(
+    none = F.lit(0).cast("long")
+    marks = [F.struct(F.col("block"), F.col("present"), none.alias("expected"))] + [
+        F.struct((F.col("block") + ahead).alias("block"), none.alias("present"), days.alias("expected"))
+        for ahead, days in _days_after(F.col("present"), lookback_days).items()]
+    blocks = present.select("market", "feed", F.inline(F.array(*marks))).groupBy("market", "feed", "block").agg(
+        F.bit_or("present").alias("present"), F.bit_or("expected").alias("expected"))
+    silent = F.col("expected").bitwiseAND(F.bitwise_not("present"))
+    judged = blocks.select("market", "feed", "block", "present", silent.alias("silent")).withColumn(
+        "shown", F.bit_or("silent").over(Window.partitionBy("market", "block")))
+    days = judged.where(F.col("shown") != 0).withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1)))).where(
+        F.getbit("shown", F.col("at")) == 1)
+    per_day = days.groupBy("market", F.date_from_unix_date(F.col("block") * BLOCK_DAYS + F.col("at")).alias("day")).agg(
+        F.count(F.when(F.getbit("present", F.col("at")) == 1, F.lit(1))).alias("feeds_present"),
+        F.sort_array(F.collect_set(F.when(F.getbit("silent", F.col("at")) == 1, F.col("feed")))).alias("silent_feeds"),
+    )
+    return per_day.where((F.size("silent_feeds") > 0) & (F.col("day") <= data_end)).select(
         "market", "day", "feeds_present",
         (F.col("feeds_present") + F.size("silent_feeds")).cast("bigint").alias("feeds_expected"),
         "silent_feeds",

@@ -117,3 +117,17 @@ def test_feed_coverage_matches_python(spark):
                 want.append((m, d, len(here), len(here) + len(silent), silent))
     got = sorted(tuple(r) for r in quality.feed_coverage(activity_frame(spark, ROWS), lookback).collect())
     assert got == sorted(want)
+
+
+def test_feed_days_share_rows(spark):
+    from subflow.operators import quality
+
+    start = dt.date(1969, 11, 1)
+    days = [start + dt.timedelta(days=i) for i in range(300) if i % 90 not in (5, 6, 7)]
+    frame = activity_frame(spark, [(d, "Elm", 1, 1, 0, 0, 0, 0, 5, "billing") for d in days])
+    assert quality.feed_days(frame).count() <= 300 // quality.BLOCK_DAYS + 2
+    for lookback in (2, 64, 150):
+        silent = {d for i in range(300) if (d := start + dt.timedelta(days=i)) not in days
+                  and any(d - dt.timedelta(days=k) in days for k in range(1, lookback + 1))}
+        assert {tuple(r) for r in quality.feed_coverage(frame, lookback).select("day", "feeds_present", "feeds_expected").collect()} == {
+            (d, 0, 1) for d in silent}
