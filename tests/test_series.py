@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import pyarrow as pa
+
 from helpers import activity_frame
 from subflow.operators import series
+from subflow.schema import FLOWS
 
 D = dt.date
 # (day, market, new, self, pro, lost, returns, disc, stock, feed); made up for the test.
@@ -131,3 +134,24 @@ def test_feed_days_share_rows(spark):
                   and any(d - dt.timedelta(days=k) in days for k in range(1, lookback + 1))}
         assert {tuple(r) for r in quality.feed_coverage(frame, lookback).select("day", "feeds_present", "feeds_expected").collect()} == {
             (d, 0, 1) for d in silent}
+
+
+def test_only_days_off_the_usual_level_get_their_spread(monkeypatch):
+    from subflow.operators import outliers
+
+    counted = []
+    real = outliers.middle
+
+    def middle(windows, *more):
+        counted.append(len(windows))
+        return real(windows, *more)
+
+    monkeypatch.setattr(outliers, "middle", middle)
+    start = dt.date(2020, 1, 1)
+    flow = [10 + i % 3 for i in range(100)]
+    flow[80] = 400
+    daily = pa.table({"market": ["Elm"] * 100, "feed": ["billing"] * 100, "day": [start + dt.timedelta(days=i) for i in range(100)]}
+                     | {c: flow if c == FLOWS[0] else pa.nulls(100, pa.int64()) for c in FLOWS})
+    found = outliers._series_outliers(daily, 56, 28, 6.0).to_pylist()
+    assert [(r["day"], r["metric"], r["value"], r["usual"]) for r in found] == [(start + dt.timedelta(days=80), FLOWS[0], 400, 11.0)]
+    assert counted[:2] == [72, 1] and not any(counted[2:])
