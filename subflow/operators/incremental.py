@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from subflow.functions.calendar import closes_period, day_of, period_of
 from subflow.operators.rollforward import expand_periods, roll_forward
-from subflow.schema import FLOWS, GRAINS, REPORT_COLUMNS, REPORT_SCHEMA, STOCK
+from subflow.schema import FLOWS, GRAINS, METRIC_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, STOCK
 
 SECTION = ("grain", "is_total", "market")
 PERIOD = SECTION + ("year", "period")
@@ -101,25 +101,6 @@ def report_of(stats: DataFrame) -> DataFrame:
     return roll_forward(reported_periods(stats)).select(*REPORT_COLUMNS)
 
 
-def section_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on the section columns with a null-safe market."""
-    cond = (
-        (left["grain"] == right["grain"])
-        & (left["is_total"] == right["is_total"])
-        & left["market"].eqNullSafe(right["market"])
-    )
-    return left.join(right, cond, how)
-
-
-def changed_partitions(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """(grain, year) pairs where any report row differs between two versions."""
-    key = list(REPORT_COLUMNS)
-    old_only = old_rows.select(*key).exceptAll(new_rows.select(*key))
-    new_only = new_rows.select(*key).exceptAll(old_rows.select(*key))
-    return old_only.unionByName(new_only).select("grain", "year").distinct()
-
-
-
 def stream_section_stats(rows: DataFrame) -> DataFrame:
     """Section statistics in one aggregation, as a streaming query needs.
 
@@ -158,31 +139,33 @@ def section_starts(touched_periods: DataFrame) -> DataFrame:
     return touched_periods.groupBy(*SECTION).agg(F.min(ordinal()).alias("_start"))
 
 
-def tail_rows(table: DataFrame, starts: DataFrame, before: bool = False) -> DataFrame:
-    """Rows of the touched sections from their start on (or, with before, earlier)."""
-    joined = section_match(table, starts, "inner")
-    keep = ordinal() < F.col("_start") if before else ordinal() >= F.col("_start")
-    return joined.where(keep).select(*[table[c] for c in table.columns], starts["_start"])
-
+def last_rows(report: DataFrame) -> DataFrame:
+    """The last reported row of every section."""
+    row = F.struct(*[c for c in REPORT_COLUMNS if c not in SECTION])
+    return report.groupBy(*SECTION).agg(F.max_by(row, ordinal()).alias("_last")).select(*SECTION, "_last.*").select(*REPORT_COLUMNS)
 
-def previous_stock(report: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per touched section, the ending stock of its last reported period before the start."""
-    earlier = tail_rows(report, starts, before=True)
-    return earlier.groupBy(*SECTION).agg(
-        F.max_by(F.col(STOCK), ordinal()).alias("_prev_stock")
-    )
 
+def row_versions(stats: DataFrame, report: DataFrame, starts: DataFrame) -> DataFrame:
+    """Report rows as they are after a change, whether each is ``reported``, and whether it ``changed``.
 
-def tail_report(stats_tail: DataFrame, prev: DataFrame) -> DataFrame:
-    """Report rows of section tails, the first beginning stock taken from ``prev``."""
-    periods = reported_periods(stats_tail)
-    with_prev = section_match(periods, prev, "left").select(
-        *[periods[c] for c in periods.columns], prev["_prev_stock"]
-    )
-    w = Window.partitionBy(*SECTION).orderBy("year", "period")
-    first = F.row_number().over(w) == 1
-    beginning = F.when(first, F.col("_prev_stock")).otherwise(F.lag(STOCK).over(w))
-    return with_prev.select(
-        *SECTION, "year", "period", beginning.alias("beginning_subs"), *FLOWS,
-        (F.col("new_subscriptions") - F.col("total_disconnects")).alias("net_gain"), STOCK,
-    ).select(*REPORT_COLUMNS)
+    ``stats`` has the new statistics and ``report`` the stored rows, among them each section's last one
+    before these statistics. Rows before a section's start are kept; later ones are rolled forward anew.
+    Everything about a section meets in one shuffle, so that neither version is joined to the other.
+    """
+    fresh = reported_periods(stats).select(*PERIOD, F.struct(*FLOWS, STOCK).alias("fresh"))
+    old = report.select(*PERIOD, F.struct(*METRIC_COLUMNS).alias("old"))
+    begins = starts.select(*SECTION, F.floor(F.col("_start") / 100).cast("int").alias("year"), (F.col("_start") % 100).cast("int").alias("period"),
+                           F.lit(True).alias("begins"))
+    rows = fresh.unionByName(old, allowMissingColumns=True).unionByName(begins, allowMissingColumns=True).repartition(*SECTION)
+    periods = rows.groupBy(*PERIOD).agg(*[F.max(c).alias(c) for c in ("fresh", "old", "begins")])
+
+    section = Window.partitionBy(*SECTION).orderBy("year", "period")
+    anew = F.max("begins").over(section.rowsBetween(Window.unboundedPreceding, Window.currentRow)).isNotNull()
+    stock = F.when(F.col("anew"), F.when(F.col("fresh").isNotNull(), F.struct(F.col("fresh")[STOCK].alias(STOCK)))).when(
+        F.col("old").isNotNull(), F.struct(F.col("old")[STOCK].alias(STOCK)))
+    previous = F.last(stock, ignorenulls=True).over(section.rowsBetween(Window.unboundedPreceding, -1))[STOCK]
+    figures = {c: F.col("fresh")[c] for c in (*FLOWS, STOCK)}
+    figures |= {"beginning_subs": previous, "net_gain": figures["new_subscriptions"] - figures["total_disconnects"]}
+    rolled = F.when(F.col("fresh").isNotNull(), F.struct(*[figures[c].alias(c) for c in METRIC_COLUMNS]))
+    versions = periods.withColumn("anew", anew).select(*PERIOD, "old", F.when(F.col("anew"), rolled).otherwise(F.col("old")).alias("now"))
+    return versions.select(*PERIOD, "now.*", F.col("now").isNotNull().alias("reported"), (~F.col("now").eqNullSafe(F.col("old"))).alias("changed"))

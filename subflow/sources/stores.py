@@ -9,11 +9,11 @@ change does not touch are left as they are.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subflow.functions.key_filter import where_key_is_surely_not_in, where_key_may_be_in
 from subflow.operators import incremental as inc
 from subflow.operators.merge import merge_updates, replaced_rows
 from subflow.schema import ACTIVITY_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
@@ -118,12 +118,6 @@ def updated_rows(spark: SparkSession, store_path: str, winners: DataFrame) -> Da
     return replaced_rows(store, winners)
 
 
-def _without(rows: DataFrame, remove: DataFrame) -> DataFrame:
-    """Rows whose period key (null-safe market) is not in ``remove``."""
-    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(remove[k]) for k in inc.PERIOD])
-    return rows.join(remove.select(*inc.PERIOD), cond, "left_anti")
-
-
 def refresh_tails(spark: SparkSession, report_path: str, stats_path: str,
                   touched_periods: DataFrame, work: str,
                   stage: Callable[..., DataFrame] = write_and_reload) -> int:
@@ -143,29 +137,22 @@ def refresh_tails(spark: SparkSession, report_path: str, stats_path: str,
     if first is None:
         return 0
     recent = F.col("year") >= F.lit(int(first))
-    stats = read_stats(spark, stats_path).where(recent)
-    exists = path_exists(spark, report_path)
-    if exists:
-        report = read_report(spark, report_path)
-        prev = inc.previous_stock(report, starts)
-    else:
-        prev = starts.select(*inc.SECTION, F.lit(None).cast("bigint").alias("_prev_stock"))
-    tail_stats = inc.tail_rows(stats, starts).drop("_start")
-    new_tail = stage(inc.tail_report(tail_stats, prev), f"{work}/tail")
-    if not exists:
-        new_tail.write.mode("overwrite").partitionBy(*REPORT_PARTITIONS).parquet(report_path)
-        return new_tail.select(*REPORT_PARTITIONS).distinct().count()
-    recent_report = report.where(recent)
-    old_tail = inc.tail_rows(recent_report, starts).drop("_start")
-    parts = stage(inc.changed_partitions(old_tail, new_tail), f"{work}/parts")
+    report = read_report(spark, report_path)
+    section = list(inc.SECTION)
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return where_key_may_be_in(rows, starts, section)
+
+    stored = touched(report.where(recent)).unionByName(inc.last_rows(touched(report.where(~recent))))
+    versions = inc.row_versions(touched(read_stats(spark, stats_path).where(recent)), stored, starts)
+    versions = stage(versions.where(recent), f"{work}/versions")
+    parts = stage(versions.where("changed").select(*REPORT_PARTITIONS).distinct(), f"{work}/parts")
     n_parts = parts.count()
     if n_parts:
         # The changed (grain, year) pairs number at most three per calendar
         # year: broadcast, they prune the stored report's partitions.
-        kept = recent_report.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
-        kept = _without(kept, old_tail)
-        fresh = new_tail.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
-        staged = stage(kept.unionByName(fresh), f"{work}/staged",
-                       partition_by=REPORT_PARTITIONS)
-        overwrite_partitions(staged, report_path, REPORT_PARTITIONS, expected=parts)
+        others = where_key_is_surely_not_in(report.where(recent), starts, section)
+        others = stage(others.join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi"), f"{work}/others")
+        fresh = versions.where("reported").join(F.broadcast(parts), REPORT_PARTITIONS, "left_semi")
+        overwrite_partitions(fresh.select(*REPORT_COLUMNS).unionByName(others), report_path, REPORT_PARTITIONS, expected=parts)
     return n_parts

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import activity_frame
+from subflow.operators import incremental as inc
 from subflow.operators import merge
 from subflow.operators import rollforward as rf
 from subflow.plans import restatements as rs
@@ -221,3 +222,19 @@ def test_deleting_a_whole_year_empties_its_partitions(spark, scratch):
     assert report_of(rs.read_report_store(spark, store)) == report_of(rebuilt)
     assert all(r.year == 2020 for r in rebuilt.collect())
     assert read_activity_store(spark, activity_path).where("year(activity_date) = 2021").count() == 0
+
+
+def test_old_and_new_report_rows_meet_in_one_shuffle(spark):
+    # Made-up month ends of one market; the restated February also changes what March begins with.
+    def rows(february):
+        return activity_frame(spark, [(D(2021, m, d), "East", 2, 1, 1, 1, 0, 1, stock, "f1", T(2021, 5, 1))
+                                      for m, d, stock in ((1, 31, 100), (2, 28, february), (3, 31, 120))])
+
+    old, new = (inc.section_stats(rows(stock).withColumn("sign", F.lit(1)), ["month"]).localCheckpoint() for stock in (110, 115))
+    report = inc.report_of(old).localCheckpoint()
+    starts = inc.section_starts(new.where("period = 2")).localCheckpoint()
+    versions = inc.row_versions(new, report, starts)
+    market = {r.period: (r.beginning_subs, r.total_subscribers, r.reported, r.changed) for r in versions.where("not is_total").collect()}
+    assert market == {1: (None, 100, True, False), 2: (100, 115, True, True), 3: (115, 120, True, True)}
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
