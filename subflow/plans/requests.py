@@ -34,9 +34,10 @@ def requested_sections(spark: SparkSession, base_dir: str, out_path: str | None
     checked = write_and_reload(req.validate(requests_table(spark, base_dir)), folder + "/requests")
     write_quarantine(checked, folder + "/quarantine")
     report = write_and_reload(req.answerable_report(activity_table(spark, base_dir)), folder + "/report")
-    answers = req.answer(checked, report)
+    answers = write_and_reload(req.answer(checked, report), folder + "/rows")
     # One task per request writes its partition: one file per request folder
     # instead of one per task and request. A request holds at most one
     # section's periods, so no task receives more than that.
-    by_request = answers.repartition("request_id")
-    return write_and_reload(by_request, folder + "/answers", partition_by=["request_id"])
+    answers.repartition("request_id").write.mode("overwrite").partitionBy("request_id").parquet(folder + "/answers")
+    # The same rows from a few files, not from one per request.
+    return answers

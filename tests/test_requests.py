@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from conftest import data_root
 from subflow.operators import requests as req
 from subflow.operators import rollforward as rf
+from subflow.plans.requests import requested_sections
 from subflow.schema import REQUESTS_SCHEMA
 from subflow.sources.activity import activity_table
 
@@ -65,3 +67,14 @@ def test_a_market_in_great_demand_is_answered_in_shares(spark, monkeypatch):
     joined = req.in_shares(asked, rows).collect()
     assert sorted((r.request_id, r.market, r.period) for r in joined) == sorted((i, "Elm" if i % 9 else "Oak", p) for i in range(900) for p in range(3))
     assert len({r.share for r in joined if r.market == "Elm"}) == 8 and {r.share for r in joined if r.market == "Oak"} == {0}
+
+
+def test_answers_are_filed_by_request_and_read_from_few_files(spark, scratch):
+    source = activity_table(spark, str(data_root() / "sf0.001"))
+    source.write.parquet(f"{scratch}/tables/activity.parquet")
+    requests_frame(spark, [(i, "quarter", None, None, None) for i in range(40)]).write.parquet(f"{scratch}/tables/report_requests.parquet")
+    answers = requested_sections(spark, f"{scratch}/tables", f"{scratch}/out")
+    filed = spark.read.parquet(f"{scratch}/out/answers").select(*answers.columns)
+    assert sorted(map(tuple, filed.collect())) == sorted(map(tuple, answers.collect()))
+    assert sum(name.startswith("request_id=") for name in os.listdir(f"{scratch}/out/answers")) == 40
+    assert len(answers.inputFiles()) < 40
