@@ -32,7 +32,11 @@ from subflow.llm.components import components
 from subflow.llm.words import WHITE_SPACE, alphabet, hash_words, shingles, text_slices
 from subflow.session import run_folder, write_and_reload
 
-SKETCH = 256
+#: Texts of up to so many shingles are compared without an allowance for chance. Otherwise each two members of a large
+#: family of texts that are almost similar enough would have to be compared in full.
+SKETCH = 512
+#: Bytes kept of each value of a sketch; values that share them by chance only add pairs to compare.
+VALUE_BYTES = 6
 ALLOWANCE = 5.0
 #: Sizes in one class differ by this factor at most.
 SIZE_STEP = 0.85
@@ -76,7 +80,7 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
             yield pa.record_batch({
                 "doc": batch.column("doc"), "n": pa.array(np.diff(offsets), pa.int64()),
                 "same": pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                "sketch": pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary())}
+                "sketch": pa.array([s[:SKETCH].view(np.uint8).reshape(-1, 8)[:, :VALUE_BYTES].tobytes() for s in sets], pa.binary())}
                 | {c: pa.array(signs[:, i]) for i, c in enumerate(SIGNATURE)})
 
     return documents.mapInArrow(sketch, "doc long, n long, same binary, sketch binary, " + ", ".join(f"{c} long" for c in SIGNATURE))
@@ -85,7 +89,10 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
 def _retained(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All sketch values of a batch, and the row of each."""
     sketches = batch.column("sketch").to_pylist()
-    return np.frombuffer(b"".join(sketches), np.uint64), np.repeat(np.arange(len(sketches)), [len(s) // 8 for s in sketches])
+    held = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, VALUE_BYTES)
+    values = np.zeros((len(held), 8), np.uint8)
+    values[:, :VALUE_BYTES] = held
+    return values.view(np.uint64)[:, 0], np.repeat(np.arange(len(sketches)), [len(s) // VALUE_BYTES for s in sketches])
 
 
 def _usage(sketches: DataFrame) -> np.ndarray:
@@ -119,7 +126,7 @@ def _lists(sketches: DataFrame, share: float) -> DataFrame:
     usage = sketches.sparkSession.sparkContext.broadcast(_usage(sketches))
 
     def front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, whole.num_rows, 2000)):
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             values, rows = _retained(batch)
             n = batch.column("n").to_numpy()
             order = np.lexsort((values, usage.value[(values % np.uint64(COUNTERS)).astype(np.int64)], rows))

@@ -99,6 +99,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows.collect()} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_large_family_of_texts_below_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    pick, compared, confirmed = random.Random(5), [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *args: compared.append(pairs.count()) or confirmed(pairs, *args))
+    texts = []
+    for i in range(100):
+        text = [f"word{n}" for n in range(400)]
+        for place in pick.sample(range(400), 12):
+            text[place] = f"new{i}x{place}"
+        texts.append(" ".join(text))
+    texts.append(texts[40] + " more")
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=3, percent=85)
+    assert {r.doc_id for r in rows.collect() if r.component_id != r.doc_id} == {100}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_components_follow_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in components.components(links).collect()}
