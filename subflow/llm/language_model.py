@@ -7,6 +7,7 @@ workers map the files into memory and look up the distinct n-grams of a few mega
 No n-gram is dropped, and the model and its number of parts grow with the corpus.
 
 Beginnings that hold a large share of all words are found first. Their n-grams are spread over all parts.
+Frequent words travel as small numbers. What was sent for one length is dropped once its tables are written.
 """
 
 from __future__ import annotations
@@ -15,17 +16,18 @@ import os
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import urlparse
 from urllib.request import url2pathname
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.llm.words import WHITE_SPACE, alphabet, hash_words, mixed, text_slices
-from subflow.session import run_folder
+from subflow.session import run_folder, write_and_reload
 
 #: Words in the longest n-grams.
 ORDER = 3
@@ -35,12 +37,17 @@ SPREAD_FROM = 500
 PART_WORDS = 4_000_000
 #: Words whose n-grams are counted together: the more, the fewer are sent repeatedly.
 COUNTED_WORDS = 2_000_000
+#: Words that travel as numbers, and about how many words of text they are chosen from. Only sizes depend on the choice.
+COMMON_WORDS, CHOSEN_FROM = 1 << 16, 20_000_000
+#: Buckets of keys whose beginnings are stored as distances from a common one, and the largest count stored with its key.
+_NEAR, _MOST = 32, 255
 _WORDS = alphabet(WHITE_SPACE, lower=True)
 #: Hashes of what stands before and after a text.
 _START, _END = np.uint64(1), np.uint64(2)
 #: Words are told apart by 48 bits: one of a billion shares them with another with a chance of 4 in a million.
 _WORD_BITS = np.uint64((1 << 48) - 1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_DROP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW = "name string, part int, n long, distinct long, packed binary"
 
 
@@ -141,15 +148,24 @@ def _numbers(raw: np.ndarray, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(size, -1).T).view(kind)[:, 0]
 
 
-def _sent(name: str, grams: np.ndarray, counts: np.ndarray, part: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Rows that carry n-grams and counts to their parts: the distinct words, and the place of each among them."""
+def _sent(name: str, grams: np.ndarray, counts: np.ndarray, part: np.ndarray, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows that carry n-grams and counts to their parts: words that are not common, and the number of each word."""
     order = np.argsort(part, kind="stable")
     ends = np.searchsorted(part[order], np.arange(parts + 1))
+    ranks = np.argsort(common)
+    held = common[ranks]
     for p in np.flatnonzero(np.diff(ends)):
         rows = order[ends[p] : ends[p + 1]]
-        words, places = np.unique(grams[rows], return_inverse=True)
-        places = places.reshape(len(rows), -1).astype(np.uint32)
-        raw = _planes(np.diff(words, prepend=np.uint64(0))) + b"".join(map(_planes, places.T.copy())) + b"".join(map(_planes, counts[rows].astype(np.int64).T.copy()))
+        mine = grams[rows]
+        at = np.searchsorted(held, mine).clip(max=len(held) - 1)
+        known = held[at] == mine
+        words, places = np.unique(mine[~known], return_inverse=True)
+        numbers = ranks[at].astype(np.uint32)
+        numbers[~known] = len(common) + places
+        in_order = np.lexsort(numbers.T[::-1])
+        numbers = numbers[in_order].T.copy()
+        numbers[0] = np.diff(numbers[0], prepend=np.uint32(0))
+        raw = _planes(np.diff(words, prepend=np.uint64(0))) + b"".join(map(_planes, (*numbers, *counts[rows[in_order]].astype(np.int64).T.copy())))
         yield _row(name, p, len(rows), len(words), pa.compress(raw, "zstd", asbytes=True))
 
 
@@ -163,12 +179,13 @@ def _length(name: str) -> int:
     return int(name.split()[1]) if name.startswith("grams") else 1
 
 
-def _received(name: str, n: int, distinct: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _received(name: str, n: int, distinct: int, packed: bytes, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     length, width = _length(name), 4 if name.startswith("spread") else 1
     raw = np.frombuffer(pa.decompress(packed, 8 * distinct + n * (4 * length + 8 * width), "zstd", asbytes=True), np.uint8)
     words, places, counts = np.split(raw, [8 * distinct, 8 * distinct + 4 * n * length])
-    grams = np.cumsum(_numbers(words, np.uint64), dtype=np.uint64)[np.stack([_numbers(x, np.uint32) for x in places.reshape(length, -1)], axis=1)]
-    return grams, np.stack([_numbers(x, np.int64) for x in counts.reshape(width, -1)], axis=1)
+    numbers = np.stack([_numbers(x, np.uint32) for x in places.reshape(length, -1)], axis=1)
+    numbers[:, 0] = np.cumsum(numbers[:, 0], dtype=np.uint32)
+    return np.append(common, np.cumsum(_numbers(words, np.uint64), dtype=np.uint64))[numbers], np.stack([_numbers(x, np.int64) for x in counts.reshape(width, -1)], axis=1)
 
 
 def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,11 +198,16 @@ def _written(folder: str, name: str, part: int, keys: np.ndarray, counts: np.nda
     """Write a part of a table as array files; the row tells its keys, their counts' sum, and how many are 1 to 4.
 
     About as many buckets as keys share the leading bits, so only the next 32 bits of each key are stored.
+    Counts take a byte each; the few larger ones are in a file of their own, behind their places.
     """
-    small = next(kind for kind in (np.uint8, np.uint16, np.uint32, np.int64) if counts.max(initial=0) <= np.iinfo(kind).max)
     buckets, rest = _split(keys, len(keys).bit_length())
-    begins = np.searchsorted(buckets, np.arange((1 << len(keys).bit_length() - 1) + 1)).astype(np.uint32)
-    for kind, values in (("begins", begins), ("keys", rest), ("counts", counts.astype(small))):
+    begins = np.searchsorted(buckets, np.arange(((1 << len(keys).bit_length() - 1) // _NEAR + 1) * _NEAR)).reshape(-1, _NEAR)
+    near = begins - begins[:, :1]
+    table = np.empty(len(begins), [("first", np.uint32), ("near", np.min_scalar_type(near.max()), _NEAR)])
+    table["first"], table["near"] = begins[:, 0], near
+    large = np.flatnonzero(counts >= _MOST)
+    files = {"begins": table, "keys": rest, "counts": np.minimum(counts, _MOST).astype(np.uint8), "large": np.stack([large, counts.flat[large]])}
+    for kind, values in files.items():
         unfinished = f"{folder}/{uuid.uuid4().hex}"
         with open(unfinished, "wb") as file:
             np.save(file, values)
@@ -194,7 +216,7 @@ def _written(folder: str, name: str, part: int, keys: np.ndarray, counts: np.nda
     return _row(f"total {name}", part, 0, 0, np.array(found, np.int64).tobytes())
 
 
-def _stored(rows: DataFrame, folder: str, parts: int, spread: np.ndarray) -> DataFrame:
+def _stored(rows: DataFrame, folder: str, parts: int, spread: np.ndarray, common: np.ndarray) -> DataFrame:
     """Add up and write each part of each table; return totals and what the next shorter n-grams need."""
     def finish(name: str, part: int, received: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         grams, counts = (np.concatenate(x) for x in zip(*received, strict=True))
@@ -207,15 +229,13 @@ def _stored(rows: DataFrame, folder: str, parts: int, spread: np.ndarray) -> Dat
         contexts, seen, first = _added(_keys(grams[:, :-1]), seen)
         apart = _among(contexts, spread)
         if apart.any():
-            yield from _sent(f"spread {length}", contexts[apart, None], seen[apart], (contexts[apart] % np.uint64(parts)).astype(np.int64), parts)
+            yield from _sent(f"spread {length}", contexts[apart, None], seen[apart], (contexts[apart] % np.uint64(parts)).astype(np.int64), parts, common)
         kept = ~apart & ((seen[:, 0] > 1) | (grams[first, -2] == _START))
         if kept.any():
             yield _written(folder, f"contexts {length}", part, contexts[kept], seen[kept])
         _, before, first = _added(_keys(grams[:, 1:]), np.ones((len(grams), 1), np.int64))
         shorter = grams[first, 1:]
-        in_order = np.lexsort(shorter.T[::-1])
-        shorter = shorter[in_order]
-        yield from _sent(f"grams {length - 1}", shorter, before[in_order], _parts(shorter, parts, spread), parts)
+        yield from _sent(f"grams {length - 1}", shorter, before, _parts(shorter, parts, spread), parts, common)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[str, int], list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
@@ -227,7 +247,7 @@ def _stored(rows: DataFrame, folder: str, parts: int, spread: np.ndarray) -> Dat
                     continue
                 if held and (name, part) not in held:
                     yield from finish(*(table := next(iter(held))), held.pop(table))
-                held[name, part].append(_received(name, row["n"], row["distinct"], row["packed"]))
+                held[name, part].append(_received(name, row["n"], row["distinct"], row["packed"], common))
         for (name, part), received in held.items():
             yield from finish(name, part, received)
 
@@ -276,6 +296,30 @@ def _frequent(texts: DataFrame, order: int, spread_from: int) -> tuple[int, np.n
     return total, np.sort(np.array(often, np.int64).view(np.uint64))
 
 
+def _common(texts: DataFrame, n_tokens: int) -> np.ndarray:
+    """Words that are frequent in some of the texts, the most frequent first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, _ in _gathered(batches):
+            words, counts = np.unique(hashes, return_counts=True)
+            often = counts > 1
+            yield pa.record_batch({"word": pa.array(words[often].view(np.int64)), "n": pa.array(counts[often], pa.int64())})
+
+    some = texts.sample(min(1.0, CHOSEN_FROM / max(n_tokens, 1)), seed=0).mapInArrow(count, "word long, n long")
+    most = some.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    return np.array([row.word for row in most] or [int(_END)], np.int64).view(np.uint64)
+
+
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query as soon as it has ended."""
+    before = spark.conf.get(_DROP_CONF, "false")
+    spark.conf.set(_DROP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_CONF, before)
+
+
 def train(documents: DataFrame, text: str = "text", folder: str | None = None, order: int = ORDER, spread_from: int = SPREAD_FROM) -> Model:
     """Learn n-grams of up to ``order`` words, at least 2, from all rows.
 
@@ -289,6 +333,7 @@ def train(documents: DataFrame, text: str = "text", folder: str | None = None, o
     os.makedirs(folder, exist_ok=True)
     texts = documents.select(F.col(text).alias("text"))
     n_tokens, spread = _frequent(texts, order, spread_from)
+    common = _common(texts, n_tokens)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // PART_WORDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,7 +342,7 @@ def train(documents: DataFrame, text: str = "text", folder: str | None = None, o
             start = int(numbers[-1])
             counts[start] -= 1
             real = np.flatnonzero(counts)
-            yield from _sent("words", words[real, None], counts[real, None], _parts(words[real, None], parts, spread), parts)
+            yield from _sent("words", words[real, None], counts[real, None], _parts(words[real, None], parts, spread), parts, common)
             grams = _grams(numbers[:-1], rows, order, start)
             codes = grams[:, 0]
             for column in grams.T[1:]:
@@ -306,11 +351,13 @@ def train(documents: DataFrame, text: str = "text", folder: str | None = None, o
                 codes = codes * len(words) + column
             _, first, counts = np.unique(codes, return_index=True, return_counts=True)
             distinct = words[grams[first]]
-            yield from _sent(f"grams {order}", distinct, counts[:, None], _parts(distinct, parts, spread), parts)
+            yield from _sent(f"grams {order}", distinct, counts[:, None], _parts(distinct, parts, spread), parts, common)
 
     rows = texts.mapInArrow(count, _ROW)
-    for _ in range(order):
-        rows = _stored(rows, folder, parts, spread)
+    sent = run_folder(spark, "language_model_rows")
+    with _shuffles_dropped(spark):
+        for length in range(order, 0, -1):
+            rows = write_and_reload(_stored(rows, folder, parts, spread, common), f"{sent}/{length}")
     totals, stored = defaultdict(lambda: np.zeros(6, np.int64)), set()
     for row in rows.select("name", "part", "packed").collect():
         name = row.name.removeprefix("total ")
@@ -333,11 +380,15 @@ def _looked_up(model: Model, name: str, keys: np.ndarray, part: np.ndarray, widt
             mine = order[ends[p] : ends[p + 1]]
             begins, held, counts = (np.load(f"{model.folder}/{name}-{p}-{kind}.npy", mmap_mode="r") for kind in ("begins", "keys", "counts"))
             bucket, rest = _split(keys[mine], len(held).bit_length())
-            at, end = begins[bucket].astype(np.int64), begins[bucket + 1]
+            at, end = (begins["first"][b // _NEAR] + begins["near"][b // _NEAR, b % _NEAR].astype(np.int64) for b in (bucket, bucket + 1))
             while len(left := np.flatnonzero(at < end)):
                 mine, rest, at, end = mine[left], rest[left], at[left], end[left]
                 same = held[at] == rest
-                found[mine[same]] = counts[at[same]]
+                seen = counts[at[same]].astype(np.int64)
+                if len((most := np.nonzero(seen == _MOST))[0]):
+                    places, large = np.load(f"{model.folder}/{name}-{p}-large.npy", mmap_mode="r")
+                    seen[most] = large[np.searchsorted(places, at[same][most[0]] * counts.shape[1] + most[1])]
+                found[mine[same]] = seen
                 at = np.where(same, end, at + 1)
     return found
 

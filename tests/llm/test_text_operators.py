@@ -233,6 +233,16 @@ def test_language_model_equals_plain_kneser_ney(spark, order, spread_from):
     assert sum(plain((*["a", "b", "c"][: order - 1], w)) for w in every) == pytest.approx(1)
 
 
+def test_language_model_takes_few_bytes_for_each_run_of_words(spark):
+    pick = random.Random(7)
+    texts = [" ".join(f"w{pick.randrange(3000)}" for _ in range(200)) + " often" * 4 for _ in range(200)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    runs = {tuple(w[i : i + 3]) for w in (["<s>", "<s>", *t.split(), "</s>"] for t in texts) for i in range(len(w) - 2)}
+    assert sum(f.stat().st_size for f in Path(model.folder).glob("grams 3-*")) < 6.5 * len(runs)
+    hashes, _ = language_model.tokens(pa.array(["often never"]))
+    assert language_model._word_counts(model, hashes, "words")[0].tolist() == [800, 0, 200]
+
+
 def test_a_lost_model_file_is_an_error(spark):
     model = language_model.train(spark.createDataFrame([("a b a",)], "text string"))
     with pytest.raises(FileNotFoundError):
