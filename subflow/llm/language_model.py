@@ -12,6 +12,7 @@ Frequent words travel as small numbers. What was sent for one length is dropped
 
 from __future__ import annotations
 
+import mmap
 import os
 import uuid
 from collections import defaultdict
@@ -194,6 +195,11 @@ def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
 
 
+def _begins(size: int) -> np.dtype:
+    """Where neighbouring buckets begin: the first, and the distance of each from it in so many bytes."""
+    return np.dtype([("first", np.uint32), ("near", f"u{size}", _NEAR)])
+
+
 def _written(folder: str, name: str, part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Write a part of a table as array files; the row tells its keys, their counts' sum, and how many are 1 to 4.
 
@@ -203,15 +209,15 @@ def _written(folder: str, name: str, part: int, keys: np.ndarray, counts: np.nda
     buckets, rest = _split(keys, len(keys).bit_length())
     begins = np.searchsorted(buckets, np.arange(((1 << len(keys).bit_length() - 1) // _NEAR + 1) * _NEAR)).reshape(-1, _NEAR)
     near = begins - begins[:, :1]
-    table = np.empty(len(begins), [("first", np.uint32), ("near", np.min_scalar_type(near.max()), _NEAR)])
+    table = np.empty(len(begins), _begins(np.min_scalar_type(near.max()).itemsize))
     table["first"], table["near"] = begins[:, 0], near
     large = np.flatnonzero(counts >= _MOST)
     files = {"begins": table, "keys": rest, "counts": np.minimum(counts, _MOST).astype(np.uint8), "large": np.stack([large, counts.flat[large]])}
     for kind, values in files.items():
         unfinished = f"{folder}/{uuid.uuid4().hex}"
         with open(unfinished, "wb") as file:
-            np.save(file, values)
-        os.replace(unfinished, f"{folder}/{name}-{part}-{kind}.npy")
+            file.write(values.tobytes())
+        os.replace(unfinished, f"{folder}/{name}-{part}-{kind}")
     found = [len(counts), int(counts[:, 0].sum()), *(int((counts[:, 0] == i).sum()) for i in range(1, 5))]
     return _row(f"total {name}", part, 0, 0, np.array(found, np.int64).tobytes())
 
@@ -369,6 +375,11 @@ def train(documents: DataFrame, text: str = "text", folder: str | None = None, o
     return Model(folder, order, parts, frozenset(stored), spread, int(totals["words"][1]), int(totals["words"][0]), off, pair_types, rest)
 
 
+def _mapped(path: str, kind: type | np.dtype) -> np.ndarray:
+    with open(path, "rb") as file:
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), kind)
+
+
 def _looked_up(model: Model, name: str, keys: np.ndarray, part: np.ndarray, width: int = 1) -> np.ndarray:
     """Counts of each key in its part, 0 for keys that the table lacks."""
     found = np.zeros((len(keys), width), np.int64)
@@ -378,16 +389,19 @@ def _looked_up(model: Model, name: str, keys: np.ndarray, part: np.ndarray, widt
     for p in np.flatnonzero(np.diff(ends)):
         if (name, p) in model.stored:
             mine = order[ends[p] : ends[p + 1]]
-            begins, held, counts = (np.load(f"{model.folder}/{name}-{p}-{kind}.npy", mmap_mode="r") for kind in ("begins", "keys", "counts"))
-            bucket, rest = _split(keys[mine], len(held).bit_length())
+            begins, held, counts = (_mapped(f"{model.folder}/{name}-{p}-{kind}", of) for kind, of in (("begins", np.uint8), ("keys", np.uint32), ("counts", np.uint8)))
+            counts = counts.reshape(-1, width)
+            bits = len(held).bit_length()
+            begins = begins.view(_begins(len(begins) // ((1 << bits - 1) // _NEAR + 1) // _NEAR))
+            bucket, rest = _split(keys[mine], bits)
             at, end = (begins["first"][b // _NEAR] + begins["near"][b // _NEAR, b % _NEAR].astype(np.int64) for b in (bucket, bucket + 1))
             while len(left := np.flatnonzero(at < end)):
                 mine, rest, at, end = mine[left], rest[left], at[left], end[left]
                 same = held[at] == rest
                 seen = counts[at[same]].astype(np.int64)
                 if len((most := np.nonzero(seen == _MOST))[0]):
-                    places, large = np.load(f"{model.folder}/{name}-{p}-large.npy", mmap_mode="r")
-                    seen[most] = large[np.searchsorted(places, at[same][most[0]] * counts.shape[1] + most[1])]
+                    places, large = _mapped(f"{model.folder}/{name}-{p}-large", np.int64).reshape(2, -1)
+                    seen[most] = large[np.searchsorted(places, at[same][most[0]] * width + most[1])]
                 found[mine[same]] = seen
                 at = np.where(same, end, at + 1)
     return found
